@@ -18,6 +18,11 @@ from kiranalytics import config
 from kiranalytics.functions import scalars as S
 
 
+def one_row(spark, *cols) -> DataFrame:
+    """One row of the given columns, typically scalar subqueries over other results."""
+    return spark.range(1).select(*cols)
+
+
 def ts_lit(value) -> Column:
     """A ``timestamp_ntz`` literal, independent of the session time zone."""
     value = config.ts(value)

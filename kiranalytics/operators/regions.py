@@ -224,3 +224,44 @@ def regional_summary_table(regional_table: DataFrame) -> DataFrame:
         money_sum("bottom.total_revenue").alias("bottom_region_revenue"),
     )
 
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+REGIONAL_REVENUE_SQL = """
+WITH cm AS (SELECT mobile_number, arg_min(region, customer_id) AS region FROM customer_master GROUP BY 1),
+o AS (SELECT o.*, coalesce(cm.region, 'Unknown') AS region
+      FROM order_history o LEFT JOIN cm USING (mobile_number)),
+r AS (SELECT region, count(*) AS total_orders, sum(total_amount) AS total_revenue,
+             avg(total_amount::DOUBLE) AS avg_order_value,
+             CASE WHEN count(*) = 1 THEN 0 ELSE stddev_samp(total_amount::DOUBLE) END AS revenue_std,
+             min(total_amount) AS min_order_value, max(total_amount) AS max_order_value,
+             count(DISTINCT mobile_number) AS unique_customers, sum(sku_count) AS total_items_sold
+      FROM o GROUP BY region)
+SELECT *,
+  CASE WHEN sum(total_revenue) OVER () > 0
+       THEN 100.0 * total_revenue::DOUBLE / sum(total_revenue) OVER () ELSE 0 END AS revenue_share_pct,
+  CASE WHEN sum(total_orders) OVER () > 0
+       THEN 100.0 * total_orders / sum(total_orders) OVER () ELSE 0 END AS order_share_pct,
+  CASE WHEN sum(unique_customers) OVER () > 0
+       THEN 100.0 * unique_customers / sum(unique_customers) OVER () ELSE 0 END AS customer_share_pct,
+  total_revenue::DOUBLE / unique_customers AS revenue_per_customer
+FROM r
+"""
+
+REGION_PEAK_MONTH_SQL = """
+WITH cm AS (SELECT mobile_number, arg_min(region, customer_id) AS region FROM customer_master GROUP BY 1),
+g AS (SELECT coalesce(cm.region, 'Unknown') AS region, monthname(o.order_date_time) AS peak_month,
+             sum(o.total_amount) AS peak_revenue, count(*) AS peak_orders
+      FROM order_history o LEFT JOIN cm USING (mobile_number) GROUP BY 1, 2)
+SELECT region, peak_month, peak_revenue, peak_orders FROM g
+QUALIFY row_number() OVER (PARTITION BY region ORDER BY peak_revenue DESC, peak_month) = 1
+"""
+
+REGIONAL_REVENUE_TABLE_SQL = """
+WITH r AS (SELECT c.region, count(DISTINCT c.customer_id) AS customer_count, count(*) AS order_count,
+                  sum(o.total_amount) AS total_revenue, avg(o.total_amount::DOUBLE) AS avg_order_value
+           FROM customer_master c JOIN order_history o ON c.mobile_number = o.mobile_number GROUP BY 1)
+SELECT *, CASE WHEN sum(total_revenue) OVER () > 0
+               THEN 100.0 * total_revenue::DOUBLE / sum(total_revenue) OVER () ELSE 0 END AS revenue_percentage
+FROM r
+"""

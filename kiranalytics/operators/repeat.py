@@ -97,3 +97,55 @@ def repeat_summary_table(repeat_table: DataFrame) -> DataFrame:
         *safe_avg_cols("total_repeat_customers", [("total_orders", "avg_orders_per_customer"),
                                                   ("total_revenue", "avg_revenue_per_customer")]),
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names), used
+# by the tests to check the DataFrame results.
+CUSTOMER_LOOKUP_SQL = """
+SELECT mobile_number, min(customer_id) AS customer_id,
+       arg_min(customer_name, customer_id) AS customer_name, arg_min(region, customer_id) AS region
+FROM customer_master GROUP BY mobile_number
+"""
+
+REPEAT_CUSTOMERS_SQL = f"""
+WITH cm AS ({CUSTOMER_LOOKUP_SQL}),
+t AS (SELECT mobile_number, count(*) AS order_count, sum(total_amount) AS total_spent
+      FROM order_history GROUP BY mobile_number HAVING count(*) > 1)
+SELECT t.mobile_number, cm.customer_id, cm.customer_name, cm.region, t.order_count, t.total_spent,
+       t.total_spent::DOUBLE / t.order_count AS avg_order_value
+FROM t LEFT JOIN cm USING (mobile_number)
+"""
+
+REPEAT_SUMMARY_SQL = f"""
+WITH rc AS ({REPEAT_CUSTOMERS_SQL}), n AS (SELECT count(*) AS c FROM customer_master)
+SELECT count(*) AS total_repeat_customers, any_value(n.c) AS total_customers,
+       CASE WHEN any_value(n.c) > 0 THEN round_even(100.0 * count(*) / any_value(n.c), 2) ELSE 0 END
+         AS repeat_customer_rate,
+       coalesce(sum(order_count), 0) AS repeat_customer_orders,
+       coalesce(sum(total_spent), 0) AS repeat_customer_revenue
+FROM n LEFT JOIN rc ON true
+"""
+
+REPEAT_BY_REGION_SQL = f"""
+WITH rc AS ({REPEAT_CUSTOMERS_SQL})
+SELECT region, count(*) AS repeat_customers, sum(order_count) AS total_orders,
+       sum(total_spent) AS total_revenue, avg(avg_order_value) AS avg_order_value
+FROM rc WHERE region IS NOT NULL GROUP BY region
+"""
+
+REPEAT_CUSTOMERS_TABLE_SQL = """
+SELECT c.customer_id, c.customer_name, c.mobile_number, c.region,
+       count(*) AS order_count, sum(o.total_amount) AS total_spent
+FROM customer_master c JOIN order_history o ON c.mobile_number = o.mobile_number
+GROUP BY c.customer_id, c.customer_name, c.mobile_number, c.region
+HAVING count(*) > 1
+"""
+
+REPEAT_SUMMARY_TABLE_SQL = f"""
+WITH r AS ({REPEAT_CUSTOMERS_TABLE_SQL})
+SELECT count(*) AS total_repeat_customers, coalesce(sum(order_count), 0) AS total_orders,
+       coalesce(sum(total_spent), 0) AS total_revenue,
+       CASE WHEN count(*) > 0 THEN sum(order_count)::DOUBLE / count(*) ELSE 0 END AS avg_orders_per_customer,
+       CASE WHEN count(*) > 0 THEN sum(total_spent)::DOUBLE / count(*) ELSE 0 END AS avg_revenue_per_customer
+FROM r
+"""

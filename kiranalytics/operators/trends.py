@@ -208,3 +208,38 @@ def latest_month_growth(monthly_table: DataFrame) -> DataFrame:
         growth(F.col("last.order_count"), F.col("last.prev_orders")).alias("latest_order_growth"),
         growth(F.col("last.total_revenue"), F.col("last.prev_revenue")).alias("latest_revenue_growth"),
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+MONTHLY_TRENDS_SQL = """
+WITH m AS (
+  SELECT strftime(order_date_time, '%Y-%m') AS period, year(order_date_time)::INT AS year,
+         month(order_date_time)::INT AS month, count(*) AS total_orders, sum(total_amount) AS total_revenue,
+         avg(total_amount::DOUBLE) AS avg_order_value,
+         CASE WHEN count(*) = 1 THEN 0 ELSE stddev_samp(total_amount::DOUBLE) END AS revenue_std,
+         count(DISTINCT mobile_number) AS unique_customers
+  FROM order_history GROUP BY 1, 2, 3)
+SELECT *,
+  CASE WHEN lag(total_revenue) OVER w IS NULL THEN 0
+       WHEN lag(total_revenue) OVER w = 0 THEN NULL
+       ELSE 100.0 * (total_revenue::DOUBLE / lag(total_revenue) OVER w - 1) END AS revenue_growth_pct,
+  CASE WHEN lag(total_orders) OVER w IS NULL THEN 0
+       WHEN lag(total_orders) OVER w = 0 THEN NULL
+       ELSE 100.0 * (total_orders::DOUBLE / lag(total_orders) OVER w - 1) END AS order_growth_pct
+FROM m WINDOW w AS (ORDER BY period)
+"""
+
+QUARTERLY_TRENDS_SQL = """
+SELECT year(order_date_time)::VARCHAR || 'Q' || quarter(order_date_time)::VARCHAR AS quarter,
+       count(*) AS total_orders, sum(total_amount) AS total_revenue,
+       avg(total_amount::DOUBLE) AS avg_order_value, count(DISTINCT mobile_number) AS unique_customers
+FROM order_history GROUP BY 1
+"""
+
+MONTHLY_TRENDS_TABLE_SQL = """
+SELECT year(order_date_time)::INT AS year, month(order_date_time)::INT AS month,
+       monthname(min(order_date_time)) || ' ' || year(min(order_date_time))::VARCHAR AS month_name,
+       count(*) AS order_count, sum(total_amount) AS total_revenue,
+       count(DISTINCT mobile_number) AS unique_customers, avg(total_amount::DOUBLE) AS avg_order_value
+FROM order_history GROUP BY 1, 2
+"""

@@ -122,12 +122,10 @@ def top_decile_share(spend: DataFrame) -> DataFrame:
     The k-th largest value t is found exactly; the top sum is then
     sum(x > t) + (k - count(x > t)) * t, so no global ranking is needed.
     """
-    def k_of(n):
-        return F.greatest(F.floor(n / 10), F.lit(1))
-
-    at = values_at_positions(spend, "total_spent", [lambda n: n - k_of(n)])
-    t_row = at.select(F.struct("n", "x").alias("t")).scalar()
-    t = t_row.getField("x")
+    at = values_at_positions(spend, "total_spent", [lambda n: n - max(1, n // 10)]).first()
+    if at is None:
+        return spend.sparkSession.createDataFrame([], "k bigint, top_revenue decimal(28,2), top_decile_share_pct double")
+    t = F.lit(at["x"])
     x = F.col("total_spent")
     agg = spend.agg(
         F.count(F.lit(1)).alias("n"),
@@ -135,7 +133,7 @@ def top_decile_share(spend: DataFrame) -> DataFrame:
         F.sum(F.when(x > t, x)).alias("above"),
         F.count_if(x > t).alias("n_above"),
     )
-    k = k_of(F.col("n")).cast("bigint")
+    k = F.greatest(F.floor(F.col("n") / 10), F.lit(1)).cast("bigint")
     top = F.coalesce(F.col("above"), F.lit(0)) + (k - F.col("n_above")) * t
     return agg.filter(F.col("n") > 0).select(
         k.alias("k"),
@@ -159,18 +157,25 @@ def _threshold_name(q: float) -> str:
     return f"p{int(round(q * 100))}"
 
 
+def _threshold_values(thresholds: DataFrame) -> dict:
+    """The one-row threshold table as ``decimal(28,4)`` literals (null when there is no row)."""
+    row = thresholds.first()
+    return {
+        _threshold_name(q): F.lit(None if row is None else row[_threshold_name(q)]).cast("decimal(28,4)")
+        for _, q in config.SEGMENTS
+    }
+
+
 def customer_segments(spend: DataFrame, thresholds: DataFrame | None = None) -> DataFrame:
     """Value segment of every active customer from the spend percentiles.
 
-    The thresholds are one row, read as a scalar subquery, so no join is
-    needed. Equal spend always lands in the same segment.
+    The thresholds are one small row, read once and used as literals, so no
+    join is needed. Equal spend always lands in the same segment.
     """
-    th = (thresholds if thresholds is not None else segment_thresholds(spend)).select(
-        F.struct(*[_threshold_name(q) for _, q in config.SEGMENTS]).alias("t")
-    ).scalar()
+    th = _threshold_values(thresholds if thresholds is not None else segment_thresholds(spend))
     seg = F.lit(config.LOWEST_SEGMENT)
     for name, q in reversed(config.SEGMENTS):
-        seg = F.when(F.col("total_spent") >= th.getField(_threshold_name(q)), F.lit(name)).otherwise(seg)
+        seg = F.when(F.col("total_spent") >= th[_threshold_name(q)], F.lit(name)).otherwise(seg)
     return spend.select(
         "mobile_number",
         "customer_id",
@@ -184,7 +189,7 @@ def customer_segments(spend: DataFrame, thresholds: DataFrame | None = None) ->
 
 def segment_stats(segments: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Per segment: threshold (null for the lowest), customers, revenue, means and shares."""
-    th = thresholds.select(F.struct(*[_threshold_name(q) for _, q in config.SEGMENTS]).alias("t")).scalar()
+    th = _threshold_values(thresholds)
     agg = segments.groupBy("segment").agg(
         F.count(F.lit(1)).alias("customers"),
         money_sum(F.sum("total_spent")).alias("total_revenue"),
@@ -194,7 +199,7 @@ def segment_stats(segments: DataFrame, thresholds: DataFrame) -> DataFrame:
     )
     thr = F.lit(None).cast("decimal(28,4)")
     for name, q in reversed(config.SEGMENTS):
-        thr = F.when(F.col("segment") == name, th.getField(_threshold_name(q))).otherwise(thr)
+        thr = F.when(F.col("segment") == name, th[_threshold_name(q)]).otherwise(thr)
     all_rows = Window.partitionBy()
     total_rev = F.sum("total_revenue").over(all_rows)
     return agg.select(
@@ -394,3 +399,133 @@ def top_spenders_summary_table(top: DataFrame) -> DataFrame:
         "total_orders",
         (F.col("total_revenue").cast("double") / F.col("customers")).alias("avg_spending"),
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for the
+# reporting defaults: as_of 2026-01-01 00:00:00, a 30-day window, top 10.
+_DAYS = "floor((epoch_us({b}) - epoch_us({a})) / 86400000000.0)::BIGINT"
+_CUSTOMER_LOOKUP = """SELECT mobile_number, min(customer_id) AS customer_id,
+       arg_min(customer_name, customer_id) AS customer_name, arg_min(region, customer_id) AS region
+FROM customer_master GROUP BY mobile_number"""
+
+CUSTOMER_SPEND_SQL = f"""
+WITH cm AS ({_CUSTOMER_LOOKUP}),
+s AS (SELECT mobile_number, sum(total_amount) AS total_spent, avg(total_amount::DOUBLE) AS avg_order_value,
+             count(*) AS total_orders, count(DISTINCT order_id) AS unique_orders,
+             CASE WHEN count(*) = 1 THEN 0 ELSE stddev_samp(total_amount::DOUBLE) END AS spending_std,
+             sum(sku_count) AS total_items, min(order_date_time) AS first_order_date,
+             max(order_date_time) AS last_order_date
+      FROM order_history WHERE order_date_time >= TIMESTAMP '2025-12-02 00:00:00' GROUP BY mobile_number)
+SELECT s.mobile_number, coalesce(cm.customer_id, 'Unknown') AS customer_id,
+       coalesce(cm.customer_name, 'Unknown') AS customer_name, coalesce(cm.region, 'Unknown') AS region,
+       total_spent, avg_order_value, total_orders, unique_orders, spending_std, total_items,
+       first_order_date, last_order_date,
+       {_DAYS.format(a="first_order_date", b="last_order_date")} + 1 AS days_active,
+       total_orders / ({_DAYS.format(a="first_order_date", b="last_order_date")} + 1) AS orders_per_day,
+       total_spent::DOUBLE / ({_DAYS.format(a="first_order_date", b="last_order_date")} + 1) AS spending_per_day
+FROM s LEFT JOIN cm USING (mobile_number)
+"""
+
+TOP_CUSTOMERS_SQL = f"""
+SELECT row_number() OVER (ORDER BY total_spent DESC, mobile_number)::INT AS rank, mobile_number, customer_id,
+       customer_name, region, total_spent, total_orders, avg_order_value, days_active, first_order_date,
+       last_order_date
+FROM ({CUSTOMER_SPEND_SQL}) QUALIFY rank <= 10
+"""
+
+SPENDING_SUMMARY_SQL = f"""
+WITH s AS ({CUSTOMER_SPEND_SQL})
+SELECT sum(total_spent) AS total_revenue, count(*) AS total_customers, sum(total_orders) AS total_orders,
+       sum(total_spent)::DOUBLE / count(*) AS avg_spending_per_customer,
+       sum(total_orders) / count(*) AS avg_orders_per_customer,
+       arg_min(mobile_number, (-total_spent, mobile_number)) AS top_customer_mobile,
+       max(total_spent) AS top_customer_spending, min(total_spent) AS min_spending,
+       max(total_spent) AS max_spending, stddev_samp(total_spent::DOUBLE) AS spending_std,
+       quantile_cont(total_spent::DOUBLE, 0.5) AS p50, quantile_cont(total_spent::DOUBLE, 0.75) AS p75,
+       quantile_cont(total_spent::DOUBLE, 0.9) AS p90, quantile_cont(total_spent::DOUBLE, 0.95) AS p95
+FROM s HAVING count(*) > 0
+"""
+
+TOP_DECILE_SHARE_SQL = f"""
+WITH s AS ({CUSTOMER_SPEND_SQL}),
+r AS (SELECT total_spent, row_number() OVER (ORDER BY total_spent DESC) AS rn, count(*) OVER () AS n FROM s)
+SELECT greatest(1, n // 10)::BIGINT AS k, sum(total_spent) FILTER (WHERE rn <= greatest(1, n // 10)) AS top_revenue,
+       CASE WHEN sum(total_spent) > 0
+            THEN 100.0 * (sum(total_spent) FILTER (WHERE rn <= greatest(1, n // 10)))::DOUBLE / sum(total_spent)
+            ELSE 0 END AS top_decile_share_pct
+FROM r GROUP BY n
+"""
+
+CUSTOMER_SEGMENTS_SQL = f"""
+WITH s AS ({CUSTOMER_SPEND_SQL}),
+t AS (SELECT round_even(quantile_cont(total_spent::DOUBLE, 0.8), 4)::DECIMAL(28,4) AS p80,
+             round_even(quantile_cont(total_spent::DOUBLE, 0.6), 4)::DECIMAL(28,4) AS p60,
+             round_even(quantile_cont(total_spent::DOUBLE, 0.4), 4)::DECIMAL(28,4) AS p40,
+             round_even(quantile_cont(total_spent::DOUBLE, 0.2), 4)::DECIMAL(28,4) AS p20 FROM s)
+SELECT mobile_number, customer_id, region, total_spent, total_orders, avg_order_value,
+       CASE WHEN total_spent >= p80 THEN 'VIP' WHEN total_spent >= p60 THEN 'High Value'
+            WHEN total_spent >= p40 THEN 'Medium Value' WHEN total_spent >= p20 THEN 'Low Value'
+            ELSE 'Minimal' END AS segment
+FROM s, t
+"""
+
+WINDOW_INFO_SQL = """
+SELECT 30 AS days, TIMESTAMP '2025-12-02 00:00:00' AS cutoff, count(DISTINCT mobile_number) AS active_customers,
+       count(*) AS orders, min(order_date_time) AS first_order_time, max(order_date_time) AS last_order_time
+FROM order_history WHERE order_date_time >= TIMESTAMP '2025-12-02 00:00:00'
+"""
+
+CHURN_RISK_SQL = f"""
+WITH cm AS ({_CUSTOMER_LOOKUP}),
+l AS (SELECT mobile_number, max(order_date_time) AS last_order_date FROM order_history GROUP BY 1),
+d AS (SELECT l.mobile_number, cm.customer_id, cm.customer_name, cm.region, l.last_order_date,
+             {_DAYS.format(a="l.last_order_date", b="TIMESTAMP '2026-01-01 00:00:00'")} AS days_inactive
+      FROM l LEFT JOIN cm USING (mobile_number))
+SELECT *, CASE WHEN days_inactive >= 45 THEN 'High Risk' WHEN days_inactive >= 30 THEN 'Medium Risk'
+               ELSE 'Low Risk' END AS risk_level
+FROM d
+"""
+
+CHURN_SUMMARY_SQL = f"""
+SELECT risk_level, count(*) AS customer_count, avg(days_inactive) AS avg_days_inactive
+FROM ({CHURN_RISK_SQL}) GROUP BY risk_level
+"""
+
+TOP_SPENDERS_TABLE_SQL = """
+WITH j AS (SELECT c.customer_id, c.customer_name, c.mobile_number, c.region, count(*) AS recent_order_count,
+                  sum(o.total_amount) AS recent_total_spent, max(o.order_date_time) AS last_order_date
+           FROM customer_master c JOIN order_history o ON c.mobile_number = o.mobile_number
+           WHERE o.order_date_time >= TIMESTAMP '2025-12-02 00:00:00'
+           GROUP BY c.customer_id, c.customer_name, c.mobile_number, c.region)
+SELECT row_number() OVER (ORDER BY recent_total_spent DESC, customer_id)::INT AS rank, customer_id,
+       customer_name, mobile_number, region, recent_order_count, recent_total_spent, last_order_date,
+       recent_total_spent::DOUBLE / recent_order_count AS avg_order_value
+FROM j QUALIFY rank <= 10
+"""
+
+TRAJECTORY_SUMMARY_SQL = f"""
+WITH cm AS ({_CUSTOMER_LOOKUP}),
+p AS (SELECT mobile_number, count(*) AS total_orders, sum(total_amount) AS total_spent,
+             avg(total_amount::DOUBLE) AS avg_order_value,
+             {_DAYS.format(a="min(order_date_time)", b="max(order_date_time)")} AS customer_lifetime_days,
+             arg_min(total_amount, (order_date_time, order_id)) AS first_amount,
+             arg_max(total_amount, (order_date_time, order_id)) AS last_amount
+      FROM order_history GROUP BY 1)
+SELECT p.mobile_number, coalesce(cm.customer_name, 'Unknown') AS customer_name,
+       coalesce(cm.region, 'Unknown') AS region, total_orders, total_spent, avg_order_value,
+       customer_lifetime_days,
+       CASE WHEN total_orders > 1 AND last_amount > first_amount THEN 'increasing' ELSE 'stable' END
+         AS spending_trend
+FROM p LEFT JOIN cm USING (mobile_number)
+"""
+
+CUSTOMER_TRAJECTORY_SQL = f"""
+SELECT mobile_number,
+       row_number() OVER (PARTITION BY mobile_number ORDER BY order_date_time, order_id)::INT AS seq,
+       order_id, order_date_time, total_amount,
+       sum(total_amount) OVER (PARTITION BY mobile_number ORDER BY order_date_time, order_id
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_spending,
+       {_DAYS.format(a="min(order_date_time) OVER (PARTITION BY mobile_number)", b="order_date_time")}
+         AS days_since_first_order
+FROM order_history
+"""
