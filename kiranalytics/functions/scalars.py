@@ -61,18 +61,27 @@ TIME_LAYOUTS = (
 )
 
 
-def parse_order_time(c) -> Column:
-    """Parse a raw order time into ``timestamp_ntz`` by the accepted layouts, or null.
-
-    The text is trimmed and must match one layout as a whole. The date must
-    exist, hours run to 23 and minutes and seconds to 59. Zone suffixes are
-    not accepted and no zone conversion is done.
-    """
-    t = trim_ws(c)
+def time_layout(t) -> Column:
+    """Name of the first accepted layout that trimmed text ``t`` matches as a whole, or null."""
+    t = _col(t)
     layout = F.lit(None).cast("string")
     for name, pattern in reversed(TIME_LAYOUTS):
         layout = F.when(t.rlike(pattern), F.lit(name)).otherwise(layout)
-    parts = F.split(t, r"[-/T:. ]")
+    return layout
+
+
+def time_parts(t) -> Column:
+    """The numeric fields of a time text, split at its separators."""
+    return F.split(_col(t), r"[-/T:. ]")
+
+
+def time_from_parts(layout, parts) -> Column:
+    """Build a ``timestamp_ntz`` from :func:`time_layout` and :func:`time_parts`, or null.
+
+    The date must exist, hours run to 23 and minutes and seconds to 59.
+    """
+    layout = _col(layout)
+    parts = _col(parts)
 
     def part(i):
         return F.try_element_at(parts, F.lit(i)).try_cast("int")
@@ -96,6 +105,35 @@ def parse_order_time(c) -> Column:
     ).otherwise(F.lit(None).cast("timestamp_ntz"))
 
 
+def parse_order_time(c) -> Column:
+    """Parse a raw order time into ``timestamp_ntz`` by the accepted layouts, or null.
+
+    The text is trimmed and must match one layout as a whole. The date must
+    exist, hours run to 23 and minutes and seconds to 59. Zone suffixes are
+    not accepted and no zone conversion is done. On large inputs prefer
+    :func:`with_parsed_time`, which evaluates each step once per row.
+    """
+    t = trim_ws(c)
+    return time_from_parts(time_layout(t), time_parts(t))
+
+
+def with_parsed_time(df, src: str, out: str):
+    """Add column ``out`` = :func:`parse_order_time` of ``src``, one step per projection.
+
+    Each intermediate (trimmed text, layout, fields) is its own column, so the
+    optimizer keeps them as separate projections instead of repeating the
+    regular expressions inside one large expression.
+    """
+    tmp = f"__{out}"
+    return (
+        df.withColumn(f"{tmp}_t", trim_ws(src))
+        .withColumn(f"{tmp}_layout", time_layout(f"{tmp}_t"))
+        .withColumn(f"{tmp}_parts", time_parts(f"{tmp}_t"))
+        .withColumn(out, time_from_parts(f"{tmp}_layout", f"{tmp}_parts"))
+        .drop(f"{tmp}_t", f"{tmp}_layout", f"{tmp}_parts")
+    )
+
+
 # An optional leading minus, digits, at most one decimal point, at least one digit.
 _NUMBER = r"^-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)$"
 

@@ -15,6 +15,7 @@ from kiranalytics import config
 from kiranalytics.functions import scalars as S
 from kiranalytics.operators.common import money_sum, one_row, with_region
 from kiranalytics.operators.quantiles import linear_percentiles
+from kiranalytics.operators.validate import passing
 
 
 def _count_map(df: DataFrame, key: str) -> F.Column:
@@ -30,7 +31,7 @@ def _count_map(df: DataFrame, key: str) -> F.Column:
 
 def customer_profile(validated_customers: DataFrame) -> DataFrame:
     """One-row profile of the cleaned customer feed (input: validated records with ``errors``)."""
-    clean = validated_customers.filter(F.size("errors") == 0)
+    clean = passing(validated_customers)
     errors = validated_customers.select(F.sum(F.size("errors"))).scalar()
     mlen = F.length("mobile_number")
     agg = clean.agg(
@@ -55,7 +56,7 @@ def customer_profile(validated_customers: DataFrame) -> DataFrame:
 
 def order_profile(validated_orders: DataFrame) -> DataFrame:
     """One-row profile of the cleaned order feed (input: validated records with ``errors``)."""
-    clean = validated_orders.filter(F.size("errors") == 0)
+    clean = passing(validated_orders)
     errors = validated_orders.select(F.sum(F.size("errors"))).scalar()
     a = F.col("total_amount")
     q = F.col("sku_count")

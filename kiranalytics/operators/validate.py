@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from kiranalytics import config
 from kiranalytics.functions import scalars as S
+from kiranalytics.operators.common import spread
 
 POSITION = ["delivery_date", "source_file", "line_no"]
 
@@ -23,11 +24,18 @@ ORDER_FIELDS = ["order_id", "mobile_number", "order_date_time", "sku_id", "sku_c
 ERROR_TYPE = "struct<field:string,code:string,value:string>"
 
 
+NO_ERRORS = F.array().cast(f"array<{ERROR_TYPE}>")
+
+
 def _error(field: str, code: str, cond, value) -> F.Column:
-    return F.when(
-        cond,
-        F.struct(F.lit(field).alias("field"), F.lit(code).alias("code"), value.cast("string").alias("value")),
-    )
+    """A one-element error array when ``cond`` holds, else an empty one."""
+    err = F.struct(F.lit(field).alias("field"), F.lit(code).alias("code"), value.cast("string").alias("value"))
+    return F.when(cond, F.array(err)).otherwise(NO_ERRORS)
+
+
+def _error_list(errors: list) -> F.Column:
+    """Concatenate conditional error arrays (stays in generated code, unlike ``array_compact``)."""
+    return F.concat(*errors)
 
 
 def _checks(field: str, raw, trimmed, invalid) -> list:
@@ -40,29 +48,39 @@ def _positions(df: DataFrame) -> list:
     return [c for c in POSITION if c in df.columns]
 
 
+def _trimmed(rows: DataFrame, fields: list) -> DataFrame:
+    """Positions, the raw fields, and each field trimmed (null read as empty) as ``t_<field>``."""
+    return spread(rows).select(
+        *_positions(rows),
+        *[F.col(c) for c in fields],
+        *[S.blank_to_empty(c).alias(f"t_{c}") for c in fields],
+    )
+
+
 def validate_customers(rows: DataFrame, regions=config.REGIONS) -> DataFrame:
     """Raw customer records with their cleaned values and an ``errors`` array.
 
     Rules, after trimming white space (null counts as empty): the id starts
     with the customer prefix; the name has at least two characters; the mobile
-    normalizes; the region is one of ``regions`` exactly.
+    normalizes; the region is one of ``regions`` exactly. Intermediate values
+    are separate projections, so each regular expression runs once per row.
     """
-    t = {c: S.blank_to_empty(c) for c in CUSTOMER_FIELDS}
-    mobile = S.normalize_mobile(t["mobile_number"])
+    t = _trimmed(rows, CUSTOMER_FIELDS).withColumn("n_mobile", S.normalize_mobile("t_mobile_number"))
+    tc = F.col
     errors = (
-        _checks("customer_id", F.col("customer_id"), t["customer_id"],
-                ~t["customer_id"].startswith(config.CUSTOMER_ID_PREFIX))
-        + _checks("customer_name", F.col("customer_name"), t["customer_name"], F.length(t["customer_name"]) < 2)
-        + _checks("mobile_number", F.col("mobile_number"), t["mobile_number"], mobile.isNull())
-        + _checks("region", F.col("region"), t["region"], ~t["region"].isin(*regions))
+        _checks("customer_id", tc("customer_id"), tc("t_customer_id"),
+                ~tc("t_customer_id").startswith(config.CUSTOMER_ID_PREFIX))
+        + _checks("customer_name", tc("customer_name"), tc("t_customer_name"), F.length("t_customer_name") < 2)
+        + _checks("mobile_number", tc("mobile_number"), tc("t_mobile_number"), tc("n_mobile").isNull())
+        + _checks("region", tc("region"), tc("t_region"), ~tc("t_region").isin(*regions))
     )
-    return rows.select(
+    return t.select(
         *_positions(rows),
-        t["customer_id"].alias("customer_id"),
-        S.clean_name(t["customer_name"]).alias("customer_name"),
-        mobile.alias("mobile_number"),
-        t["region"].alias("region"),
-        F.array_compact(F.array(*errors)).alias("errors"),
+        tc("t_customer_id").alias("customer_id"),
+        S.clean_name("t_customer_name").alias("customer_name"),
+        tc("n_mobile").alias("mobile_number"),
+        tc("t_region").alias("region"),
+        _error_list(errors).alias("errors"),
     )
 
 
@@ -73,58 +91,71 @@ def validate_orders(rows: DataFrame) -> DataFrame:
     parses; the count, truncated toward zero, is at least 1; the amount is
     positive; and, only when count and amount pass, the unit price lies in
     the accepted range (reported as field 'unit_price' with a null value).
+    Intermediate values are separate projections, so each regular
+    expression runs once per row.
     """
-    t = {c: S.blank_to_empty(c) for c in ORDER_FIELDS}
-    mobile = S.normalize_mobile(t["mobile_number"])
-    when_ts = S.parse_order_time(t["order_date_time"])
-    count_num = F.coalesce(S.parse_decimal(t["sku_count"]), F.lit(0))
-    count = count_num.try_cast("bigint")
-    count_ok = count.isNotNull() & (count >= 1) & (count <= 2147483647)
-    amount_num = F.coalesce(S.parse_decimal(t["total_amount"]), F.lit(0))
-    amount_ok = amount_num > 0
-    amount = S.to_money(amount_num)
-    unit_price = amount.cast("double") / count.cast("double")
-    price_bad = (
-        count_ok & amount_ok & (t["sku_count"] != "") & (t["total_amount"] != "")
-        & (amount.isNull() | (unit_price < config.MIN_UNIT_PRICE) | (unit_price > config.MAX_UNIT_PRICE))
+    t = S.with_parsed_time(_trimmed(rows, ORDER_FIELDS), "order_date_time", "p_time")
+    t = (
+        t.withColumn("n_mobile", S.normalize_mobile("t_mobile_number"))
+        .withColumn("p_count", F.coalesce(S.parse_decimal("t_sku_count"), F.lit(0)).try_cast("bigint"))
+        .withColumn("p_amount", F.coalesce(S.parse_decimal("t_total_amount"), F.lit(0)))
+    )
+    tc = F.col
+    count_ok = tc("p_count").isNotNull() & (tc("p_count") >= 1) & (tc("p_count") <= 2147483647)
+    amount_ok = tc("p_amount") > 0
+    amount = S.to_money(tc("p_amount"))
+    unit_price = F.try_divide(amount.cast("double"), tc("p_count").cast("double"))
+    price_bad = count_ok & amount_ok & (
+        amount.isNull() | (unit_price < config.MIN_UNIT_PRICE) | (unit_price > config.MAX_UNIT_PRICE)
     )
     errors = (
-        _checks("order_id", F.col("order_id"), t["order_id"], ~t["order_id"].startswith(config.ORDER_ID_PREFIX))
-        + _checks("mobile_number", F.col("mobile_number"), t["mobile_number"], mobile.isNull())
-        + _checks("order_date_time", F.col("order_date_time"), t["order_date_time"], when_ts.isNull())
-        + _checks("sku_id", F.col("sku_id"), t["sku_id"], ~t["sku_id"].startswith(config.SKU_PREFIX))
-        + _checks("sku_count", F.col("sku_count"), t["sku_count"], ~count_ok)
-        + _checks("total_amount", F.col("total_amount"), t["total_amount"], ~amount_ok)
+        _checks("order_id", tc("order_id"), tc("t_order_id"), ~tc("t_order_id").startswith(config.ORDER_ID_PREFIX))
+        + _checks("mobile_number", tc("mobile_number"), tc("t_mobile_number"), tc("n_mobile").isNull())
+        + _checks("order_date_time", tc("order_date_time"), tc("t_order_date_time"), tc("p_time").isNull())
+        + _checks("sku_id", tc("sku_id"), tc("t_sku_id"), ~tc("t_sku_id").startswith(config.SKU_PREFIX))
+        + _checks("sku_count", tc("sku_count"), tc("t_sku_count"), ~count_ok)
+        + _checks("total_amount", tc("total_amount"), tc("t_total_amount"), ~amount_ok)
         + [_error("unit_price", "invalid", price_bad, F.lit(None))]
     )
-    return rows.select(
+    return t.select(
         *_positions(rows),
-        t["order_id"].alias("order_id"),
-        mobile.alias("mobile_number"),
-        when_ts.alias("order_date_time"),
-        F.col("order_date_time").alias("order_date_time_str"),
-        t["sku_id"].alias("sku_id"),
-        F.when(count_ok, count.cast("int")).alias("sku_count"),
+        tc("t_order_id").alias("order_id"),
+        tc("n_mobile").alias("mobile_number"),
+        tc("p_time").alias("order_date_time"),
+        tc("order_date_time").alias("order_date_time_str"),
+        tc("t_sku_id").alias("sku_id"),
+        F.when(count_ok, tc("p_count").cast("int")).alias("sku_count"),
         amount.alias("total_amount"),
         unit_price.alias("unit_price"),
-        F.array_compact(F.array(*errors)).alias("errors"),
+        _error_list(errors).alias("errors"),
     )
 
 
+def passing(validated: DataFrame) -> DataFrame:
+    """Rows of a validated feed with no errors, without the ``errors`` column.
+
+    Written as an ``inline`` of a zero- or one-element array rather than a
+    filter: a filter on the errors would be pushed below the validation
+    projections and repeat every rule's regular expressions at the scan.
+    """
+    cols = [c for c in validated.columns if c != "errors"]
+    row_type = validated.select(F.struct(*cols).alias("r")).schema["r"].dataType.simpleString()
+    keep = F.when(F.size("errors") == 0, F.array(F.struct(*cols))).otherwise(F.array().cast(f"array<{row_type}>"))
+    return validated.select(F.inline(keep))
+
+
 def clean_customers(rows: DataFrame, regions=config.REGIONS) -> DataFrame:
     """Customer records that pass every rule, with cleaned values; repeats stay."""
-    return validate_customers(rows, regions).filter(F.size("errors") == 0).drop("errors")
+    return passing(validate_customers(rows, regions))
 
 
 def clean_orders(rows: DataFrame) -> DataFrame:
     """Order lines that pass every rule, typed; repeats stay."""
-    return validate_orders(rows).filter(F.size("errors") == 0).drop("errors")
+    return passing(validate_orders(rows))
 
 
 def _rejects(validated: DataFrame, feed: str) -> DataFrame:
-    return validated.filter(F.size("errors") > 0).select(
-        F.lit(feed).alias("feed"), *_positions(validated), F.inline("errors")
-    )
+    return validated.select(F.lit(feed).alias("feed"), *_positions(validated), F.inline("errors"))
 
 
 def rejected_records(customer_rows: DataFrame, order_rows: DataFrame, regions=config.REGIONS) -> DataFrame:
@@ -210,11 +241,12 @@ def conform_orders(order_rows: DataFrame) -> DataFrame:
         raise ValueError(f"order records lack required columns: {missing}")
     sku = F.col("sku_id") if "sku_id" in order_rows.columns else F.lit(None).cast("string")
     count = F.col("sku_count") if "sku_count" in order_rows.columns else F.lit(None).cast("string")
-    return order_rows.select(
+    parsed = S.with_parsed_time(order_rows, "order_date_time", "p_time")
+    return parsed.select(
         *_positions(order_rows),
         "order_id",
         "mobile_number",
-        S.parse_order_time("order_date_time").alias("order_date_time"),
+        F.col("p_time").alias("order_date_time"),
         sku.alias("sku_id"),
         S.parse_number(count, 1.0).alias("sku_count"),
         S.to_money(F.coalesce(S.parse_decimal("total_amount"), F.lit(0))).alias("total_amount"),

@@ -19,6 +19,7 @@ from kiranalytics.operators import reports as C
 from kiranalytics.operators import trends as M
 from kiranalytics.operators import validate as V
 from kiranalytics.operators import value as T
+from kiranalytics.sources.storage import cut_lineage
 from kiranalytics.sources.tables import Tables
 
 KPI_AS_OF = "2026-01-01 00:00:00"
@@ -80,10 +81,25 @@ def enrich_orders(spark: SparkSession, base_dir: str, as_of=KPI_AS_OF) -> DataFr
     return J.enrich_orders(t.order_history, t.customer_master, as_of)
 
 
-def _feed_keys(spark, base_dir):
+def _validated(spark, base_dir):
+    """Both raw feeds validated once (rows with their ``errors``), written to the checkpoint folder."""
     t = Tables(spark, base_dir)
-    orders = V.clean_orders(t.order_rows)
-    customers = V.clean_customers(t.customer_rows)
+    return (
+        cut_lineage(V.validate_customers(t.customer_rows), "validated_customers"),
+        cut_lineage(V.validate_orders(t.order_rows), "validated_orders"),
+        t,
+    )
+
+
+def _feed_keys(spark, base_dir):
+    """Cleaned feed orders and customers, and the known mobiles.
+
+    The cleaned feeds serve several results at once (checks, profiles,
+    integrity), so they are validated once and read back from storage.
+    """
+    vc, vo, t = _validated(spark, base_dir)
+    customers = V.passing(vc)
+    orders = V.passing(vo)
     return orders, customers, J.known_mobiles(t.customer_master, customers)
 
 
@@ -299,17 +315,22 @@ def order_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return Q.order_profile(V.validate_orders(Tables(spark, base_dir).order_rows))
 
 
-def consistency_issues(spark: SparkSession, base_dir: str) -> DataFrame:
-    orders, customers, known = _feed_keys(spark, base_dir)
+def _checks(orders, customers, known):
     return Q.consistency_issues(
         J.orphan_mobiles(orders, known), J.key_integrity(orders, known), J.duplicate_keys(customers, orders)
     )
 
 
+def consistency_issues(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _checks(*_feed_keys(spark, base_dir))
+
+
 def processing_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    orders, _, _ = _feed_keys(spark, base_dir)
+    vc, vo, t = _validated(spark, base_dir)
+    customers, orders = V.passing(vc), V.passing(vo)
+    known = J.known_mobiles(t.customer_master, customers)
     return Q.processing_summary(
-        customer_profile(spark, base_dir), order_profile(spark, base_dir), consistency_issues(spark, base_dir), orders
+        Q.customer_profile(vc), Q.order_profile(vo), _checks(orders, customers, known), orders
     )
 
 
@@ -323,7 +344,9 @@ def quality_score(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quality_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Q.quality_recommendations(quality_report(spark, base_dir), key_integrity(spark, base_dir))
+    orders, customers, known = _feed_keys(spark, base_dir)
+    integrity = J.key_integrity(orders, known)
+    return Q.quality_recommendations(Q.quality_report(customers, orders, integrity), integrity)
 
 
 def dataset_summary(spark: SparkSession, base_dir: str) -> DataFrame:
