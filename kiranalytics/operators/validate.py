@@ -154,7 +154,7 @@ def clean_orders(rows: DataFrame) -> DataFrame:
     return passing(validate_orders(rows))
 
 
-def _rejects(validated: DataFrame, feed: str) -> DataFrame:
+def rejects_of(validated: DataFrame, feed: str) -> DataFrame:
     return validated.select(F.lit(feed).alias("feed"), *_positions(validated), F.inline("errors"))
 
 
@@ -164,8 +164,8 @@ def rejected_records(customer_rows: DataFrame, order_rows: DataFrame, regions=co
     ``code`` is 'missing' for empty or null text and 'invalid' otherwise;
     ``value`` is the raw untrimmed text.
     """
-    return _rejects(validate_customers(customer_rows, regions), "customers").unionByName(
-        _rejects(validate_orders(order_rows), "orders")
+    return rejects_of(validate_customers(customer_rows, regions), "customers").unionByName(
+        rejects_of(validate_orders(order_rows), "orders")
     )
 
 
