@@ -15,7 +15,11 @@ from pyspark.sql import functions as F
 from kiranalytics.operators.common import cutoff_lit, ts_lit
 from kiranalytics.sources.tables import CUSTOMER_COLUMNS, ORDER_COLUMNS
 
-POSITION = F.struct("delivery_date", "source_file", "line_no")
+
+def _position() -> F.Column:
+    """Where a feed row came from, in delivery order: (delivery_date, source_file, line_no)."""
+    return F.struct("delivery_date", "source_file", "line_no")
+
 
 CUSTOMER_TABLE_COLUMNS = CUSTOMER_COLUMNS + ["created_at", "updated_at"]
 ORDER_TABLE_COLUMNS = ORDER_COLUMNS + ["created_at", "updated_at"]
@@ -23,7 +27,7 @@ ORDER_TABLE_COLUMNS = ORDER_COLUMNS + ["created_at", "updated_at"]
 
 def last_per_key(rows: DataFrame, key: str, cols: list) -> DataFrame:
     """The last row per ``key`` by (delivery_date, source_file, line_no), keeping ``cols`` and ``pos``."""
-    best = F.max_by(F.struct(*cols, POSITION.alias("pos")), POSITION)
+    best = F.max_by(F.struct(*cols, _position().alias("pos")), _position())
     return rows.groupBy(key).agg(best.alias("r")).select(key, *[F.col(f"r.{c}").alias(c) for c in cols], "r.pos")
 
 

@@ -24,13 +24,14 @@ ORDER_FIELDS = ["order_id", "mobile_number", "order_date_time", "sku_id", "sku_c
 ERROR_TYPE = "struct<field:string,code:string,value:string>"
 
 
-NO_ERRORS = F.array().cast(f"array<{ERROR_TYPE}>")
+def _no_errors() -> F.Column:
+    return F.array().cast(f"array<{ERROR_TYPE}>")
 
 
 def _error(field: str, code: str, cond, value) -> F.Column:
     """A one-element error array when ``cond`` holds, else an empty one."""
     err = F.struct(F.lit(field).alias("field"), F.lit(code).alias("code"), value.cast("string").alias("value"))
-    return F.when(cond, F.array(err)).otherwise(NO_ERRORS)
+    return F.when(cond, F.array(err)).otherwise(_no_errors())
 
 
 def _error_list(errors: list) -> F.Column:
