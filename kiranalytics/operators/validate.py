@@ -102,10 +102,16 @@ def validate_orders(rows: DataFrame) -> DataFrame:
         .withColumn("p_amount", F.coalesce(S.parse_decimal("t_total_amount"), F.lit(0)))
     )
     tc = F.col
-    count_ok = tc("p_count").isNotNull() & (tc("p_count") >= 1) & (tc("p_count") <= 2147483647)
-    amount_ok = tc("p_amount") > 0
-    amount = S.to_money(tc("p_amount"))
-    unit_price = F.try_divide(amount.cast("double"), tc("p_count").cast("double"))
+    t = (
+        t.withColumn("ok_count", tc("p_count").isNotNull() & (tc("p_count") >= 1) & (tc("p_count") <= 2147483647))
+        .withColumn("ok_amount", tc("p_amount") > 0)
+        .withColumn("amount", S.to_money(tc("p_amount")))
+    )
+    t = t.withColumn("unit_price", F.try_divide(tc("amount").cast("double"), tc("p_count").cast("double")))
+    count_ok = tc("ok_count")
+    amount_ok = tc("ok_amount")
+    amount = tc("amount")
+    unit_price = tc("unit_price")
     price_bad = count_ok & amount_ok & (
         amount.isNull() | (unit_price < config.MIN_UNIT_PRICE) | (unit_price > config.MAX_UNIT_PRICE)
     )
