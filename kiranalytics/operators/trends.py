@@ -243,3 +243,43 @@ SELECT year(order_date_time)::INT AS year, month(order_date_time)::INT AS month,
        count(DISTINCT mobile_number) AS unique_customers, avg(total_amount::DOUBLE) AS avg_order_value
 FROM order_history GROUP BY 1, 2
 """
+
+
+def sku_category_revenue(orders: DataFrame) -> DataFrame:
+    """Per SKU category (null for SKUs outside the four categories) and month: orders, items,
+    revenue and distinct customers.
+
+    Distinct customers are counted through a (category, month, mobile) rollup,
+    so the busiest mobile is pre-aggregated map-side like every other key.
+    """
+    o = orders.select(
+        S.sku_category("sku_id").alias("sku_category"),
+        S.month_period("order_date_time").alias("period"),
+        "mobile_number",
+        "sku_count",
+        "total_amount",
+    )
+    per_mobile = o.groupBy("sku_category", "period", "mobile_number").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("sku_count").alias("items"), F.sum("total_amount").alias("s1")
+    )
+    r = per_mobile.groupBy("sku_category", "period").agg(
+        F.sum("n").alias("n"), F.sum("items").alias("items"), F.sum("s1").alias("s1"),
+        F.count(F.lit(1)).alias("customers"),
+    )
+    return r.select(
+        "sku_category",
+        "period",
+        F.col("n").cast("bigint").alias("total_orders"),
+        F.col("items").cast("bigint").alias("total_items"),
+        money_sum("s1").alias("total_revenue"),
+        F.col("customers").alias("unique_customers"),
+    )
+
+
+SKU_CATEGORY_REVENUE_SQL = """
+SELECT CASE WHEN sku_id LIKE 'SKU-1%' THEN 'Electronics' WHEN sku_id LIKE 'SKU-2%' THEN 'Clothing'
+            WHEN sku_id LIKE 'SKU-3%' THEN 'Books' WHEN sku_id LIKE 'SKU-4%' THEN 'Home' END AS sku_category,
+       strftime(order_date_time, '%Y-%m') AS period, count(*) AS total_orders, sum(sku_count) AS total_items,
+       sum(total_amount) AS total_revenue, count(DISTINCT mobile_number) AS unique_customers
+FROM order_history GROUP BY 1, 2
+"""

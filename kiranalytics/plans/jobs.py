@@ -191,6 +191,10 @@ def monthly_trends_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.monthly_trends_table(Tables(spark, base_dir).order_history)
 
 
+def sku_category_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    return M.sku_category_revenue(Tables(spark, base_dir).order_history)
+
+
 def latest_month_growth(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.latest_month_growth(monthly_trends_table(spark, base_dir))
 

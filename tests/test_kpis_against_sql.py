@@ -15,6 +15,7 @@ CASES = [
     (jobs.monthly_trends, trends.MONTHLY_TRENDS_SQL, ["period"]),
     (jobs.quarterly_trends, trends.QUARTERLY_TRENDS_SQL, ["quarter"]),
     (jobs.monthly_trends_table, trends.MONTHLY_TRENDS_TABLE_SQL, ["year", "month"]),
+    (jobs.sku_category_revenue, trends.SKU_CATEGORY_REVENUE_SQL, ["sku_category", "period"]),
     (jobs.regional_revenue, regions.REGIONAL_REVENUE_SQL, ["region"]),
     (jobs.region_peak_month, regions.REGION_PEAK_MONTH_SQL, ["region"]),
     (jobs.regional_revenue_table, regions.REGIONAL_REVENUE_TABLE_SQL, ["region"]),
