@@ -4,6 +4,7 @@ import random
 from decimal import Decimal
 
 import numpy as np
+from pyspark.sql import functions as F
 import pytest
 
 from kiranalytics.operators.quantiles import linear_percentiles, values_at_positions
@@ -50,3 +51,20 @@ def test_value_at_every_position(spark, exact_limit):
 def test_empty_input_gives_no_row(spark):
     df = spark.createDataFrame([], "x decimal(28,2)")
     assert linear_percentiles(df, "x", [0.5]).count() == 0
+
+
+def test_approximate_spend_quantiles_stay_within_rank_tolerance(spark, data_root):
+    import os
+
+    from kiranalytics.plans import jobs
+    from kiranalytics.sources.tables import Tables
+
+    base = os.path.join(data_root, "sf0.01")
+    spend = sorted(float(r.x) for r in Tables(spark, base).order_history.groupBy("mobile_number")
+                   .agg(F.sum("total_amount").alias("x")).collect())
+    n = len(spend)
+    tol = max(1, 0.001 * n)
+    for r in jobs.approx_spending_quantiles(spark, base).collect():
+        assert r.customers == n
+        ranks = [i + 1 for i, x in enumerate(spend) if x == float(r.value)]
+        assert ranks and any(abs(k - r.q * n) <= tol for k in ranks)
