@@ -31,6 +31,26 @@ def last_per_key(rows: DataFrame, key: str, cols: list) -> DataFrame:
     return rows.groupBy(key).agg(best.alias("r")).select(key, *[F.col(f"r.{c}").alias(c) for c in cols], "r.pos")
 
 
+def merge_by_key(stored: DataFrame, batch: DataFrame, key: str, now) -> DataFrame:
+    """Stored rows replaced wholesale by batch rows with the same key; new keys appended.
+
+    Stored rows whose key is not in the batch pass through an anti-join, and
+    only the batch rows are joined to the stored table (to keep their
+    created_at). A daily batch is small next to the stored table, so Spark
+    can broadcast the batch side by its size estimate and the stored table is
+    not shuffled; a large batch falls back to a sort-merge join.
+    """
+    keys = batch.select(key)
+    unchanged = stored.join(keys, key, "left_anti")
+    created = stored.select(key, F.col("created_at").alias("old_created"))
+    changed = batch.join(created, key, "left").select(
+        *[F.col(c) for c in stored.columns if c not in ("created_at", "updated_at")],
+        F.coalesce(F.col("old_created"), now).alias("created_at"),
+        now.alias("updated_at"),
+    )
+    return unchanged.unionByName(changed)
+
+
 def upsert_customers(stored: DataFrame, clean_rows: DataFrame, stored_orders: DataFrame, as_of):
     """Upsert cleaned customer rows into the stored customers by customer_id.
 
@@ -74,23 +94,8 @@ def upsert_customers(stored: DataFrame, clean_rows: DataFrame, stored_orders: Da
     ).unionByName(
         candidates.filter(F.col("reason").isNotNull()).select("customer_id", "mobile_number", "pos.*", "reason")
     )
-    new = accepted.select(
-        "customer_id",
-        F.col("customer_name").alias("n_name"),
-        F.col("mobile_number").alias("n_mobile"),
-        F.col("region").alias("n_region"),
-        F.lit(True).alias("applied"),
-    )
-    j = stored.select(*CUSTOMER_TABLE_COLUMNS).join(new, "customer_id", "full_outer")
-    hit = F.col("applied").isNotNull()
-    table = j.select(
-        "customer_id",
-        F.when(hit, F.col("n_name")).otherwise(F.col("customer_name")).alias("customer_name"),
-        F.when(hit, F.col("n_mobile")).otherwise(F.col("mobile_number")).alias("mobile_number"),
-        F.when(hit, F.col("n_region")).otherwise(F.col("region")).alias("region"),
-        F.coalesce(F.col("created_at"), now).alias("created_at"),
-        F.when(hit, now).otherwise(F.col("updated_at")).alias("updated_at"),
-    )
+    applied = accepted.select("customer_id", "customer_name", "mobile_number", "region")
+    table = merge_by_key(stored.select(*CUSTOMER_TABLE_COLUMNS), applied, "customer_id", now)
     return table, quarantine
 
 
@@ -111,15 +116,7 @@ def upsert_orders(stored: DataFrame, clean_rows: DataFrame, customers: DataFrame
     )
     fields = ["mobile_number", "order_date_time", "sku_id", "sku_count", "total_amount"]
     batch = last_per_key(checked.filter(F.col("known").isNotNull()), "order_id", fields)
-    new = batch.select("order_id", *[F.col(c).alias(f"n_{c}") for c in fields], F.lit(True).alias("applied"))
-    j = stored.select(*ORDER_TABLE_COLUMNS).join(new, "order_id", "full_outer")
-    hit = F.col("applied").isNotNull()
-    table = j.select(
-        "order_id",
-        *[F.when(hit, F.col(f"n_{c}")).otherwise(F.col(c)).alias(c) for c in fields],
-        F.coalesce(F.col("created_at"), now).alias("created_at"),
-        F.when(hit, now).otherwise(F.col("updated_at")).alias("updated_at"),
-    )
+    table = merge_by_key(stored.select(*ORDER_TABLE_COLUMNS), batch.drop("pos"), "order_id", now)
     return table, quarantine
 
 
