@@ -323,7 +323,7 @@ def customer_mix(customers: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# The same results in DuckDB SQL (tables registered as views under their names), used by the tests.
 TABLE_STATS_SQL = """
 SELECT (SELECT count(*) FROM customer_master) AS customers, (SELECT count(*) FROM order_history) AS orders,
        (SELECT count(*) FROM kpi_summary) AS kpi_snapshots,

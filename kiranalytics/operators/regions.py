@@ -226,7 +226,7 @@ def regional_summary_table(regional_table: DataFrame) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# The same results in DuckDB SQL (tables registered as views under their names), used by the tests.
 REGIONAL_REVENUE_SQL = """
 WITH cm AS (SELECT mobile_number, arg_min(region, customer_id) AS region FROM customer_master GROUP BY 1),
 o AS (SELECT o.*, coalesce(cm.region, 'Unknown') AS region

@@ -164,7 +164,7 @@ def order_calendar(orders: DataFrame) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# The same results in DuckDB SQL (tables registered as views under their names), used by the tests.
 ENRICH_ORDERS_SQL = """
 SELECT o.order_id, o.mobile_number, o.order_date_time, o.sku_id, o.sku_count, o.total_amount,
        c.customer_id, c.customer_name, c.region,

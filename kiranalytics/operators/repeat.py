@@ -99,7 +99,7 @@ def repeat_summary_table(repeat_table: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, tables registered as views under their names), used
+# The same results in DuckDB SQL (tables registered as views under their names), used
 # by the tests to check the DataFrame results.
 CUSTOMER_LOOKUP_SQL = """
 SELECT mobile_number, min(customer_id) AS customer_id,

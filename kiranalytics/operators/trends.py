@@ -210,7 +210,7 @@ def latest_month_growth(monthly_table: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# The same results in DuckDB SQL (tables registered as views under their names), used by the tests.
 MONTHLY_TRENDS_SQL = """
 WITH m AS (
   SELECT strftime(order_date_time, '%Y-%m') AS period, year(order_date_time)::INT AS year,

@@ -401,7 +401,7 @@ def top_spenders_summary_table(top: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) for the
+# The same results in DuckDB SQL (tables registered as views under their names) for the
 # reporting defaults: as_of 2026-01-01 00:00:00, a 30-day window, top 10.
 _DAYS = "floor((epoch_us({b}) - epoch_us({a})) / 86400000000.0)::BIGINT"
 _CUSTOMER_LOOKUP = """SELECT mobile_number, min(customer_id) AS customer_id,

@@ -1,4 +1,4 @@
-"""Comparison helpers: Spark results against DuckDB reference SQL."""
+"""Comparison helpers: Spark results against the same results computed by DuckDB SQL."""
 
 import datetime as dt
 import decimal

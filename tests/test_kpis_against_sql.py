@@ -1,4 +1,4 @@
-"""Each KPI job equals its DuckDB reference SQL on the sample tables and on the odd tables."""
+"""Each KPI job equals the same result computed by DuckDB SQL, on the sample tables and on the odd tables."""
 
 import pytest
 

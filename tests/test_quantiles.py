@@ -1,4 +1,4 @@
-"""Exact order statistics against a brute-force numpy reference, through both code paths."""
+"""Exact order statistics against brute-force numpy results, through both code paths."""
 
 import random
 from decimal import Decimal
