@@ -265,3 +265,66 @@ SELECT *, CASE WHEN sum(total_revenue) OVER () > 0
                THEN 100.0 * total_revenue::DOUBLE / sum(total_revenue) OVER () ELSE 0 END AS revenue_percentage
 FROM r
 """
+
+TOP_REGIONS_SQL = f"""
+WITH r AS ({REGIONAL_REVENUE_SQL}),
+l AS (SELECT region, total_revenue, 'revenue' AS metric, total_revenue::DOUBLE AS value, revenue_share_pct AS detail FROM r
+      UNION ALL SELECT region, total_revenue, 'orders', total_orders::DOUBLE, order_share_pct FROM r
+      UNION ALL SELECT region, total_revenue, 'customers', unique_customers::DOUBLE, customer_share_pct FROM r
+      UNION ALL SELECT region, total_revenue, 'avg_order_value', avg_order_value, total_orders::DOUBLE FROM r)
+SELECT metric, rank::INT AS rank, region, value, detail
+FROM (SELECT *, row_number() OVER (PARTITION BY metric ORDER BY value DESC, total_revenue DESC, region) AS rank FROM l)
+WHERE rank <= 3
+"""
+
+REVENUE_GINI_SQL = f"""
+WITH r AS ({REGIONAL_REVENUE_SQL}),
+x AS (SELECT total_revenue::DOUBLE AS x, row_number() OVER (ORDER BY total_revenue) AS i FROM r)
+SELECT count(*) AS regions,
+       CASE WHEN count(*) > 1 AND sum(x) > 0 THEN 2 * sum(i * x) / (count(*) * sum(x)) - (count(*) + 1.0) / count(*)
+            ELSE 0 END AS gini
+FROM x
+"""
+
+REVENUE_DIVERSITY_SQL = f"""
+WITH r AS ({REGIONAL_REVENUE_SQL}),
+t AS (SELECT sum(total_revenue::DOUBLE) AS t, count(*) AS n FROM r)
+SELECT any_value(n) AS regions,
+       CASE WHEN any_value(n) > 1 AND any_value(t) > 0
+            THEN -sum(CASE WHEN s > 0 THEN s * ln(s) END) / ln(any_value(n)) ELSE 0 END AS diversity
+FROM (SELECT total_revenue::DOUBLE / t AS s, t, n FROM r, t)
+"""
+
+REGIONAL_SPREAD_SQL = f"""
+WITH r AS ({REGIONAL_REVENUE_SQL})
+SELECT CASE WHEN min(total_revenue) > 0 THEN max(total_revenue)::DOUBLE / min(total_revenue)::DOUBLE END
+         AS revenue_gap_ratio,
+       avg(total_revenue::DOUBLE) AS avg_revenue_per_region, avg(unique_customers) AS avg_customers_per_region,
+       avg(total_orders) AS avg_orders_per_region, max(total_revenue) AS max_region_revenue,
+       min(total_revenue) AS min_region_revenue, stddev_samp(total_revenue::DOUBLE) AS region_revenue_std
+FROM r HAVING count(*) > 0
+"""
+
+COMPARE_REGIONS_SQL = f"""
+WITH r AS ({REGIONAL_REVENUE_SQL}),
+a AS (SELECT * FROM r WHERE region = 'North'), b AS (SELECT * FROM r WHERE region = 'South')
+SELECT 'revenue' AS metric, a.total_revenue::DOUBLE AS value1, b.total_revenue::DOUBLE AS value2,
+       a.total_revenue::DOUBLE - b.total_revenue::DOUBLE AS difference,
+       CASE WHEN b.total_revenue <> 0
+            THEN 100.0 * (a.total_revenue::DOUBLE - b.total_revenue::DOUBLE) / b.total_revenue::DOUBLE END
+         AS difference_pct
+FROM a, b
+UNION ALL SELECT 'orders', a.total_orders::DOUBLE, b.total_orders::DOUBLE,
+                 a.total_orders::DOUBLE - b.total_orders::DOUBLE, NULL FROM a, b
+UNION ALL SELECT 'customers', a.unique_customers::DOUBLE, b.unique_customers::DOUBLE,
+                 a.unique_customers::DOUBLE - b.unique_customers::DOUBLE, NULL FROM a, b
+"""
+
+REGIONAL_SUMMARY_TABLE_SQL = f"""
+WITH r AS ({REGIONAL_REVENUE_TABLE_SQL})
+SELECT count(*) AS total_regions, sum(total_revenue) AS total_revenue, sum(customer_count) AS total_customers,
+       sum(order_count) AS total_orders, avg(total_revenue::DOUBLE) AS avg_revenue_per_region,
+       arg_min(region, (-total_revenue, region)) AS top_region, max(total_revenue) AS top_region_revenue,
+       arg_min(region, (total_revenue, region)) AS bottom_region, min(total_revenue) AS bottom_region_revenue
+FROM r HAVING count(*) > 0
+"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from kiranalytics import config
 from kiranalytics.operators.common import one_row
+from kiranalytics.operators.repeat import REPEAT_CUSTOMERS_SQL
 
 
 def order_count_histogram(repeat: DataFrame) -> DataFrame:
@@ -140,3 +141,20 @@ def executive_summary(customers: DataFrame, orders: DataFrame, summary: DataFram
         segments.select(F.count_if(F.col("segment") == "VIP")).scalar().alias("vip_customers"),
         thresholds.select(F.first("p80")).scalar().alias("vip_threshold"),
     )
+
+
+# The same results in DuckDB SQL (tables registered as views under their names), used by the tests.
+TOP_REPEAT_SPENDERS_SQL = f"""
+SELECT row_number() OVER (ORDER BY total_spent DESC, mobile_number)::INT AS rank, mobile_number, customer_name,
+       region, order_count, total_spent
+FROM ({REPEAT_CUSTOMERS_SQL}) QUALIFY rank <= 10
+"""
+
+SPEND_TRENDLINE_SQL = f"""
+SELECT CASE WHEN max(order_count) > min(order_count)
+            THEN regr_slope(total_spent::DOUBLE, order_count::DOUBLE) END AS slope,
+       CASE WHEN max(order_count) > min(order_count)
+            THEN regr_intercept(total_spent::DOUBLE, order_count::DOUBLE) END AS intercept,
+       count(*) AS points
+FROM ({REPEAT_CUSTOMERS_SQL})
+"""

@@ -283,3 +283,33 @@ SELECT CASE WHEN sku_id LIKE 'SKU-1%' THEN 'Electronics' WHEN sku_id LIKE 'SKU-2
        sum(total_amount) AS total_revenue, count(DISTINCT mobile_number) AS unique_customers
 FROM order_history GROUP BY 1, 2
 """
+
+TREND_SUMMARY_SQL = f"""
+WITH m AS ({MONTHLY_TRENDS_SQL})
+SELECT count(*) AS total_months, sum(total_orders) AS total_orders, sum(total_revenue) AS total_revenue,
+       avg(total_orders) AS avg_monthly_orders, avg(total_revenue::DOUBLE) AS avg_monthly_revenue,
+       arg_min(period, (-total_revenue, period)) AS peak_revenue_period, max(total_revenue) AS peak_revenue,
+       arg_min(total_orders, (-total_revenue, period)) AS peak_revenue_orders,
+       arg_min(period, (total_revenue, period)) AS low_revenue_period, min(total_revenue) AS low_revenue,
+       arg_min(total_orders, (total_revenue, period)) AS low_revenue_orders,
+       arg_min(period, (-total_orders, period)) AS peak_orders_period, max(total_orders) AS peak_orders,
+       arg_min(total_revenue, (-total_orders, period)) AS peak_orders_revenue,
+       arg_min(period, (total_orders, period)) AS low_orders_period, min(total_orders) AS low_orders,
+       arg_min(total_revenue, (total_orders, period)) AS low_orders_revenue
+FROM m HAVING count(*) > 0
+"""
+
+LATEST_MONTH_GROWTH_SQL = f"""
+WITH m AS ({MONTHLY_TRENDS_TABLE_SQL}),
+o AS (SELECT *, lag(order_count) OVER w AS po, lag(total_revenue) OVER w AS pr,
+             row_number() OVER (ORDER BY year DESC, month DESC) AS rn
+      FROM m WINDOW w AS (ORDER BY year, month))
+SELECT count(*) AS total_months, sum(order_count) AS total_orders, sum(total_revenue) AS total_revenue,
+       avg(order_count) AS avg_monthly_orders, avg(total_revenue::DOUBLE) AS avg_monthly_revenue,
+       max(CASE WHEN rn = 1 THEN printf('%04d-%02d', year, month) END) AS latest_period,
+       CASE WHEN count(*) < 2 THEN 0 ELSE max(CASE WHEN rn = 1 AND po <> 0
+            THEN round_even(100.0 * (order_count::DOUBLE / po - 1), 2) END) END AS latest_order_growth,
+       CASE WHEN count(*) < 2 THEN 0 ELSE max(CASE WHEN rn = 1 AND pr <> 0
+            THEN round_even(100.0 * (total_revenue::DOUBLE / pr::DOUBLE - 1), 2) END) END AS latest_revenue_growth
+FROM o HAVING count(*) > 0
+"""

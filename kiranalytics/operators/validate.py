@@ -280,3 +280,15 @@ def redact_columns(df: DataFrame) -> DataFrame:
         else:
             cols.append(F.col(name))
     return df.select(*cols)
+
+
+# The same result in DuckDB SQL (tables registered as views under their names), used by the tests.
+MASK_CONTACTS_SQL = """
+SELECT customer_id, customer_name,
+       CASE WHEN mobile_number IS NULL OR length(mobile_number) = 0 THEN ''
+            WHEN length(mobile_number) < 4 THEN repeat('*', length(mobile_number))
+            ELSE left(mobile_number, 2) || repeat('*', length(mobile_number) - 4) || right(mobile_number, 2) END
+         AS mobile_number,
+       region, created_at, updated_at
+FROM customer_master
+"""

@@ -529,3 +529,13 @@ SELECT mobile_number,
          AS days_since_first_order
 FROM order_history
 """
+
+SEGMENT_BY_REGION_SQL = f"""
+SELECT region, segment, count(*) AS customers FROM ({CUSTOMER_SEGMENTS_SQL}) GROUP BY region, segment
+"""
+
+TOP_SPENDERS_SUMMARY_TABLE_SQL = f"""
+SELECT region, count(*) AS customers, sum(recent_total_spent) AS total_revenue,
+       sum(recent_order_count) AS total_orders, sum(recent_total_spent)::DOUBLE / count(*) AS avg_spending
+FROM ({TOP_SPENDERS_TABLE_SQL}) GROUP BY ROLLUP (region)
+"""

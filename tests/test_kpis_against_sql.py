@@ -3,7 +3,7 @@
 import pytest
 
 from helpers import assert_same_rows, duck
-from kiranalytics.operators import quality, regions, relations, repeat, trends, value
+from kiranalytics.operators import quality, regions, relations, repeat, reports, trends, validate, value
 from kiranalytics.plans import jobs
 
 CASES = [
@@ -38,6 +38,19 @@ CASES = [
     (jobs.table_stats, quality.TABLE_STATS_SQL, None),
     (jobs.customer_mix, quality.CUSTOMER_MIX_SQL, None),
     (jobs.dataset_summary, quality.DATASET_SUMMARY_SQL, ["region"]),
+    (jobs.top_regions, regions.TOP_REGIONS_SQL, ["metric", "rank"]),
+    (jobs.revenue_gini, regions.REVENUE_GINI_SQL, None),
+    (jobs.revenue_diversity, regions.REVENUE_DIVERSITY_SQL, None),
+    (jobs.regional_spread, regions.REGIONAL_SPREAD_SQL, None),
+    (jobs.compare_regions, regions.COMPARE_REGIONS_SQL, ["metric"]),
+    (jobs.regional_summary_table, regions.REGIONAL_SUMMARY_TABLE_SQL, None),
+    (jobs.segment_by_region, value.SEGMENT_BY_REGION_SQL, ["region", "segment"]),
+    (jobs.top_spenders_summary_table, value.TOP_SPENDERS_SUMMARY_TABLE_SQL, ["region"]),
+    (jobs.top_repeat_spenders, reports.TOP_REPEAT_SPENDERS_SQL, ["rank"]),
+    (jobs.spend_trendline, reports.SPEND_TRENDLINE_SQL, None),
+    (jobs.mask_contacts, validate.MASK_CONTACTS_SQL, ["customer_id"]),
+    (jobs.trend_summary, trends.TREND_SUMMARY_SQL, None),
+    (jobs.latest_month_growth, trends.LATEST_MONTH_GROWTH_SQL, None),
 ]
 
 
