@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 
 from kiranalytics import config
 from kiranalytics.operators.common import one_row
-from kiranalytics.operators.repeat import REPEAT_CUSTOMERS_SQL
+from kiranalytics.operators.regions import REGIONAL_REVENUE_SQL
+from kiranalytics.operators.repeat import REPEAT_CUSTOMERS_SQL, REPEAT_SUMMARY_SQL
+from kiranalytics.operators.trends import MONTHLY_TRENDS_SQL
+from kiranalytics.operators.value import TOP_CUSTOMERS_SQL
 
 
 def order_count_histogram(repeat: DataFrame) -> DataFrame:
@@ -158,3 +161,37 @@ SELECT CASE WHEN max(order_count) > min(order_count)
        count(*) AS points
 FROM ({REPEAT_CUSTOMERS_SQL})
 """
+
+COHORT_REGION_MIX_SQL = f"""
+WITH rep AS ({REPEAT_CUSTOMERS_SQL}), top AS ({TOP_CUSTOMERS_SQL}),
+c AS (SELECT 'repeat' AS cohort, coalesce(region, 'Unknown') AS region FROM rep
+      UNION ALL SELECT 'top10', coalesce(region, 'Unknown') FROM top)
+SELECT cohort, region, count(*) AS customers,
+       100.0 * count(*) / sum(count(*)) OVER (PARTITION BY cohort) AS share_pct
+FROM c GROUP BY cohort, region
+"""
+
+DASHBOARD_METRICS_SQL = f"""
+WITH rs AS ({REPEAT_SUMMARY_SQL}), r AS ({REGIONAL_REVENUE_SQL}), m AS ({MONTHLY_TRENDS_SQL})
+SELECT (SELECT total_repeat_customers FROM rs) AS repeat_customers,
+       (SELECT repeat_customer_revenue FROM rs) AS repeat_revenue,
+       (SELECT count(*) FROM r) AS regions,
+       (SELECT arg_min(region, (-total_revenue, region)) FROM r) AS top_region,
+       (SELECT max(total_revenue) FROM r) AS top_region_revenue,
+       (SELECT count(*) FROM m) AS months
+"""
+
+ORDER_COUNT_HISTOGRAM_SQL = f"""
+WITH rep AS ({REPEAT_CUSTOMERS_SQL}),
+st AS (SELECT min(order_count)::DOUBLE AS lo0, max(order_count)::DOUBLE AS hi0,
+              greatest(3, count(DISTINCT order_count)) AS bins, count(*) AS n FROM rep),
+b AS (SELECT CASE WHEN lo0 = hi0 THEN lo0 - 0.5 ELSE lo0 END AS lo,
+             CASE WHEN lo0 = hi0 THEN hi0 + 0.5 ELSE hi0 END AS hi, bins FROM st WHERE n > 0),
+all_bins AS (SELECT unnest(range(1, bins + 1)) AS bin, lo, hi, bins FROM b),
+counts AS (SELECT least(floor((order_count - lo) / ((hi - lo) / bins)) + 1, bins)::BIGINT AS bin, count(*) AS c
+           FROM rep, b GROUP BY 1)
+SELECT all_bins.bin::INT AS bin, lo + (all_bins.bin - 1) * ((hi - lo) / bins) AS lower,
+       CASE WHEN all_bins.bin = bins THEN hi ELSE lo + all_bins.bin * ((hi - lo) / bins) END AS upper,
+       coalesce(c, 0) AS customers
+FROM all_bins LEFT JOIN counts ON all_bins.bin = counts.bin
+"""

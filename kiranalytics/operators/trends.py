@@ -313,3 +313,18 @@ SELECT count(*) AS total_months, sum(order_count) AS total_orders, sum(total_rev
             THEN round_even(100.0 * (total_revenue::DOUBLE / pr::DOUBLE - 1), 2) END) END AS latest_revenue_growth
 FROM o HAVING count(*) > 0
 """
+
+GROWTH_METRICS_SQL = f"""
+WITH m AS ({MONTHLY_TRENDS_SQL}),
+r AS (SELECT *, row_number() OVER (ORDER BY period) AS rn FROM m),
+l AS (SELECT period, rn, 'revenue' AS metric, revenue_growth_pct AS g, total_revenue::DOUBLE AS v FROM r
+      UNION ALL SELECT period, rn, 'orders', order_growth_pct, total_orders::DOUBLE FROM r)
+SELECT metric, avg(g) FILTER (WHERE rn > 1) AS avg_growth_pct,
+       coalesce(stddev_samp(g) FILTER (WHERE rn > 1), 0) AS growth_volatility,
+       CASE WHEN arg_min(v, period) > 0 THEN 100.0 * (arg_max(v, period) / arg_min(v, period) - 1) ELSE 0 END
+         AS overall_growth_pct,
+       CASE WHEN avg(g) FILTER (WHERE rn > 1) > 0 THEN 'increasing'
+            WHEN avg(g) FILTER (WHERE rn > 1) < 0 THEN 'decreasing' ELSE 'stable' END AS trend,
+       min(period) AS start_period, max(period) AS end_period, count(*) AS months
+FROM l GROUP BY metric HAVING count(*) >= 2
+"""

@@ -539,3 +539,22 @@ SELECT region, count(*) AS customers, sum(recent_total_spent) AS total_revenue,
        sum(recent_order_count) AS total_orders, sum(recent_total_spent)::DOUBLE / count(*) AS avg_spending
 FROM ({TOP_SPENDERS_TABLE_SQL}) GROUP BY ROLLUP (region)
 """
+
+SEGMENT_STATS_SQL = f"""
+WITH s AS ({CUSTOMER_SPEND_SQL}),
+t AS (SELECT round_even(quantile_cont(total_spent::DOUBLE, 0.8), 4)::DECIMAL(28,4) AS p80,
+             round_even(quantile_cont(total_spent::DOUBLE, 0.6), 4)::DECIMAL(28,4) AS p60,
+             round_even(quantile_cont(total_spent::DOUBLE, 0.4), 4)::DECIMAL(28,4) AS p40,
+             round_even(quantile_cont(total_spent::DOUBLE, 0.2), 4)::DECIMAL(28,4) AS p20 FROM s),
+g AS (SELECT seg.*, t.* FROM ({CUSTOMER_SEGMENTS_SQL}) seg, t)
+SELECT segment,
+       CASE segment WHEN 'VIP' THEN any_value(p80) WHEN 'High Value' THEN any_value(p60)
+                    WHEN 'Medium Value' THEN any_value(p40) WHEN 'Low Value' THEN any_value(p20) END AS threshold,
+       count(*) AS customers, sum(total_spent) AS total_revenue, avg(total_spent::DOUBLE) AS avg_revenue,
+       avg(total_orders) AS avg_orders, avg(avg_order_value) AS avg_order_value,
+       100.0 * count(*) / sum(count(*)) OVER () AS customer_share_pct,
+       CASE WHEN sum(sum(total_spent)) OVER () > 0
+            THEN 100.0 * sum(total_spent)::DOUBLE / (sum(sum(total_spent)) OVER ())::DOUBLE ELSE 0 END
+         AS revenue_share_pct
+FROM g GROUP BY segment
+"""

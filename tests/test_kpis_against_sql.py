@@ -51,6 +51,11 @@ CASES = [
     (jobs.mask_contacts, validate.MASK_CONTACTS_SQL, ["customer_id"]),
     (jobs.trend_summary, trends.TREND_SUMMARY_SQL, None),
     (jobs.latest_month_growth, trends.LATEST_MONTH_GROWTH_SQL, None),
+    (jobs.growth_metrics, trends.GROWTH_METRICS_SQL, ["metric"]),
+    (jobs.segment_stats, value.SEGMENT_STATS_SQL, ["segment"]),
+    (jobs.cohort_region_mix, reports.COHORT_REGION_MIX_SQL, ["cohort", "region"]),
+    (jobs.dashboard_metrics, reports.DASHBOARD_METRICS_SQL, None),
+    (jobs.order_count_histogram, reports.ORDER_COUNT_HISTOGRAM_SQL, ["bin"]),
 ]
 
 
