@@ -262,15 +262,17 @@ def approx_spending_quantiles(orders: DataFrame, accuracy: int = 20000, qs=APPRO
     ).select("q", money_sum(F.element_at("v", F.col("i") + 1)).alias("value"), "customers")
 
 
-# Orders are chunked by hour for running totals: a chunk bounds the rows one
-# task sorts even for the busiest mobile, and chunk totals are few per mobile.
+# Orders are chunked by minute for running totals: a chunk bounds the rows one
+# task sorts even for a mobile holding a third of all orders (about half a
+# million rows per minute at 100 TB), while that mobile's chunk totals stay
+# near a million rows for its prefix sums.
 _EPOCH = "2000-01-01 00:00:00"
 
 
 def customer_trajectory(orders: DataFrame) -> DataFrame:
     """Every order with its per-mobile sequence, running spend and days since the first order.
 
-    Running totals are computed in two levels: per (mobile, hour) chunk
+    Running totals are computed in two levels: per (mobile, minute) chunk
     totals get prefix sums over the mobile's chunks, and rows are then ranked
     only within their chunk. A mobile with a huge order history is therefore
     spread over many tasks instead of one.
@@ -280,7 +282,7 @@ def customer_trajectory(orders: DataFrame) -> DataFrame:
         "order_id",
         "order_date_time",
         "total_amount",
-        F.timestamp_diff("HOUR", F.lit(_EPOCH).cast("timestamp_ntz"), F.col("order_date_time")).alias("chunk"),
+        F.timestamp_diff("MINUTE", F.lit(_EPOCH).cast("timestamp_ntz"), F.col("order_date_time")).alias("chunk"),
     )
     chunks = o.groupBy("mobile_number", "chunk").agg(
         F.sum("total_amount").alias("c_sum"),
