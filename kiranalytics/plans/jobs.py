@@ -81,7 +81,7 @@ def enrich_orders(spark: SparkSession, base_dir: str, as_of=KPI_AS_OF) -> DataFr
     return J.enrich_orders(t.order_history, t.customer_master, as_of)
 
 
-def _validated(spark, base_dir):
+def validated_feeds(spark, base_dir):
     """Both raw feeds validated once (rows with their ``errors``), written to the checkpoint folder."""
     t = Tables(spark, base_dir)
     return (
@@ -91,25 +91,25 @@ def _validated(spark, base_dir):
     )
 
 
-def _feed_keys(spark, base_dir):
+def feed_keys(spark, base_dir):
     """Cleaned feed orders and customers, and the known mobiles.
 
     The cleaned feeds serve several results at once (checks, profiles,
     integrity), so they are validated once and read back from storage.
     """
-    vc, vo, t = _validated(spark, base_dir)
+    vc, vo, t = validated_feeds(spark, base_dir)
     customers = V.passing(vc)
     orders = V.passing(vo)
     return orders, customers, J.known_mobiles(t.customer_master, customers)
 
 
 def foreign_key_check(spark: SparkSession, base_dir: str) -> DataFrame:
-    orders, _, known = _feed_keys(spark, base_dir)
+    orders, _, known = feed_keys(spark, base_dir)
     return J.foreign_key_check(orders, known)
 
 
 def orphan_mobiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    orders, _, known = _feed_keys(spark, base_dir)
+    orders, _, known = feed_keys(spark, base_dir)
     return J.orphan_mobiles(orders, known)
 
 
@@ -119,12 +119,12 @@ def customers_without_orders(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def key_integrity(spark: SparkSession, base_dir: str) -> DataFrame:
-    orders, _, known = _feed_keys(spark, base_dir)
+    orders, _, known = feed_keys(spark, base_dir)
     return J.key_integrity(orders, known)
 
 
 def duplicate_keys(spark: SparkSession, base_dir: str) -> DataFrame:
-    orders, customers, _ = _feed_keys(spark, base_dir)
+    orders, customers, _ = feed_keys(spark, base_dir)
     return J.duplicate_keys(customers, orders)
 
 
@@ -326,11 +326,11 @@ def _checks(orders, customers, known):
 
 
 def consistency_issues(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _checks(*_feed_keys(spark, base_dir))
+    return _checks(*feed_keys(spark, base_dir))
 
 
 def processing_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    vc, vo, t = _validated(spark, base_dir)
+    vc, vo, t = validated_feeds(spark, base_dir)
     customers, orders = V.passing(vc), V.passing(vo)
     known = J.known_mobiles(t.customer_master, customers)
     return Q.processing_summary(
@@ -339,7 +339,7 @@ def processing_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    orders, customers, known = _feed_keys(spark, base_dir)
+    orders, customers, known = feed_keys(spark, base_dir)
     return Q.quality_report(customers, orders, J.key_integrity(orders, known))
 
 
@@ -348,7 +348,7 @@ def quality_score(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quality_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
-    orders, customers, known = _feed_keys(spark, base_dir)
+    orders, customers, known = feed_keys(spark, base_dir)
     integrity = J.key_integrity(orders, known)
     return Q.quality_recommendations(Q.quality_report(customers, orders, integrity), integrity)
 

@@ -195,7 +195,7 @@ def export_kpis_json(spark: SparkSession, base_dir: str, out_dir: str | None = N
     root = _out(spark, out_dir, "export_kpis_json")
     results = kpi_results(spark, base_dir, as_of)
     sinks.export_tables(results, posixpath.join(root, "kpis"), fmt="json")
-    orders, customers, known = jobs._feed_keys(spark, base_dir)
+    orders, customers, known = jobs.feed_keys(spark, base_dir)
     integrity = J.key_integrity(orders, known)
     report = Q.quality_report(customers, orders, integrity)
     parts = {name: results[name] for name in SUMMARY_RESULTS}
@@ -372,7 +372,7 @@ def files_to_kpis(spark: SparkSession, base_dir: str, as_of=LOAD_AS_OF) -> DataF
     deduplicated to the last row per id). Returns one row per result with
     its row count, including the data summary and key checks.
     """
-    vc, vo, t = jobs._validated(spark, base_dir)
+    vc, vo, t = jobs.validated_feeds(spark, base_dir)
     customers_all = V.passing(vc)
     customers = W.last_per_key(customers_all, "customer_id", ["customer_name", "mobile_number", "region"]).drop("pos")
     orders = V.passing(vo)

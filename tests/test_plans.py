@@ -18,7 +18,8 @@ def base(data_root):
     return os.path.join(data_root, "sf0.01")
 
 
-ALL = [n for n in dir(jobs) if not n.startswith("_") and callable(getattr(jobs, n))
+HELPERS = {"feed_keys", "validated_feeds"}
+ALL = [n for n in dir(jobs) if not n.startswith("_") and n not in HELPERS and callable(getattr(jobs, n))
        and getattr(getattr(jobs, n), "__module__", "") == jobs.__name__]
 
 
