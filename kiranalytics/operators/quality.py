@@ -360,3 +360,30 @@ SELECT NULL, (SELECT count(*) FROM customer_master), count(*), coalesce(sum(tota
        avg(total_amount::DOUBLE), min(order_date_time), max(order_date_time)
 FROM order_history
 """
+
+
+def late_order_report(clean_orders: DataFrame) -> DataFrame:
+    """Per delivery: cleaned order lines, those dated more than a day before the delivery
+    (late loads and corrections) and those dated after it, with shares and the largest lateness.
+
+    Orders normally arrive the day after they are placed; this tracks how far
+    the feed strays from that. One grouped pass with map-side partial
+    aggregation.
+    """
+    day = F.to_date("order_date_time")
+    lateness = F.datediff(F.col("delivery_date"), day)
+    agg = clean_orders.groupBy("delivery_date").agg(
+        F.count(F.lit(1)).alias("order_lines"),
+        F.count_if(lateness > 1).alias("late_lines"),
+        F.count_if(lateness < 0).alias("future_lines"),
+        F.max(lateness).alias("max_lateness_days"),
+    )
+    return agg.select(
+        "delivery_date",
+        "order_lines",
+        "late_lines",
+        "future_lines",
+        (F.lit(100.0) * F.col("late_lines") / F.col("order_lines")).alias("late_share_pct"),
+        (F.lit(100.0) * F.col("future_lines") / F.col("order_lines")).alias("future_share_pct"),
+        F.col("max_lateness_days").cast("int").alias("max_lateness_days"),
+    )

@@ -353,6 +353,10 @@ def quality_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
     return Q.quality_recommendations(Q.quality_report(customers, orders, integrity), integrity)
 
 
+def late_order_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Q.late_order_report(V.clean_orders(Tables(spark, base_dir).order_rows))
+
+
 def dataset_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return Q.dataset_summary(t.customer_master, t.order_history)

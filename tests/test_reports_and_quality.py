@@ -112,3 +112,21 @@ def test_quality_score_and_recommendations(spark, base):
     by = {x.check_name: x for x in issues}
     assert by["all"].issue_count == sum(x.issue_count for x in issues if x.check_name != "all")
     assert by["all"].passed == all(x.passed for x in issues if x.check_name != "all")
+
+
+def test_late_order_report(spark):
+    from kiranalytics.operators import validate as V
+    from kiranalytics.sources.tables import ORDER_ROWS
+
+    d = dt.date(2025, 12, 10)
+    # Made-up order lines for the test: on time, two days late, a month late and a year ahead.
+    rows = spark.createDataFrame([
+        (d, "o.xml", 1, "ORD-1", "9000000001", "2025-12-09T10:00:00", "SKU-1001", "1", "100"),
+        (d, "o.xml", 2, "ORD-2", "9000000001", "2025-12-08T23:59:59", "SKU-1001", "1", "100"),
+        (d, "o.xml", 3, "ORD-3", "9000000001", "2025-11-10T10:00:00", "SKU-1001", "1", "100"),
+        (d, "o.xml", 4, "ORD-4", "9000000001", "2026-12-09T10:00:00", "SKU-1001", "1", "100"),
+        (d, "o.xml", 5, "ORD-5", "bad", "2025-12-09T10:00:00", "SKU-1001", "1", "100"),
+    ], ORDER_ROWS)
+    r = Q.late_order_report(V.clean_orders(rows)).first()
+    assert (r.order_lines, r.late_lines, r.future_lines, r.max_lateness_days) == (4, 2, 1, 30)
+    assert r.late_share_pct == pytest.approx(50.0) and r.future_share_pct == pytest.approx(25.0)
