@@ -311,6 +311,52 @@ def customer_trajectory(orders: DataFrame) -> DataFrame:
     )
 
 
+def customer_order_gaps(orders: DataFrame) -> DataFrame:
+    """Per mobile: orders, first and last order, and the mean and longest gap in days between
+    consecutive orders (null with a single order); a finer churn signal than recency alone.
+
+    The mean gap is (last - first) / (orders - 1). The longest gap is the
+    larger of the gaps inside each (mobile, minute) chunk and the gaps between
+    neighbouring chunks, so no task orders a whole mobile's history.
+    """
+    days = F.lit(float(S.MICROS_PER_DAY))
+    o = orders.select(
+        "mobile_number",
+        "order_id",
+        "order_date_time",
+        F.timestamp_diff("MINUTE", F.lit(_EPOCH).cast("timestamp_ntz"), F.col("order_date_time")).alias("chunk"),
+    )
+    within = Window.partitionBy("mobile_number", "chunk").orderBy("order_date_time", "order_id")
+    gaps = o.withColumn(
+        "gap", F.timestamp_diff("MICROSECOND", F.lag("order_date_time").over(within), F.col("order_date_time"))
+    )
+    chunks = gaps.groupBy("mobile_number", "chunk").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("order_date_time").alias("c_first"),
+        F.max("order_date_time").alias("c_last"),
+        F.max("gap").alias("c_gap"),
+    )
+    prev = Window.partitionBy("mobile_number").orderBy("chunk")
+    chunks = chunks.withColumn(
+        "b_gap", F.timestamp_diff("MICROSECOND", F.lag("c_last").over(prev), F.col("c_first"))
+    )
+    per = chunks.groupBy("mobile_number").agg(
+        F.sum("n").cast("bigint").alias("orders"),
+        F.min("c_first").alias("first_order"),
+        F.max("c_last").alias("last_order"),
+        F.greatest(F.max("c_gap"), F.max("b_gap")).alias("max_gap"),
+    )
+    span = F.timestamp_diff("MICROSECOND", F.col("first_order"), F.col("last_order"))
+    return per.select(
+        "mobile_number",
+        "orders",
+        "first_order",
+        "last_order",
+        F.when(F.col("orders") > 1, span / days / (F.col("orders") - 1)).alias("mean_gap_days"),
+        F.when(F.col("orders") > 1, F.col("max_gap") / days).alias("max_gap_days"),
+    )
+
+
 def trajectory_summary(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Per mobile over the full history: orders, spend, mean, lifetime and spending trend."""
     key = F.struct("order_date_time", "order_id")
@@ -560,3 +606,15 @@ SELECT segment,
          AS revenue_share_pct
 FROM g GROUP BY segment
 """
+
+CUSTOMER_ORDER_GAPS_SQL = """
+WITH g AS (SELECT mobile_number, order_date_time,
+                  epoch_us(order_date_time) - epoch_us(lag(order_date_time) OVER (
+                      PARTITION BY mobile_number ORDER BY order_date_time, order_id)) AS gap
+           FROM order_history)
+SELECT mobile_number, count(*) AS orders, min(order_date_time) AS first_order, max(order_date_time) AS last_order,
+       CASE WHEN count(*) > 1 THEN (epoch_us(max(order_date_time)) - epoch_us(min(order_date_time)))
+                                   / 86400000000.0 / (count(*) - 1) END AS mean_gap_days,
+       CASE WHEN count(*) > 1 THEN max(gap) / 86400000000.0 END AS max_gap_days
+FROM g GROUP BY mobile_number
+"""

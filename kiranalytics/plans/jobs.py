@@ -285,6 +285,10 @@ def customer_trajectory(spark: SparkSession, base_dir: str) -> DataFrame:
     return T.customer_trajectory(Tables(spark, base_dir).order_history)
 
 
+def customer_order_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    return T.customer_order_gaps(Tables(spark, base_dir).order_history)
+
+
 def trajectory_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return T.trajectory_summary(t.order_history, t.customer_master)

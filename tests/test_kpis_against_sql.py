@@ -30,6 +30,7 @@ CASES = [
     (jobs.top_spenders_table, value.TOP_SPENDERS_TABLE_SQL, ["rank"]),
     (jobs.trajectory_summary, value.TRAJECTORY_SUMMARY_SQL, ["mobile_number"]),
     (jobs.customer_trajectory, value.CUSTOMER_TRAJECTORY_SQL, ["mobile_number", "seq"]),
+    (jobs.customer_order_gaps, value.CUSTOMER_ORDER_GAPS_SQL, ["mobile_number"]),
     (jobs.enrich_orders, relations.ENRICH_ORDERS_SQL, None),
     (jobs.orders_in_calendar_window, relations.ORDERS_IN_CALENDAR_WINDOW_SQL, ["order_id"]),
     (jobs.orders_since_cutoff, relations.ORDERS_SINCE_CUTOFF_SQL, ["order_id"]),

@@ -3,6 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from kiranalytics.operators import maintenance as W
@@ -116,3 +117,23 @@ def test_trajectory_matches_brute_force_with_a_hot_mobile(spark):
     last = T.customer_trajectory(orders).groupBy("mobile_number").agg(F.max("cumulative_spending").alias("c"))
     totals = orders.groupBy("mobile_number").agg(F.sum("total_amount").alias("c"))
     assert last.exceptAll(totals.select("mobile_number", F.col("c").cast("decimal(28,2)").alias("c"))).count() == 0
+
+
+def test_order_gaps_match_brute_force_across_chunks(spark):
+    rows = []
+    for i in range(400):
+        mobile = "9999999999" if i % 4 else f"90000000{i % 5:02d}"
+        ts = dt.datetime(2025, 1, 1) + dt.timedelta(seconds=41 * (i % 150) + 7 * i)  # several per minute
+        rows.append((f"ORD-{i:04d}", mobile, ts, "SKU-1001", 1, Decimal(1), T0, T0))
+    orders = spark.createDataFrame(rows, ORDER_HISTORY)
+    got = {r.mobile_number: r for r in T.customer_order_gaps(orders).collect()}
+    by_mobile = {}
+    for r in rows:
+        by_mobile.setdefault(r[1], []).append(r[2])
+    for m, ts in by_mobile.items():
+        ts.sort()
+        gaps = [(b - a) / dt.timedelta(days=1) for a, b in zip(ts, ts[1:])]
+        r = got[m]
+        assert r.orders == len(ts)
+        assert r.max_gap_days == pytest.approx(max(gaps))
+        assert r.mean_gap_days == pytest.approx((ts[-1] - ts[0]) / dt.timedelta(days=1) / (len(ts) - 1))

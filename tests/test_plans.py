@@ -36,7 +36,7 @@ def test_window_filter_pushed_to_scan(spark, base, name):
     assert "GreaterThanOrEqual(order_date_time" in text
 
 
-@pytest.mark.parametrize("name", ["customer_trajectory", "trajectory_summary", "customer_spend", "churn_risk",
+@pytest.mark.parametrize("name", ["customer_trajectory", "customer_order_gaps", "trajectory_summary", "customer_spend", "churn_risk",
                                   "repeat_customers", "enrich_orders"])
 def test_no_unpartitioned_window_over_orders(spark, base, name):
     """Windows over order or customer rows always carry a partition key."""
