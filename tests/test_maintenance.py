@@ -137,3 +137,23 @@ def test_order_gaps_match_brute_force_across_chunks(spark):
         assert r.orders == len(ts)
         assert r.max_gap_days == pytest.approx(max(gaps))
         assert r.mean_gap_days == pytest.approx((ts[-1] - ts[0]) / dt.timedelta(days=1) / (len(ts) - 1))
+
+
+def test_kpi_snapshot_appends_once(spark, sf001):
+    from kiranalytics.operators import regions as G
+    from kiranalytics.operators import trends as M
+    from kiranalytics.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    as_of = dt.datetime(2026, 1, 1)
+    rows = [
+        W.kpi_rows("monthly_trends", M.monthly_trends_table(t.order_history), "total_revenue", ["year", "month"], as_of),
+        W.kpi_rows("regional_revenue", G.regional_revenue_table(t.order_history, t.customer_master),
+                   "total_revenue", ["region"], as_of),
+    ]
+    first = W.kpi_snapshot(t.kpi_summary, rows, as_of).collect()
+    top = t.kpi_summary.agg(F.max("id")).first()[0]
+    assert sorted(r.id for r in first) == [top + 1, top + 2]
+    assert all(len(r.result_json) <= W.RESULT_JSON_LIMIT for r in first)
+    stored = t.kpi_summary.unionByName(spark.createDataFrame(first, t.kpi_summary.schema))
+    assert W.kpi_snapshot(stored, rows, as_of).count() == 0
