@@ -19,3 +19,14 @@ def test_order_feed_round_trip(spark, data_root):
     stored = jobs.orders_since_cutoff(spark, base, as_of="1900-01-31 00:00:00")
     assert back.count() == stored.count()
     assert back.exceptAll(stored).count() == 0
+
+
+def test_relational_round_trip_is_exact(spark, data_root):
+    from kiranalytics.sources.tables import Tables
+
+    base = os.path.join(data_root, "sf0.001")
+    back = runs.relational_roundtrip(spark, base)
+    stored = Tables(spark, base).order_history
+    assert back.schema.simpleString() == stored.schema.simpleString()
+    assert back.count() == stored.count()
+    assert back.exceptAll(stored).count() == 0 and stored.exceptAll(back).count() == 0
