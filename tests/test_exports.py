@@ -30,3 +30,19 @@ def test_relational_round_trip_is_exact(spark, data_root):
     assert back.schema.simpleString() == stored.schema.simpleString()
     assert back.count() == stored.count()
     assert back.exceptAll(stored).count() == 0 and stored.exceptAll(back).count() == 0
+
+
+def test_full_refresh_laws(spark, data_root):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from kiranalytics.sources.sinks import read_latest
+
+    base = os.path.join(data_root, "sf0.001")
+    out = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "refresh")
+    orders = runs.files_to_tables(spark, base, out_dir=out)
+    customers = read_latest(spark, os.path.join(out, "customers"))
+    assert orders.groupBy("order_id").count().filter(F.col("count") > 1).count() == 0
+    assert customers.groupBy("mobile_number").count().filter(F.col("count") > 1).count() == 0
+    assert orders.join(customers, "mobile_number", "left_anti").count() == 0
