@@ -157,3 +157,15 @@ def test_kpi_snapshot_appends_once(spark, sf001):
     assert all(len(r.result_json) <= W.RESULT_JSON_LIMIT for r in first)
     stored = t.kpi_summary.unionByName(spark.createDataFrame(first, t.kpi_summary.schema))
     assert W.kpi_snapshot(stored, rows, as_of).count() == 0
+
+
+def test_upsert_orders_twice_changes_only_updated_at(spark):
+    cust, orders = stored(spark)
+    lines = spark.createDataFrame([
+        (D1, "o.xml", 1, "ORD-2", "9000000002", dt.datetime(2025, 12, 1, 9), "SKU-2001", 1, Decimal("50.00")),
+        (D1, "o.xml", 2, "ORD-7", "9000000001", dt.datetime(2025, 12, 1, 9), "SKU-2001", 1, Decimal("60.00")),
+    ], OBATCH)
+    once, _ = W.upsert_orders(orders, lines, cust, AS_OF)
+    twice, _ = W.upsert_orders(once, lines, cust, AS_OF + dt.timedelta(days=1))
+    keep = [c for c in once.columns if c != "updated_at"]
+    assert sorted(map(tuple, once.select(*keep).collect())) == sorted(map(tuple, twice.select(*keep).collect()))
