@@ -323,14 +323,14 @@ def order_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return Q.order_profile(V.validate_orders(Tables(spark, base_dir).order_rows))
 
 
-def _checks(orders, customers, known):
+def _consistency(orders, customers, known):
     return Q.consistency_issues(
         J.orphan_mobiles(orders, known), J.key_integrity(orders, known), J.duplicate_keys(customers, orders)
     )
 
 
 def consistency_issues(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _checks(*feed_keys(spark, base_dir))
+    return _consistency(*feed_keys(spark, base_dir))
 
 
 def processing_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -338,7 +338,7 @@ def processing_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     customers, orders = V.passing(vc), V.passing(vo)
     known = J.known_mobiles(t.customer_master, customers)
     return Q.processing_summary(
-        Q.customer_profile(vc), Q.order_profile(vo), _checks(orders, customers, known), orders
+        Q.customer_profile(vc), Q.order_profile(vo), _consistency(orders, customers, known), orders
     )
 
 
