@@ -79,8 +79,8 @@ def mix_sources(
     replaced, and names that start with two underscores are used in between.
     """
     columns = [c for c in docs.columns if c not in {"size", "source_size", "target", "copies"}]
-    order = [c for c in ("doc_id",) if c in columns] + [text]
-    sized = docs.select(*columns, word_count(F.col(text)).alias("size")).withColumns({
+    order = [c for c in ("doc_id",) if c in columns] + ["__tie"]
+    sized = docs.select(*columns, word_count(F.col(text)).alias("size"), F.xxhash64(text).alias("__tie")).withColumns({
         "__class": F.floor(F.log2(F.col("size") + 1) * 8).cast("int"),
         "__salt": F.pmod(F.xxhash64(*order), F.lit(SALTS)).cast("int"),
     })
@@ -96,7 +96,7 @@ def mix_sources(
     same = F.col(f"docs.{source}").eqNullSafe(F.col("starts.__source"))
     same = same & (F.col("docs.__class") == F.col("starts.__class")) & (F.col("docs.__salt") == F.col("starts.__salt"))
     joined = sized.alias("docs").join(starts.alias("starts"), same).select(
-        *[f"docs.{c}" for c in [*columns, "size", "__class", "__salt"]], "starts.__source", "__before", "source_size", "target"
+        *[f"docs.{c}" for c in [*columns, "size", "__tie", "__class", "__salt"]], "starts.__source", "__before", "source_size", "target"
     )
     number = F.col("__before") + F.row_number().over(Window.partitionBy(*chunk).orderBy("size", *order))
     share = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
