@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kiranalytics.llm.bloom import bloom_filter, possible_hits
@@ -62,6 +62,16 @@ def shingle_sets(words: Words) -> Iterator[np.ndarray]:
             yield np.zeros(0, np.uint64)
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """One bit per slot, set where an odd number of shingles falls; at least two slots per shingle.
+
+    Two sets differ in at least as many shingles as their sketches do in bits.
+    """
+    slots = max(64, 1 << int(2 * len(shingles) - 1).bit_length())
+    odd = np.bincount((shingles % np.uint64(slots)).astype(np.int64), minlength=slots) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view("<i8")
+
+
 def common_slots(docs: DataFrame, text: str) -> np.ndarray:
     """How common the shingles of each slot are, as a power of two; 0 for rare ones."""
 
@@ -84,28 +94,72 @@ def common_slots(docs: DataFrame, text: str) -> np.ndarray:
 
 
 def document_sets(docs: DataFrame, text: str, key: str) -> DataFrame:
-    """``key``, ``node`` (hash of the set; null if empty), ``n`` and ``shingles`` in the global order."""
+    """One row per document, without its whole set.
+
+    ``key``, ``text_hash``, ``node`` (hash of the set; null if empty), ``n``, ``sketch``,
+    and ``first``: as many of the shingles, in the global order, as a similar set
+    must share one of.
+    """
     common = common_slots(docs, text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
-            for part in slices(batch.column(1)):
+            for part in slices(batch.column(2)):
                 sets = list(shingle_sets(words_of(part)))
                 sizes = np.array([len(s) for s in sets])
-                nodes = np.array([mix(mix(s).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(s)))[0] for s in sets], np.uint64)
-                sets = [s[np.argsort(common[(s % np.uint64(SLOTS)).astype(np.int64)], kind="stable")] for s in sets]
+                sketches = [parity_sketch(s) for s in sets]
+                first = [
+                    s[np.argsort(common[(s % np.uint64(SLOTS)).astype(np.int64)], kind="stable")[: len(s) + 1 + -len(s) * PERCENT // 100]]
+                    for s in sets
+                ]
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(at, len(part)), pa.array(nodes.view(np.int64), mask=sizes == 0), pa.array(sizes),
-                    pa.ListArray.from_arrays(
-                        pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(np.concatenate(sets).view(np.int64))
-                    ),
-                ], names=[key, "node", "n", "shingles"])
+                    batch.column(0).slice(at, len(part)), batch.column(1).slice(at, len(part)),
+                    pa.array(set_hashes(sets), mask=sizes == 0), pa.array(sizes), _lists(sketches), _lists(first),
+                ], names=[key, "text_hash", "node", "n", "sketch", "first"])
                 at += len(part)
 
     kind = docs.schema[key].dataType.simpleString()
-    rows = docs.select(key, F.col(text).cast("string"))
-    return rows.mapInArrow(run, f"`{key}` {kind}, node long, n long, shingles array<long>")
+    rows = docs.select(key, F.xxhash64(text), F.col(text).cast("string"))
+    schema = f"`{key}` {kind}, text_hash long, node long, n long, sketch array<long>, first array<long>"
+    return rows.mapInArrow(run, schema)
+
+
+def set_hashes(sets: list[np.ndarray]) -> np.ndarray:
+    """One number for every set."""
+    return np.array([mix(mix(s).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(s)))[0] for s in sets], np.uint64).view(np.int64)
+
+
+def whole_sets(docs: DataFrame, text: str, text_hashes: DataFrame) -> DataFrame:
+    """``node``, ``n`` and ``shingles`` of the texts with the given hashes, and of a few others."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch.column(0)):
+                sets = list(shingle_sets(words_of(part)))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(set_hashes(sets)), pa.array([len(s) for s in sets]), _lists(sets)], names=["node", "n", "shingles"]
+                )
+
+    texts = docs.select(F.xxhash64(text).alias("text_hash"), F.col(text).cast("string").alias("text"))
+    texts = possible_hits(texts, "text_hash", bloom_filter(text_hashes, "text_hash")).select("text")
+    return texts.mapInArrow(run, "node long, n long, shingles array<long>")
+
+
+def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *(len(a) for a in arrays)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(arrays).view(np.int64)))
+
+
+def _bits_apart(a: Column, b: Column) -> Column:
+    """Number of bits in which two sketches differ; one of twice the length is folded first."""
+    length = F.least(F.size(a), F.size(b))
+
+    def folded(x: Column) -> Column:
+        halves = F.zip_with(F.slice(x, 1, length), F.slice(x, length + 1, length), lambda p, q: p.bitwiseXOR(q))
+        return F.when(F.size(x) > length, halves).otherwise(x)
+
+    return F.aggregate(F.zip_with(folded(a), folded(b), lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda n, x: n + x)
 
 
 def _needed(n, m):
@@ -119,15 +173,28 @@ def _may_link(a: str, b: str):
     return (F.col(f"{a}.n") - F.col(f"{a}.at") >= needed) & (F.col(f"{b}.n") - F.col(f"{b}.at") >= needed)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of the distinct pairs ``a``, ``b`` whose overlap is large enough, counted over the whole sets."""
-    pairs = cut_lineage(pairs, "pairs")
+def _with_both(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
+    """Pairs ``a``, ``b`` with the size and one more column of each node."""
+    for side in "ab":
+        of = sets.select(F.col("node").alias(side), F.col("n").alias(f"n_{side}"), F.col(column).alias(f"{column}_{side}"))
+        pairs = pairs.join(of, side)
+    return pairs
+
+
+def _verified(pairs: DataFrame, members: DataFrame, docs: DataFrame, text: str) -> DataFrame:
+    """Those of the distinct pairs ``a``, ``b`` whose overlap is large enough, counted over the whole sets.
+
+    Sketches rule out most of the others before the sets are made again from the texts.
+    """
+    needed = _needed(F.col("n_a"), F.col("n_b"))
+    sketches = members.select("node", "n", "sketch").dropDuplicates(["node"])
+    near = _bits_apart(F.col("sketch_a"), F.col("sketch_b")) <= F.col("n_a") + F.col("n_b") - 2 * needed
+    pairs = cut_lineage(_with_both(pairs, sketches, "sketch").where(near).select("a", "b"), "pairs")
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    asked = possible_hits(sets, "node", bloom_filter(nodes, "node")).join(nodes, "node", "left_semi").dropDuplicates(["node"])
-    of = {s: asked.select(F.col("node").alias(s), F.col("n").alias(f"n_{s}"), F.col("shingles").alias(f"set_{s}")) for s in "ab"}
-    both = F.size(F.array_intersect("set_a", "set_b"))
-    checked = pairs.join(of["a"], "a").join(of["b"], "b").where(both >= _needed(F.col("n_a"), F.col("n_b")))
-    return checked.select("a", "b")
+    of_text = members.join(nodes, "node").groupBy("node").agg(F.min("text_hash").alias("text_hash"))
+    sets = whole_sets(docs, text, of_text).join(nodes, "node", "left_semi").dropDuplicates(["node"])
+    overlap = F.size(F.array_intersect("shingles_a", "shingles_b"))
+    return _with_both(pairs, sets, "shingles").where(overlap >= needed).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -137,9 +204,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     are linked to each other. Null keys get their component's smallest other key.
     """
     members = cut_lineage(document_sets(docs, text, key), "shingle-sets")
-    sets = members.where("node is not null").select("node", "n", "shingles")
-    first = F.slice("shingles", 1, (F.col("n") - F.ceil(F.col("n") * PERCENT / 100) + 1).cast("int"))
-    entries = sets.select("node", "n", F.posexplode(first).alias("at", "shingle"))
+    entries = members.where("node is not null").select("node", "n", F.posexplode("first").alias("at", "shingle"))
     block = Window.partitionBy("shingle")
     entries = entries.withColumn("several", F.min("node").over(block) != F.max("node").over(block))
     entries = cut_lineage(entries.where("several").drop("several").distinct(), "shared-shingles")
@@ -163,11 +228,11 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
             other, apart = open_entries, F.col("x.component") < F.col("y.component")
         met = open_entries.alias("x").join(other.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & apart & _may_link("x", "y"))
         pairs = met.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
-        found = cut_lineage(_verified(pairs, sets), "links")
+        found = cut_lineage(_verified(pairs, members, docs, text), "links")
         links = found if links is None else links.union(found)
 
     groups = connected_components(links)
-    labelled = members.drop("shingles").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    labelled = members.select(key, "node", "n").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = labelled.where("component is not null").groupBy("component").agg(F.min(key).alias("smallest"))
     return labelled.join(smallest, "component", "left").select(
         key, F.col("n").alias("n_shingles"), F.coalesce("smallest", key).alias("component_id")
