@@ -40,7 +40,7 @@ PERCENT = 75
 SLOTS = 1 << 22
 COMMON = 32
 
-#: Rounds of comparing nodes with chosen members before pairs are multiplied.
+#: Members chosen in each block, with which all are compared before pairs are multiplied.
 PIVOT_ROUNDS = 2
 
 _TURNS = mix(np.arange(1, SIZE + 1, dtype=np.uint64)) | np.uint64(1)
@@ -197,6 +197,11 @@ def _verified(pairs: DataFrame, members: DataFrame, docs: DataFrame, text: str)
     return _with_both(pairs, sets, "shingles").where(overlap >= needed).select("a", "b")
 
 
+def _ordered_pairs(met: DataFrame) -> DataFrame:
+    """Distinct pairs of nodes ``a`` < ``b`` that met in a block."""
+    return met.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """One row per document: ``key``, n_shingles and component_id, the smallest ``key`` among all linked to it.
 
@@ -206,31 +211,37 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     members = cut_lineage(document_sets(docs, text, key), "shingle-sets")
     entries = members.where("node is not null").select("node", "n", F.posexplode("first").alias("at", "shingle"))
     block = Window.partitionBy("shingle")
-    entries = entries.withColumn("several", F.min("node").over(block) != F.max("node").over(block))
-    entries = cut_lineage(entries.where("several").drop("several").distinct(), "shared-shingles")
+    chosen = [
+        F.min_by(F.struct("node", "n", "at"), F.xxhash64("node", *(["shingle", F.lit(turn)] if turn else []))).over(block).alias(f"c{turn}")
+        for turn in range(PIVOT_ROUNDS)
+    ]
+    several = F.min("node").over(block) != F.max("node").over(block)
+    entries = cut_lineage(entries.select("*", several.alias("several"), *chosen).where("several").drop("several"), "shared-shingles")
 
     links = None
-    for turn in range(PIVOT_ROUNDS + 1):
-        known = None
-        open_entries = entries.withColumn("component", F.col("node"))
+    for turn in range(PIVOT_ROUNDS):
+        met = entries.select(F.struct("node", "n", "at").alias("x"), F.col(f"c{turn}").alias("y")).where(_may_link("x", "y"))
+        pairs = _ordered_pairs(met.where("x.node <> y.node"))
         if links is not None:
             known = connected_components(links)
-            open_entries = entries.join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
-            several = open_entries.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-            open_entries = open_entries.join(several.select("shingle"), "shingle")
-            open_entries = cut_lineage(open_entries, "open-shingles")
-        if turn < PIVOT_ROUNDS:
-            chance = F.xxhash64("node", *(["shingle"] if turn else []))  # at first one member for all blocks alike
-            best = F.min_by(F.struct("node", "n", "at", "component"), chance)
-            other = open_entries.groupBy("shingle").agg(best.alias("best")).select("shingle", "best.*")
-            apart = F.col("x.component") != F.col("y.component")
-        else:
-            other, apart = open_entries, F.col("x.component") < F.col("y.component")
-        met = open_entries.alias("x").join(other.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & apart & _may_link("x", "y"))
-        pairs = met.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+            for side in "ab":
+                of = known.select(F.col("node").alias(side), F.col("component").alias(f"component_{side}"))
+                pairs = pairs.join(of, side, "left")
+            apart = F.coalesce("component_a", "a") != F.coalesce("component_b", "b")
+            pairs = pairs.where(apart).select("a", "b")
         found = cut_lineage(_verified(pairs, members, docs, text), "links")
         links = found if links is None else links.union(found)
 
+    for every_pair in (False, True):
+        blocks = entries.select("shingle", "node", "n", "at").join(connected_components(links), "node", "left")
+        blocks = blocks.withColumn("component", F.coalesce("component", "node"))
+        if not every_pair:  # one member of each component is enough to find most links between large ones
+            one = F.min_by(F.struct("node", "n", "at"), F.xxhash64("node", "shingle")).alias("one")
+            blocks = blocks.groupBy("shingle", "component").agg(one).select("shingle", "component", "one.*")
+        other = F.col("x.component") < F.col("y.component")
+        met = blocks.alias("x").join(blocks.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & other & _may_link("x", "y"))
+        links = links.union(cut_lineage(_verified(_ordered_pairs(met), members, docs, text), "links"))
+
     groups = connected_components(links)
     labelled = members.select(key, "node", "n").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = labelled.where("component is not null").groupBy("component").agg(F.min(key).alias("smallest"))
