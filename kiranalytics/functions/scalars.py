@@ -231,7 +231,10 @@ def std_from_moments(n, s1, s2) -> Column:
     n_d = _col(n).cast("double")
     s1_d = _col(s1).cast("double")
     s2_d = _col(s2).cast("double")
-    var = (s2_d - s1_d * s1_d / n_d) / (n_d - 1)
+    # The difference is taken in exact decimals, so that equal amounts give 0; doubles serve beyond their range.
+    total = _col(s1).try_cast("decimal(18,2)")
+    exact = F.try_subtract(_col(s2).try_cast("decimal(25,4)") * _col(n).try_cast("decimal(12,0)"), total * total)
+    var = F.coalesce(exact.cast("double"), s2_d * n_d - s1_d * s1_d) / (n_d * (n_d - 1))
     return F.when(_col(n) >= 2, F.sqrt(F.greatest(var, F.lit(0.0))))
 
 

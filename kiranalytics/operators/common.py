@@ -18,19 +18,6 @@ from kiranalytics import config
 from kiranalytics.functions import scalars as S
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all task slots when a scan yields fewer partitions than slots.
-
-    Validation is CPU-heavy (regular expressions per field). A large input
-    already arrives in many splits and is left alone; a small file with a
-    single row group would otherwise be validated by one task.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def one_row(spark, *cols) -> DataFrame:
     """One row of the given columns, typically scalar subqueries over other results."""
     return spark.range(1).select(*cols)

@@ -142,7 +142,7 @@ def apply_retention(orders: DataFrame, as_of, days_to_keep: int = 365):
 
 
 KPI_PARAMETERS = {
-    "repeat_customers": "{}",
+    "repeat_customers": '{"top_n": 10}',
     "monthly_trends": "{}",
     "regional_revenue": "{}",
     "top_spenders": '{"days": 30, "limit": 10}',

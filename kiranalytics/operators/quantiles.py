@@ -5,9 +5,7 @@ buffer, and a global ``row_number`` moves all rows to one partition. Neither
 survives large inputs. Here:
 
 1. The value count ``n`` is computed first (one small result).
-2. Up to ``exact_limit`` values, all values are ranked directly; that bound
-   is what one task sorts.
-3. Beyond it, an approximate quantile sketch (mergeable, built map-side)
+2. An approximate quantile sketch (mergeable, built map-side)
    gives a value grid; for each wanted position the grid fixes a narrow
    value bracket that is guaranteed, by the sketch's rank-error bound, to
    contain the position. One pass counts the values below each bracket, and
@@ -29,7 +27,6 @@ from pyspark.sql import types as TY
 
 GRID = 1000           # bracket grid: a value at every 1/GRID of the ranks
 ACCURACY = 10000      # sketch accuracy; rank error <= n / ACCURACY, well under n / GRID
-EXACT_LIMIT = 100000  # up to this many values, rank them all directly
 
 RESULT_SCHEMA = "tid int, n bigint, x {t}, x_next {t}"
 
@@ -52,7 +49,6 @@ def values_at_positions(
     positions: Sequence[Callable[[int], int]],
     grid: int = GRID,
     accuracy: int = ACCURACY,
-    exact_limit: int = EXACT_LIMIT,
 ) -> DataFrame:
     """Exact values at 0-based ascending positions of a column.
 
@@ -70,10 +66,7 @@ def values_at_positions(
     if n == 0:
         return spark.createDataFrame([], schema)
     ps = [min(max(int(p(n)), 0), n - 1) for p in positions]
-    if n <= exact_limit:
-        brackets = [(None, None, 0)] * len(ps)
-    else:
-        brackets = _brackets(v, n, ps, grid, accuracy)
+    brackets = _brackets(v, n, ps, grid, accuracy)
     targets = spark.createDataFrame(
         [(i, p, min(p + 1, n - 1), None if lo is None else str(lo), None if hi is None else str(hi), below)
          for i, (p, (lo, hi, below)) in enumerate(zip(ps, brackets))],

@@ -37,7 +37,7 @@ def order_count_histogram(repeat: DataFrame) -> DataFrame:
     hi = F.when(same, stats.getField("hi") + 0.5).otherwise(stats.getField("hi"))
     bins = stats.getField("bins")
     width = (hi - lo) / bins
-    idx = F.least(F.floor((v - lo) / width) + 1, bins).cast("int")
+    idx = F.least(F.floor((v - lo) * bins / (hi - lo)) + 1, bins).cast("int")
     counts = repeat.groupBy(idx.alias("bin")).agg(F.count(F.lit(1)).alias("customers"))
     spark = repeat.sparkSession
     all_bins = one_row(spark, stats.alias("s")).filter(F.col("s.n") > 0).select(

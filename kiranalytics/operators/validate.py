@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from kiranalytics import config
 from kiranalytics.functions import scalars as S
-from kiranalytics.operators.common import spread
 
 POSITION = ["delivery_date", "source_file", "line_no"]
 
@@ -51,7 +50,7 @@ def _positions(df: DataFrame) -> list:
 
 def _trimmed(rows: DataFrame, fields: list) -> DataFrame:
     """Positions, the raw fields, and each field trimmed (null read as empty) as ``t_<field>``."""
-    return spread(rows).select(
+    return rows.select(
         *_positions(rows),
         *[F.col(c) for c in fields],
         *[S.blank_to_empty(c).alias(f"t_{c}") for c in fields],
@@ -107,13 +106,16 @@ def validate_orders(rows: DataFrame) -> DataFrame:
         .withColumn("ok_amount", tc("p_amount") > 0)
         .withColumn("amount", S.to_money(tc("p_amount")))
     )
-    t = t.withColumn("unit_price", F.try_divide(tc("amount").cast("double"), tc("p_count").cast("double")))
+    t = t.withColumns({
+        "unit_price": F.try_divide(tc("amount").cast("double"), tc("p_count").cast("double")),
+        "exact_price": F.try_divide(tc("p_amount").cast("double"), tc("p_count").cast("double")),
+    })
     count_ok = tc("ok_count")
     amount_ok = tc("ok_amount")
     amount = tc("amount")
     unit_price = tc("unit_price")
     price_bad = count_ok & amount_ok & (
-        amount.isNull() | (unit_price < config.MIN_UNIT_PRICE) | (unit_price > config.MAX_UNIT_PRICE)
+        amount.isNull() | (tc("exact_price") < config.MIN_UNIT_PRICE) | (tc("exact_price") > config.MAX_UNIT_PRICE)
     )
     errors = (
         _checks("order_id", tc("order_id"), tc("t_order_id"), ~tc("t_order_id").startswith(config.ORDER_ID_PREFIX))

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,7 +121,7 @@ def export_cleaned(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     sinks.write_csv(t.order_history.select(*ORDER_COLUMNS), posixpath.join(root, "orders"))
     enriched_path = posixpath.join(root, "enriched_orders")
     sinks.write_csv(J.enrich_orders(t.order_history, t.customer_master, as_of), enriched_path)
-    summary = Q.dataset_summary(t.customer_master, t.order_history)
+    summary = jobs.processing_summary(spark, base_dir)
     sinks.write_json(summary.coalesce(1), posixpath.join(root, "processing_summary"))
     return (
         spark.read.option("header", True).option("quote", '"').option("escape", '"')
@@ -135,7 +136,7 @@ def kpi_results(spark: SparkSession, base_dir: str, as_of=jobs.KPI_AS_OF) -> dic
     rep = R.repeat_customers(o, c)
     monthly = M.monthly_trends(o)
     regional = G.regional_revenue(o, c)
-    spend = T.customer_spend(o, c, as_of)
+    spend = cut_lineage(T.customer_spend(o, c, as_of), "customer_spend")
     th = T.segment_thresholds(spend)
     segments = T.customer_segments(spend, th)
     rep_table = R.repeat_customers_table(o, c)
@@ -161,6 +162,13 @@ def kpi_results(spark: SparkSession, base_dir: str, as_of=jobs.KPI_AS_OF) -> dic
         "customer_segments": segments,
         "segment_stats": T.segment_stats(segments, th),
         "window_info": T.window_info(o, as_of),
+        "churn_risk": T.churn_risk(o, c, as_of),
+        "segment_by_region": T.segment_by_region(segments),
+        "compare_regions": G.compare_regions(regional, "North", "South"),
+        "customer_trajectory": T.customer_trajectory(o),
+        "trajectory_summary": T.trajectory_summary(o, c),
+        "latest_month_growth": M.latest_month_growth(M.monthly_trends_table(o)),
+        "regional_summary_table": G.regional_summary_table(G.regional_revenue_table(o, c)),
         "churn_summary": T.churn_summary(T.churn_risk(o, c, as_of)),
         "repeat_customers_table": rep_table,
         "repeat_summary_table": R.repeat_summary_table(rep_table),
@@ -199,6 +207,7 @@ def export_kpis_json(spark: SparkSession, base_dir: str, out_dir: str | None = N
     integrity = J.key_integrity(orders, known)
     report = Q.quality_report(customers, orders, integrity)
     parts = {name: results[name] for name in SUMMARY_RESULTS}
+    parts["data_summary"] = Q.table_stats(*(getattr(Tables(spark, base_dir), n) for n in ("customer_master", "order_history", "kpi_summary")))
     parts["quality_report"] = report
     parts["quality_score"] = Q.quality_score(report)
     combined = spark.range(1).select(
@@ -241,10 +250,22 @@ def write_feeds(spark: SparkSession, base_dir: str, out_dir: str | None = None)
 
 # --- table maintenance -----------------------------------------------------------
 
-def _upsert_customers(spark, base_dir, as_of):
+def _maintained(stored: DataFrame, root: str, name: str) -> DataFrame:
+    """The version of a table that the last run published under ``root``, or the stored table."""
+    latest = sinks.read_latest(stored.sparkSession, posixpath.join(root, name))
+    return stored if latest is None else latest.select(*stored.columns)
+
+
+def _quarantine(rows: DataFrame, root: str, name: str) -> None:
+    """Write refused rows to a folder of this run."""
+    rows.write.mode("error").parquet(posixpath.join(root, "quarantine", f"{name}-{uuid.uuid4().hex[:8]}"))
+
+
+def _upsert_customers(spark, base_dir, as_of, root):
     t = Tables(spark, base_dir)
     clean = V.clean_customers(t.customer_rows)
-    return W.upsert_customers(t.customer_master, clean, t.order_history, as_of), t
+    orders = _maintained(t.order_history, root, "orders")
+    return W.upsert_customers(_maintained(t.customer_master, root, "customers"), clean, orders, as_of), orders
 
 
 def upsert_customers(spark: SparkSession, base_dir: str, as_of=LOAD_AS_OF, out_dir: str | None = None) -> DataFrame:
@@ -253,9 +274,9 @@ def upsert_customers(spark: SparkSession, base_dir: str, as_of=LOAD_AS_OF, out_d
     The quarantine is written first; the new table is published as a new
     version once complete and returned as read back.
     """
-    (table, quarantine), _ = _upsert_customers(spark, base_dir, as_of)
     root = _out(spark, out_dir, "upsert_customers")
-    quarantine.write.mode("error").parquet(posixpath.join(root, "quarantine"))
+    (table, quarantine), _ = _upsert_customers(spark, base_dir, as_of, root)
+    _quarantine(quarantine, root, "customers")
     path = sinks.publish(table, posixpath.join(root, "customers"))
     return spark.read.parquet(path)
 
@@ -267,13 +288,14 @@ def upsert_orders(spark: SparkSession, base_dir: str, as_of=LOAD_AS_OF, out_dir:
     lose an order are reported; the new table is published as a new version
     partitioned by month and returned as read back.
     """
-    (customers, _), t = _upsert_customers(spark, base_dir, as_of)
     root = _out(spark, out_dir, "upsert_orders")
+    (customers, refused), stored = _upsert_customers(spark, base_dir, as_of, root)
+    _quarantine(refused, root, "customers")
     customers = spark.read.parquet(sinks.publish(customers, posixpath.join(root, "customers")))
-    table, quarantine = W.upsert_orders(t.order_history, V.clean_orders(t.order_rows), customers, as_of)
-    quarantine.write.mode("error").parquet(posixpath.join(root, "quarantine"))
+    table, quarantine = W.upsert_orders(stored, V.clean_orders(Tables(spark, base_dir).order_rows), customers, as_of)
+    _quarantine(quarantine, root, "orders")
     table = cut_lineage(table, "upsert_orders_table")
-    months = [r[0] for r in W.changed_months(t.order_history, table).orderBy("order_month").collect()]
+    months = [r[0] for r in W.changed_months(stored, table).orderBy("order_month").collect()]
     log.info("orders upsert rewrites %d months: %s", len(months), months)
     path = sinks.publish(table.withColumn("order_month", F.date_format("order_date_time", "yyyy-MM")),
                          posixpath.join(root, "orders"), ["order_month"])
@@ -283,11 +305,11 @@ def upsert_orders(spark: SparkSession, base_dir: str, as_of=LOAD_AS_OF, out_dir:
 def apply_retention(spark: SparkSession, base_dir: str, as_of=jobs.KPI_AS_OF, days_to_keep: int = 365,
                     out_dir: str | None = None) -> DataFrame:
     """Stored orders older than the retention period removed; the count removed is logged."""
-    orders = Tables(spark, base_dir).order_history
+    root = _out(spark, out_dir, "apply_retention")
+    orders = _maintained(Tables(spark, base_dir).order_history, root, "orders")
     kept, removed = W.apply_retention(orders, as_of, days_to_keep)
     n = removed.count()
     log.info("retention removes %d orders before %s minus %d days", n, as_of, days_to_keep)
-    root = _out(spark, out_dir, "apply_retention")
     path = sinks.publish(kept, posixpath.join(root, "orders"))
     return spark.read.parquet(path).select(*W.ORDER_TABLE_COLUMNS)
 
@@ -295,7 +317,9 @@ def apply_retention(spark: SparkSession, base_dir: str, as_of=jobs.KPI_AS_OF, da
 def kpi_snapshot(spark: SparkSession, base_dir: str, as_of=jobs.KPI_AS_OF, out_dir: str | None = None) -> DataFrame:
     """Today's four table-path KPIs appended to the snapshot table; returns the rows appended."""
     t = Tables(spark, base_dir)
-    o, c = t.order_history, t.customer_master
+    root = _out(spark, out_dir, "kpi_snapshot")
+    o, c = _maintained(t.order_history, root, "orders"), _maintained(t.customer_master, root, "customers")
+    stored = _maintained(t.kpi_summary, root, "kpi_summary")
     rows = [
         W.kpi_rows("repeat_customers", R.repeat_customers_table(o, c), "total_spent",
                    [F.desc("order_count"), "customer_id"], as_of),
@@ -304,9 +328,8 @@ def kpi_snapshot(spark: SparkSession, base_dir: str, as_of=jobs.KPI_AS_OF, out_d
                    [F.desc("total_revenue"), "region"], as_of),
         W.kpi_rows("top_spenders", T.top_spenders_table(o, c, as_of), "recent_total_spent", ["rank"], as_of),
     ]
-    new = cut_lineage(W.kpi_snapshot(t.kpi_summary, rows, as_of), "kpi_snapshot_rows")
-    root = _out(spark, out_dir, "kpi_snapshot")
-    sinks.publish(t.kpi_summary.unionByName(new), posixpath.join(root, "kpi_summary"))
+    new = cut_lineage(W.kpi_snapshot(stored, rows, as_of), "kpi_snapshot_rows")
+    sinks.publish(stored.unionByName(new), posixpath.join(root, "kpi_summary"))
     return new
 
 
@@ -328,10 +351,9 @@ def files_to_tables(spark: SparkSession, base_dir: str, out_dir: str | None = No
     customers = spark.read.parquet(sinks.publish(customers, posixpath.join(root, "customers")))
     orders, o_conf = W.upsert_orders(empty_o, V.passing(vo), customers, load_time)
     orders = spark.read.parquet(sinks.publish(orders, posixpath.join(root, "orders")))
-    V.rejected_records(t.customer_rows, t.order_rows).write.mode("error").parquet(
-        posixpath.join(root, "quarantine", "rejected"))
-    c_conf.write.mode("error").parquet(posixpath.join(root, "quarantine", "customer_conflicts"))
-    o_conf.write.mode("error").parquet(posixpath.join(root, "quarantine", "unknown_customers"))
+    _quarantine(V.rejected_records(t.customer_rows, t.order_rows), root, "rejected")
+    _quarantine(c_conf, root, "customer_conflicts")
+    _quarantine(o_conf, root, "unknown_customers")
     checks = {
         "repeat_customers": R.repeat_customers_table(orders, customers),
         "monthly_trends": M.monthly_trends_table(orders),
@@ -354,56 +376,71 @@ def daily_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None,
 
 # --- end-to-end runs ---------------------------------------------------------------
 
-def _run_report(results: dict) -> DataFrame:
-    """One row per result: its name and row count (a failed result counts as not succeeded)."""
-    parts = []
-    for name, df in results.items():
-        parts.append(df.select(F.lit(name).alias("result"), F.count(F.lit(1)).alias("rows")))
-    report = parts[0]
-    for p in parts[1:]:
-        report = report.unionByName(p)
-    return report.withColumn("succeeded", F.lit(True))
+SHOWN_ROWS = 10
+
 
+def _run_report(spark: SparkSession, root: str, results: dict) -> DataFrame:
+    """Write every result and report on it: whether it succeeded, its rows, and the first of them as JSON.
 
-def files_to_kpis(spark: SparkSession, base_dir: str, as_of=LOAD_AS_OF) -> DataFrame:
+    ``results`` has a function per name. One that fails is reported with its error,
+    and the others still run.
+    """
+    rows = []
+    for name, make in results.items():
+        path = posixpath.join(root, name)
+        try:
+            make().write.mode("error").parquet(path)
+            back = spark.read.parquet(path)
+            shown = [r[0] for r in back.limit(SHOWN_ROWS).select(F.to_json(F.struct("*"))).collect()]
+            rows.append((name, True, back.count(), f"[{','.join(shown)}]", None))
+        except Exception as e:
+            log.exception("%s failed", name)
+            rows.append((name, False, None, None, str(e)[:500]))
+    return spark.createDataFrame(rows, "result string, succeeded boolean, rows bigint, values string, error string")
+
+
+def files_to_kpis(spark: SparkSession, base_dir: str, as_of=LOAD_AS_OF, out_dir: str | None = None) -> DataFrame:
     """File path end to end: raw feeds cleaned and key-checked, then the four KPI families.
 
-    KPIs run over the cleaned feed customers and order lines (customers
-    deduplicated to the last row per id). Returns one row per result with
-    its row count, including the data summary and key checks.
+    KPIs run over the cleaned feed customers and the order lines of known
+    customers (the last row per customer id). Returns one row per result with its
+    values, including the data summary.
     """
-    vc, vo, t = jobs.validated_feeds(spark, base_dir)
-    customers_all = V.passing(vc)
-    customers = W.last_per_key(customers_all, "customer_id", ["customer_name", "mobile_number", "region"]).drop("pos")
-    orders = V.passing(vo)
-    known = J.known_mobiles(customers)
-    spend = T.customer_spend(orders, customers, as_of)
-    rep = R.repeat_customers(orders, customers)
-    return _run_report({
-        "repeat_customers": rep,
-        "repeat_summary": R.repeat_summary(rep, customers),
-        "monthly_trends": M.monthly_trends(orders),
-        "regional_revenue": G.regional_revenue(orders, customers),
-        "top_customers": T.top_customers(spend),
-        "spending_summary": T.spending_summary(spend),
-        "key_check": J.foreign_key_check(orders, known),
-        "data_summary": Q.dataset_summary(customers, orders),
+    vc, vo, _ = jobs.validated_feeds(spark, base_dir)
+    customers = W.last_per_key(V.passing(vc), "customer_id", ["customer_name", "mobile_number", "region"]).drop("pos")
+    orders, known = V.passing(vo), J.known_mobiles(customers)
+    return _run_report(spark, _out(spark, out_dir, "files_to_kpis"), {
+        "repeat_customers": lambda: R.repeat_summary(R.repeat_customers(orders, customers), customers),
+        "monthly_trends": lambda: M.trend_summary(M.monthly_trends(orders)),
+        "regional_revenue": lambda: G.regional_revenue(orders, customers),
+        "top_customers": lambda: T.top_customers(T.customer_spend(orders, customers, as_of)),
+        "key_integrity": lambda: J.key_integrity(orders, known),
+        "data_summary": lambda: Q.dataset_summary(customers, orders),
     })
 
 
-def tables_to_kpis(spark: SparkSession, base_dir: str, as_of=jobs.KPI_AS_OF) -> DataFrame:
-    """Table path end to end: the four table-path KPI families and the database summary."""
+def tables_to_kpis(spark: SparkSession, base_dir: str, as_of=jobs.KPI_AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Table path end to end: the four table-path KPI families and the database summary, with their values."""
     t = Tables(spark, base_dir)
     o, c = t.order_history, t.customer_master
-    rep = R.repeat_customers_table(o, c)
-    monthly = M.monthly_trends_table(o)
-    regional = G.regional_revenue_table(o, c)
-    top = T.top_spenders_table(o, c, as_of)
-    return _run_report({
-        "repeat_customers": R.repeat_summary_table(rep),
-        "monthly_trends": M.latest_month_growth(monthly),
-        "regional_revenue": G.regional_summary_table(regional),
-        "top_spenders": T.top_spenders_summary_table(top),
-        "database_summary": Q.dataset_summary(c, o),
-        "table_stats": Q.table_stats(c, o, t.kpi_summary),
+    return _run_report(spark, _out(spark, out_dir, "tables_to_kpis"), {
+        "repeat_customers": lambda: R.repeat_summary_table(R.repeat_customers_table(o, c)),
+        "monthly_trends": lambda: M.latest_month_growth(M.monthly_trends_table(o)),
+        "regional_revenue": lambda: G.regional_revenue_table(o, c),
+        "top_spenders": lambda: T.top_spenders_table(o, c, as_of),
+        "database_summary": lambda: Q.table_stats(c, o, t.kpi_summary),
     })
+
+
+def nightly_run(spark: SparkSession, base_dir: str, as_of=LOAD_AS_OF, days_to_keep: int = 365,
+                out_dir: str | None = None) -> DataFrame:
+    """The nightly jobs on the maintained tables: load customers and orders, apply retention, record the KPIs.
+
+    Each job starts from the tables that the one before it published under
+    ``out_dir``. Returns the appended KPI rows.
+    """
+    root = _out(spark, out_dir, "nightly_run")
+    upsert_orders(spark, base_dir, as_of, root)
+    apply_retention(spark, base_dir, as_of, days_to_keep, root)
+    appended = kpi_snapshot(spark, base_dir, as_of, root)
+    return appended.select("kpi_name", "calculation_date", "parameters", "result_count", "result_value")

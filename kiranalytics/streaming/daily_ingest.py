@@ -8,10 +8,10 @@ known after that step. No watermark is used: late orders and corrections are
 applied whenever they arrive.
 
 Exactly-once effect: the stream's checkpoint records which input was
-processed, and the state folder keeps a log of applied deliveries. A
-replayed micro-batch (after a restart) skips deliveries already in the log,
-so replaying changes nothing. Tables are published as new versions only
-after a whole micro-batch is applied.
+processed, and the state folder keeps a log of applied files. A replayed
+micro-batch (after a restart) skips files already in the log, so replaying
+changes nothing. One record per micro-batch names its files and the new
+versions of both tables, so they take effect together or not at all.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,25 +74,26 @@ class DeliveryApplier:
     def _path(self, name):
         return posixpath.join(self.root, name)
 
-    def current(self):
-        c = sinks.read_latest(self.spark, self._path("customers"))
-        o = sinks.read_latest(self.spark, self._path("orders"))
-        return (c if c is not None else self.customers0), (o if o is not None else self.orders0)
+    def _commits(self) -> DataFrame | None:
+        """One row per applied file, with the number of its commit and the tables that the commit published."""
+        path = self._path("applied")
+        return self.spark.read.parquet(path) if sinks.path_exists(self.spark, path) else None
 
-    def applied(self) -> set:
-        try:
-            rows = self.spark.read.parquet(self._path("applied")).select("delivery_date").distinct().collect()
-        except Exception:
-            return set()
-        return {r[0] for r in rows}
+    def current(self):
+        commits = self._commits()
+        last = commits.orderBy(F.desc("number")).first() if commits is not None else None
+        if last is None:
+            return self.customers0, self.orders0
+        return self.spark.read.parquet(last["customers"]), self.spark.read.parquet(last["orders"])
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        done = self.applied()
+        commits, file = self._commits(), ["feed", "delivery_date", "source_file"]
+        if commits is not None:
+            batch = batch.join(commits.select(*file).distinct(), file, "left_anti")
         # The delivery dates of one micro-batch: a few per batch, bounded by the feed's calendar.
-        dates = sorted(r[0] for r in batch.select("delivery_date").distinct().collect() if r[0] not in done)
+        dates = sorted(r[0] for r in batch.select("delivery_date").distinct().collect())
         if not dates:
             return
-        batch = batch.filter(F.col("delivery_date").isin(dates))
         c_valid = cut_lineage(V.validate_customers(batch.filter(F.col("feed") == "customers")), "ingest_customers_in")
         o_valid = cut_lineage(V.validate_orders(batch.filter(F.col("feed") == "orders")), "ingest_orders_in")
         customers, orders = self.current()
@@ -104,13 +106,20 @@ class DeliveryApplier:
             orders, o_conf = W.upsert_orders(orders, V.passing(o_day), customers, stamp)
             orders = cut_lineage(orders, "ingest_orders")
             self._quarantine(batch_id, day, c_day, o_day, c_conf, o_conf)
-        sinks.publish(customers, self._path("customers"))
-        sinks.publish(orders, self._path("orders"))
-        self.spark.createDataFrame([(d, batch_id) for d in dates], "delivery_date date, batch_id long").write.mode(
-            "append"
-        ).parquet(self._path("applied"))
+        self._commit(batch.select(*file).distinct(), customers, orders)
         log.info("applied deliveries %s in batch %s", dates, batch_id)
 
+    def _commit(self, files: DataFrame, customers: DataFrame, orders: DataFrame) -> None:
+        """Write both tables, then one file that names them and all applied files; only that file makes them count."""
+        commits = self._commits()
+        number = (commits.agg(F.max("number")).first()[0] if commits is not None else 0) + 1
+        paths = {}
+        for name, table in (("customers", customers), ("orders", orders)):
+            paths[name] = posixpath.join(self._path(name), f"v={number}-{uuid.uuid4().hex[:8]}")
+            table.write.mode("error").parquet(paths[name])
+        record = files.select("*", F.lit(number).cast("long").alias("number"), *[F.lit(v).alias(k) for k, v in paths.items()])
+        record.coalesce(1).write.mode("append").parquet(self._path("applied"))
+
     def _quarantine(self, batch_id, day, c_valid, o_valid, c_conf, o_conf) -> None:
         """Write one delivery's rejects and conflicts; a replayed delivery finds them written and skips."""
         parts = [
@@ -126,11 +135,11 @@ class DeliveryApplier:
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
-        out.write.mode("ignore").parquet(posixpath.join(self._path("quarantine"), f"delivery_date={day.isoformat()}"))
+        out.write.mode("ignore").parquet(posixpath.join(self._path("quarantine"), f"delivery_date={day.isoformat()}", f"batch={batch_id}"))
 
 
 def run_daily_ingest(spark: SparkSession, base_dir: str, state_root: str, checkpoint: str, as_of=None,
-                     timeout: int = 3600):
+                     timeout: int | None = None):
     """Apply every available delivery of the raw feeds in ``base_dir``; return (customers, orders).
 
     The stored tables of ``base_dir`` are the starting state; results are
@@ -146,7 +155,9 @@ def run_daily_ingest(spark: SparkSession, base_dir: str, state_root: str, checkp
         delivery_stream(spark, base_dir).writeStream.foreachBatch(applier)
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
-    query.awaitTermination(timeout)
+    if not query.awaitTermination(timeout):
+        query.stop()
+        raise TimeoutError(f"the load did not end within {timeout} seconds; the next run goes on from its last commit")
     if query.exception() is not None:
         raise query.exception()
     return applier.current()

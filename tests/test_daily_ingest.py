@@ -72,5 +72,5 @@ def test_stream_equals_sequential_upserts_and_replays_nothing(spark):
     assert cust["CUST-3"] == "9000000003"  # refused: its old mobile already has ORD-2
     c2, o2 = run_daily_ingest(spark, folder, state, ckpt, as_of=AS_OF, timeout=600)
     assert rows(o2, "order_id") == rows(o1, "order_id")
-    applied = spark.read.parquet(os.path.join(state, "applied")).count()
+    applied = spark.read.parquet(os.path.join(state, "applied")).select("delivery_date").distinct().count()
     assert applied == 3

@@ -24,25 +24,23 @@ def sample(n, seed):
     return vals
 
 
-@pytest.mark.parametrize("exact_limit", [0, 10**9], ids=["sketch", "direct"])
 @pytest.mark.parametrize("n", [1, 2, 7, 5000])
-def test_percentiles_match_numpy(spark, n, exact_limit):
+def test_percentiles_match_numpy(spark, n):
     vals = sample(n, n)
     df = spark.createDataFrame([(v,) for v in vals], "x decimal(28,2)")
     qs = [0.2, 0.4, 0.5, 0.6, 0.75, 0.8, 0.9, 0.95]
-    row = linear_percentiles(df, "x", qs, exact_limit=exact_limit, grid=50, accuracy=500).first()
+    row = linear_percentiles(df, "x", qs, grid=50, accuracy=500).first()
     want = np.quantile(np.array([float(v) for v in vals]), qs, method="linear")
     for i, w in enumerate(want):
         assert row[f"q{i}"] == pytest.approx(w, rel=1e-12, abs=1e-9)
 
 
-@pytest.mark.parametrize("exact_limit", [0, 10**9], ids=["sketch", "direct"])
-def test_value_at_every_position(spark, exact_limit):
+def test_value_at_every_position(spark):
     vals = sample(300, 3)
     df = spark.createDataFrame([(v,) for v in vals], "x decimal(28,2)")
     ordered = sorted(vals)
     positions = [(lambda p: (lambda n: p))(p) for p in range(0, 300, 7)]
-    rows = values_at_positions(df, "x", positions, exact_limit=exact_limit, grid=20, accuracy=200).collect()
+    rows = values_at_positions(df, "x", positions, grid=20, accuracy=200).collect()
     got = {r.tid: (r.x, r.x_next) for r in rows}
     for i, p in enumerate(range(0, 300, 7)):
         assert got[i] == (ordered[p], ordered[min(p + 1, 299)])
