@@ -408,13 +408,14 @@ def files_to_kpis(spark: SparkSession, base_dir: str, as_of=LOAD_AS_OF, out_dir:
     """
     vc, vo, _ = jobs.validated_feeds(spark, base_dir)
     customers = W.last_per_key(V.passing(vc), "customer_id", ["customer_name", "mobile_number", "region"]).drop("pos")
-    orders, known = V.passing(vo), J.known_mobiles(customers)
+    known = J.known_mobiles(customers)
+    orders = V.passing(vo).join(known, "mobile_number", "left_semi")
     return _run_report(spark, _out(spark, out_dir, "files_to_kpis"), {
         "repeat_customers": lambda: R.repeat_summary(R.repeat_customers(orders, customers), customers),
         "monthly_trends": lambda: M.trend_summary(M.monthly_trends(orders)),
         "regional_revenue": lambda: G.regional_revenue(orders, customers),
         "top_customers": lambda: T.top_customers(T.customer_spend(orders, customers, as_of)),
-        "key_integrity": lambda: J.key_integrity(orders, known),
+        "key_integrity": lambda: J.key_integrity(V.passing(vo), known),
         "data_summary": lambda: Q.dataset_summary(customers, orders),
     })
 
