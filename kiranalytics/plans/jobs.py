@@ -11,13 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kiranalytics.operators import cohorts as H
 from kiranalytics.operators import quality as Q
 from kiranalytics.operators import regions as G
 from kiranalytics.operators import relations as J
 from kiranalytics.operators import repeat as R
 from kiranalytics.operators import reports as C
 from kiranalytics.operators import trends as M
-from kiranalytics.operators import cohorts as C
 from kiranalytics.operators import validate as V
 from kiranalytics.operators import value as T
 from kiranalytics.sources.storage import cut_lineage
@@ -421,19 +421,19 @@ def executive_summary(spark: SparkSession, base_dir: str, as_of=KPI_AS_OF, days=
 # --- cohorts and products ------------------------------------------------------
 
 def cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
-    return C.cohort_retention(Tables(spark, base_dir).order_history)
+    return H.cohort_retention(Tables(spark, base_dir).order_history)
 
 
 def product_affinity(spark: SparkSession, base_dir: str) -> DataFrame:
-    return C.product_affinity(cut_lineage(clean_orders(spark, base_dir).select("order_id", "delivery_date", "sku_id"), "order-lines"))
+    return H.product_affinity(cut_lineage(clean_orders(spark, base_dir).select("order_id", "delivery_date", "sku_id"), "order-lines"))
 
 
 def consolidate_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     t, tie = Tables(spark, base_dir), ["customer_id", "mobile_number"]
     accounts = t.customer_master.select(*tie).union(t.account_signups.select(*tie)).union(V.clean_customers(t.customer_rows).select(*tie))
-    return C.consolidate_customers(cut_lineage(accounts.distinct(), "accounts"), t.order_history)
+    return H.consolidate_customers(cut_lineage(accounts.distinct(), "accounts"), t.order_history)
 
 
 def revenue_forecast(spark: SparkSession, base_dir: str, as_of=KPI_AS_OF, months: int = 3) -> DataFrame:
     t = Tables(spark, base_dir)
-    return C.revenue_forecast(t.order_history, t.customer_master, as_of, months)
+    return H.revenue_forecast(t.order_history, t.customer_master, as_of, months)

@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from __spark_entry__ import queries
 from kiranalytics.operators import quality as Q
 from kiranalytics.operators import regions as G
 from kiranalytics.operators import reports as C
@@ -130,3 +131,12 @@ def test_late_order_report(spark):
     r = Q.late_order_report(V.clean_orders(rows)).first()
     assert (r.order_lines, r.late_lines, r.future_lines, r.max_lateness_days) == (4, 2, 1, 30)
     assert r.late_share_pct == pytest.approx(50.0) and r.future_share_pct == pytest.approx(25.0)
+
+
+@pytest.mark.parametrize("name, column", [
+    ("order_count_histogram", "customers"), ("top_repeat_spenders", "total_spent"), ("spend_trendline", "slope"),
+    ("cohort_region_mix", "region"), ("dashboard_metrics", "top_region"), ("executive_summary", "vip_customers"),
+])
+def test_report_queries_return_their_datasets(spark, base, name, column):
+    found = queries()[name](spark, base)
+    assert found.count() > 0 and column in found.columns
