@@ -156,13 +156,13 @@ def _gradients(weights, words: np.ndarray, state: np.ndarray):
 
 
 class Trainer:
-    """Adam updates from streams of words; every ``stride``-th window is learned from, the others move the state on."""
+    """Adam updates from every window of parallel streams of words."""
 
-    def __init__(self, weights: dict[str, np.ndarray], stride: int):
+    def __init__(self, weights: dict[str, np.ndarray]):
         self.weights = {k: w.copy() for k, w in weights.items()}
         self.first = {k: np.zeros_like(w) for k, w in weights.items()}
         self.second = {k: np.zeros_like(w) for k, w in weights.items()}
-        self.stride, self.windows, self.updates = stride, 0, 0
+        self.updates = 0
 
     def learn(self, words: np.ndarray) -> None:
         """Go through ``words`` once, cut into parallel streams."""
@@ -171,14 +171,8 @@ class Trainer:
         table = words[: streams * length].reshape(streams, length)
         state = np.zeros((streams, HIDDEN), np.float32)
         for at in range(0, length - 1, STEPS):
-            window = table[:, at : at + STEPS + 1]
-            if self.windows % self.stride == 0 and window.shape[1] > 1:
-                grads, state = _gradients(self.weights, window, state)
-                self._update(grads)
-            else:
-                for word in window[:, :-1].T:
-                    state = _advance(self.weights, word, state)[0]
-            self.windows += 1
+            grads, state = _gradients(self.weights, table[:, at : at + STEPS + 1], state)
+            self._update(grads)
 
     def _update(self, grads: dict[str, np.ndarray]) -> None:
         self.updates += 1

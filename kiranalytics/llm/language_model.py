@@ -40,8 +40,6 @@ ENDINGS = 32
 #: Words whose counts are sent to every task.
 TABLE_ROWS = 1 << 19
 ROUNDS = 4
-#: One window in so many is learned from.
-STRIDE = 8
 
 #: Letters have an ending class each; then digits, full stop, comma, other marks, other scripts, and the end.
 _ENDING = np.full(256, 29)
@@ -124,7 +122,7 @@ def train(docs: DataFrame, text: str, v: Vocabulary, key: Column) -> dict[str, n
     for turn in range(ROUNDS):
 
         def run(batches: Iterator[pa.RecordBatch], weights=weights) -> Iterator[pa.RecordBatch]:
-            trainer, seen = Trainer(weights, STRIDE), 0
+            trainer, seen = Trainer(weights), 0
             for batch in batches:
                 parts = [_look_up(v, *_with_ends(words_of(p))[:2])[1] for p in slices(batch.column(0))]
                 if parts:
