@@ -48,10 +48,10 @@ CLASSES = (
 )
 WINDOW = 20
 
-#: Runs that look random but are public by nature: UUIDs, page anchors and paths of words, and sample keys.
+#: Runs that look random but are public by nature: UUIDs, paths of words that may end in a short number, and sample keys.
 ALLOWED = (
     r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",
-    r"^/?([a-z]+[/_-])+[a-z0-9]*$",
+    r"^/?([a-z]+[/_-])+([a-z]*|[0-9]{1,8})$",
     r"(?i)example|placeholder|changeme",
 )
 
