@@ -15,6 +15,7 @@ from kiranalytics.llm import (
     chat_format, hamming_search, language_model, packing, quality_model, search_blocks, secret_scan, shingle_join,
     source_mix, url_filter, vantage_search,
 )
+from kiranalytics.sources.storage import cut_lineage
 from kiranalytics.sources.tables import read_table
 
 #: Host and path rules for crawled pages: hosts of a whole domain, or parts of one.
@@ -71,14 +72,12 @@ def nearest_sign_codes(spark: SparkSession, base_dir: str) -> DataFrame:
 def judged_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which crawled pages to keep by their URL.
 
-    Beside the rules, addresses that the crawl met under several spellings are
-    listed as traps and blocked.
+    Beside the rules, addresses whose pages are all junk are listed and blocked.
     """
-    pages = read_table(spark, base_dir, "pages").select("page_id", "url")
+    pages = read_table(spark, base_dir, "pages")
     rules = spark.createDataFrame(list(URL_RULES.items()), "rule string, verdict string")
-    address = url_filter.canonical_url(F.col("url"))
-    traps = pages.distinct().groupBy(address.alias("url")).agg(F.count_distinct("url").alias("n")).where("n > 1").select("url")
-    return url_filter.judge_urls(pages, rules, traps).select("page_id", "host", "path", "rule", "verdict", "listed")
+    junk = cut_lineage(url_filter.junk_addresses(pages), "junk-addresses")
+    return url_filter.judge_urls(pages.select("page_id", "url"), rules, junk).select("page_id", "host", "path", "rule", "verdict", "listed")
 
 
 def language_scores(spark: SparkSession, base_dir: str) -> DataFrame:

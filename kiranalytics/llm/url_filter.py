@@ -47,6 +47,21 @@ def canonical_url(url: Column) -> Column:
     return F.when(url.contains("://"), whole).otherwise(url)
 
 
+def junk_addresses(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
+    """Canonical addresses (column ``url``) of which every page met is junk.
+
+    Junk repeats itself (50 words or more, and under half of the pairs of neighbouring
+    words are distinct) or is full of marks (three in a row, three times in ten words).
+    """
+    text = F.trim(F.regexp_replace(html, r"(?s)<(script|style|nav|footer)\b.*?</\1>|<[^>]*>|\s+", " "))
+    words = pages.select(canonical_url(F.col(url)).alias("url"), text.alias("text")).withColumn("words", F.split("text", " +"))
+    pairs = F.zip_with("words", F.slice("words", F.lit(2), F.size("words")), lambda a, b: F.concat_ws(" ", a, b))
+    repeats = (F.size("words") >= 50) & (F.size(F.array_distinct(pairs)) < 0.5 * F.size("words"))
+    marked = F.regexp_count("text", F.lit(r"([\p{P}\p{S}])\1\1")) >= 0.3 * F.size("words")
+    judged = words.select("url", F.coalesce(repeats | marked, F.lit(False)).alias("junk"))
+    return judged.groupBy("url").agg(F.bool_and("junk").alias("junk")).where("junk").select("url")
+
+
 def judge_urls(pages: DataFrame, rules: DataFrame, listed: DataFrame, url: str = "url") -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``listed`` and ``verdict`` to every row.
 
