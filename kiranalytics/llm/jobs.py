@@ -6,14 +6,16 @@ Every function takes the session and the folder that holds ``documents``,
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiranalytics.llm import (
-    chat_format, hamming_search, language_model, packing, quality_model, search_blocks, secret_scan, shingle_join,
-    source_mix, url_filter, vantage_search,
+    chat_format, hamming_search, language_model, merkle_manifest, orchard_clusters, packing, quality_model, search_blocks,
+    secret_scan, shingle_join, source_mix, token_counts, url_filter, vantage_search,
 )
 from kiranalytics.sources.storage import cut_lineage
 from kiranalytics.sources.tables import read_table
@@ -24,10 +26,16 @@ URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "b
 NEAREST = 20
 QUALITY_LIMIT = 0.3
 
+#: Vectors are clustered with 8 bits behind the point.
+CLUSTERS, CLUSTER_ROUNDS, VECTOR_WIDTH, VECTOR_SCALE = 40, 5, 64, 256
 
-def tokenizer_file() -> str:
-    """The word vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+#: Texts with more tokens than this don't fit the context window.
+CONTEXT_TOKENS = 4096
+
+
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    """A vocabulary in the folder that TOKENIZER_DIR names; the word vocabulary by default."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def _fold(key: str, folds: int) -> Column:
@@ -124,3 +132,55 @@ def mixed_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     return mixed.select(
         "doc_id", "source", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies"
     )
+
+
+def clustered_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The cluster of every embedding, and how tight its cluster and the whole clustering are.
+
+    Vectors of another width or with null or non-finite components take no part.
+    """
+    whole = orchard_clusters.whole_components(F.col("embedding"), VECTOR_SCALE, VECTOR_WIDTH)
+    rows = read_table(spark, base_dir, "embeddings").select(F.col("vec_id").alias("id"), whole.alias("vector"))
+    vectors = cut_lineage(rows.where("vector is not null"), "cluster-vectors")
+    dealt = F.sha2(F.concat(F.lit("2:"), F.col("id").cast("string")), 256)
+    starts = vectors.orderBy(dealt.asc_nulls_last(), "vector").limit(CLUSTERS).collect()
+    starts = np.array([row.vector for row in starts], np.int64).reshape(-1, VECTOR_WIDTH)
+    assigned, centroids = orchard_clusters.cluster_vectors(vectors, starts, CLUSTER_ROUNDS)
+    assigned = cut_lineage(assigned, "clusters")
+    spread = {row.cluster: row.inertia for row in assigned.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids.tolist()]
+    clusters = spark.createDataFrame(
+        [(c, inertia, sum(spread.values()), digests[c]) for c, inertia in spread.items()],
+        "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return assigned.join(F.broadcast(clusters), "cluster").select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is too long for the context window."""
+    docs = read_table(spark, base_dir, "documents")
+    tokens = token_counts.count_tokens(F.col("text"), tokenizer_file("piece_bpe_32k.model"))
+    size = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
+    counted = docs.select("doc_id", size.alias("n_bytes"), tokens.alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def sealed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Seal the documents of every language in a hash tree, and prove each against the root.
+
+    For about one document in seven the presented row has another number of characters, so that
+    its proof must fail.
+    """
+    docs = read_table(spark, base_dir, "documents")
+    changed = F.coalesce(_fold("doc_id", 7) == 0, F.lit(False))
+    shown = F.when(changed, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
+
+    def digest(n_chars: Column) -> Column:
+        return merkle_manifest.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+
+    rows = docs.select(F.col("lang").alias("group"), F.col("doc_id").alias("key"),
+                       digest(F.col("n_chars")).alias("digest"), digest(shown).alias("claimed"))
+    proofs = merkle_manifest.prove_rows(rows)
+    return proofs.select(
+        F.col("key").alias("doc_id"), "leaf", F.col("group_root").alias("subroot"), "root", "proof_sha256", "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"))
