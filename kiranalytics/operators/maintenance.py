@@ -2,9 +2,9 @@
 
 Upserts are set operations on keys: the last batch row per key (by delivery,
 file and line) is found with a mergeable ``max_by`` aggregate, conflicts are
-flagged with joins on keys, and the new table is a full outer join of the
-stored table with the accepted batch. Nothing is collected and no window
-runs over an unbounded key group.
+flagged with joins on keys, and the accepted rows are the changes to lay over
+the stored table. Nothing is collected and no window runs over an unbounded
+key group.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kiranalytics.operators.common import cutoff_lit, ts_lit
+from kiranalytics.sources.storage import cut_lineage
 from kiranalytics.sources.tables import CUSTOMER_COLUMNS, ORDER_COLUMNS
 
 
@@ -25,113 +26,148 @@ CUSTOMER_TABLE_COLUMNS = CUSTOMER_COLUMNS + ["created_at", "updated_at"]
 ORDER_TABLE_COLUMNS = ORDER_COLUMNS + ["created_at", "updated_at"]
 
 
-def last_per_key(rows: DataFrame, key: str, cols: list) -> DataFrame:
-    """The last row per ``key`` by (delivery_date, source_file, line_no), keeping ``cols`` and ``pos``."""
+def last_per_key(rows: DataFrame, keys: str | list, cols: list) -> DataFrame:
+    """The last row per ``keys`` by (delivery_date, source_file, line_no), keeping ``cols`` and ``pos``."""
+    keys = [keys] if isinstance(keys, str) else keys
     best = F.max_by(F.struct(*cols, _position().alias("pos")), _position())
-    return rows.groupBy(key).agg(best.alias("r")).select(key, *[F.col(f"r.{c}").alias(c) for c in cols], "r.pos")
+    return rows.groupBy(*keys).agg(best.alias("r")).select(*keys, *[F.col(f"r.{c}").alias(c) for c in cols], "r.pos")
 
 
-def merge_by_key(stored: DataFrame, batch: DataFrame, key: str, now) -> DataFrame:
-    """Stored rows replaced wholesale by batch rows with the same key; new keys appended.
+#: Days before and after all deliveries.
+BEFORE_ALL, AFTER_ALL = -(1 << 31), (1 << 31) - 1
 
-    Stored rows whose key is not in the batch pass through an anti-join, and
-    only the batch rows are joined to the stored table (to keep their
-    created_at). A daily batch is small next to the stored table, so Spark
-    can broadcast the batch side by its size estimate and the stored table is
-    not shuffled; a large batch falls back to a sort-merge join.
-    """
-    keys = batch.select(key)
-    unchanged = stored.join(keys, key, "left_anti")
-    created = stored.select(key, F.col("created_at").alias("old_created"))
-    changed = batch.join(created, key, "left").select(
-        *[F.col(c) for c in stored.columns if c not in ("created_at", "updated_at")],
-        F.coalesce(F.col("old_created"), now).alias("created_at"),
-        now.alias("updated_at"),
-    )
-    return unchanged.unionByName(changed)
+
+def always(rows: DataFrame) -> DataFrame:
+    """State that holds before, during and after all deliveries."""
+    return rows.select("*", F.lit(BEFORE_ALL).alias("since"), F.lit(AFTER_ALL).alias("until"))
+
+
+def periods(states: DataFrame, key: str) -> DataFrame:
+    """Add ``until`` to states with ``since``: the day on which the key's next state takes its place."""
+    following = F.lead("since").over(Window.partitionBy(key).orderBy("since"))
+    return states.withColumn("until", F.coalesce(following, F.lit(AFTER_ALL)))
+
+
+def replace_rows(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """Stored rows replaced wholesale by the changed rows with the same key; new keys appended."""
+    return stored.join(changes.select(key), key, "left_anti").unionByName(changes)
 
 
-def upsert_customers(stored: DataFrame, clean_rows: DataFrame, stored_orders: DataFrame, as_of):
-    """Upsert cleaned customer rows into the stored customers by customer_id.
+def _waiting_that_apply(claims: DataFrame) -> DataFrame:
+    """The claims that wait for another customer's mobile and get it.
 
-    Returns ``(table, quarantine)``. A batch row is refused, with a reason,
-    when its mobile belongs to another stored customer ('mobile_owned'), when
-    it would change the mobile of a customer whose old mobile still has
-    orders ('orders_on_old_mobile'), or when an earlier accepted batch row
-    already takes its mobile ('mobile_taken'). Applied rows keep the stored
-    created_at and get updated_at = as_of; new ids get both = as_of.
+    ``claims`` has ``claim`` and ``waits_for``, the claim by which its owner would give up the mobile, or null.
+    Each step doubles how far every claim looks along its chain. A chain that ends in a claim
+    that waits for nobody applies as a whole; one that ends in a customer who keeps their mobile
+    doesn't, and neither does a circle.
+    """
+    links = claims.where("waits_for is not null").select("claim", F.col("waits_for").alias("end"))
+    longest, reach = links.count(), 1
+    while reach < longest:
+        beyond = links.select(F.col("claim").alias("end"), F.col("end").alias("further"))
+        links = cut_lineage(links.join(beyond, "end", "left").select("claim", F.coalesce("further", "end").alias("end")), "claims")
+        reach *= 2
+    return links.join(claims.where("waits_for is null").select(F.col("claim").alias("end")), "end", "left_semi").select("claim")
+
+
+def judge_customers(rows: DataFrame, holdings: DataFrame, busy: DataFrame) -> DataFrame:
+    """Add ``reason``, why a customer row is refused, or null if it applies.
+
+    ``rows`` has one row per ``customer_id`` and ``day``. ``holdings`` says which customer had which mobile and
+    ``busy`` which mobiles had orders, each from the end of the day ``since`` to the end of the day ``until``. A
+    row that keeps its customer's mobile always applies; any other claims its mobile and is refused
+
+    - ``orders_on_old_mobile`` if the customer's mobile has orders;
+    - ``mobile_taken`` if an earlier claim of the day on the mobile was not refused for that reason;
+    - ``mobile_owned`` if another customer keeps the mobile. A customer whose own claim applies gives it
+      up, through chains of any length; claims that wait for each other in a circle are refused.
+    """
+    def in_force(day: str = "day") -> F.Column:
+        return (F.col("since") < F.col(day)) & (F.col("until") >= F.col(day))
+
+    own = holdings.select(F.col("customer_id").alias("holder"), F.col("mobile_number").alias("old_mobile"), "since", "until")
+    rows = rows.join(own, (F.col("customer_id") == F.col("holder")) & in_force(), "left").drop("holder", "since", "until")
+    rows = rows.withColumn("claims", F.col("old_mobile").isNull() | (F.col("old_mobile") != F.col("mobile_number")))
+    used = busy.select(F.col("mobile_number").alias("used"), "since", "until")
+    blocked = rows.where("claims and old_mobile is not null").join(used, (F.col("old_mobile") == F.col("used")) & in_force(), "left_semi")
+    rows = rows.join(blocked.select("customer_id", "day", F.lit(True).alias("blocked")), ["customer_id", "day"], "left")
+    place = F.struct("pos", "customer_id")
+    firsts = rows.where("claims and blocked is null").groupBy("mobile_number", "day").agg(F.min(place).alias("first"))
+    owned = holdings.select("mobile_number", F.col("customer_id").alias("owner"), "since", "until")
+    owners = firsts.join(owned, "mobile_number").where(in_force()).groupBy("mobile_number", "day").agg(F.min("owner").alias("owner"))
+    rows = rows.join(firsts.join(owners, ["mobile_number", "day"], "left"), ["mobile_number", "day"], "left")
+    reason = F.when(F.col("blocked"), "orders_on_old_mobile").when(F.col("claims") & (F.col("first") != place), "mobile_taken")
+    waits_for = F.when(F.col("claims") & F.col("owner").isNotNull(), F.struct("owner", "day"))
+    rows = cut_lineage(rows.select(
+        "day", *CUSTOMER_COLUMNS, "pos", "claims", F.struct("customer_id", "day").alias("claim"),
+        reason.alias("reason"), waits_for.alias("waits_for")), "customer-claims")
+    passed = _waiting_that_apply(rows.where("claims and reason is null")).withColumn("gets_it", F.lit(True))
+    owned = F.when(F.col("waits_for").isNotNull() & F.col("gets_it").isNull(), "mobile_owned")
+    return rows.join(passed, "claim", "left").select("day", *CUSTOMER_COLUMNS, "pos", F.coalesce("reason", owned).alias("reason"))
+
+
+def refused_customers(judged: DataFrame) -> DataFrame:
+    return judged.where("reason is not null").select("customer_id", "mobile_number", "pos.*", "reason")
+
+
+def applied_customers(stored: DataFrame, judged: DataFrame, as_of) -> DataFrame:
+    """The rows that the judged ones put into the customers table: the last that applies per id.
+
+    They keep the stored created_at and get updated_at = as_of; new ids get both = as_of.
     """
     now = ts_lit(as_of)
-    batch = last_per_key(clean_rows, "customer_id", ["customer_name", "mobile_number", "region"])
-    current = stored.select(
-        "customer_id", F.col("mobile_number").alias("old_mobile"), F.col("created_at").alias("old_created")
-    )
-    owners = stored.select(F.col("mobile_number"), F.col("customer_id").alias("owner_id"))
-    ordered = stored_orders.select(F.col("mobile_number").alias("old_mobile")).distinct().withColumn(
-        "old_has_orders", F.lit(True)
-    )
-    b = (
-        batch.join(current, "customer_id", "left")
-        .join(owners, "mobile_number", "left")
-        .join(ordered, "old_mobile", "left")
-    )
-    changed = F.col("old_mobile").isNotNull() & (F.col("old_mobile") != F.col("mobile_number"))
-    reason = (
-        F.when(F.col("owner_id").isNotNull() & (F.col("owner_id") != F.col("customer_id")), F.lit("mobile_owned"))
-        .when(changed & F.coalesce("old_has_orders", F.lit(False)), F.lit("orders_on_old_mobile"))
-    )
-    b = b.withColumn("reason", reason)
-    candidates = b.filter(F.col("reason").isNull())
-    # One batch row per mobile: the earliest. Joined back on (mobile, position),
-    # so a mobile shared by many rows is never gathered into one window.
-    firsts = candidates.groupBy("mobile_number").agg(F.min("pos").alias("pos")).withColumn("first", F.lit(True))
-    candidates = candidates.join(firsts, ["mobile_number", "pos"], "left").withColumn(
-        "reason", F.when(F.col("first").isNull(), F.lit("mobile_taken"))
-    )
-    accepted = candidates.filter(F.col("reason").isNull())
-    quarantine = b.filter(F.col("reason").isNotNull()).select(
-        "customer_id", "mobile_number", "pos.*", "reason"
-    ).unionByName(
-        candidates.filter(F.col("reason").isNotNull()).select("customer_id", "mobile_number", "pos.*", "reason")
-    )
-    applied = accepted.select("customer_id", "customer_name", "mobile_number", "region")
-    table = merge_by_key(stored.select(*CUSTOMER_TABLE_COLUMNS), applied, "customer_id", now)
-    return table, quarantine
+    fields = F.struct("customer_name", "mobile_number", "region")
+    last = judged.where("reason is null").groupBy("customer_id").agg(F.max_by(fields, "day").alias("row"))
+    created = stored.select("customer_id", F.col("created_at").alias("old_created"))
+    return last.join(created, "customer_id", "left").select(
+        "customer_id", "row.*", F.coalesce("old_created", now).alias("created_at"), now.alias("updated_at"))
+
+
+def customer_changes(stored: DataFrame, clean_rows: DataFrame, ordered: DataFrame, as_of) -> tuple[DataFrame, DataFrame]:
+    """What one batch of cleaned customer rows changes in the stored customers, and the refused rows.
+
+    The last row per id counts, and is judged as in :func:`judge_customers`; ``ordered`` has the mobiles with orders.
+    """
+    rows = last_per_key(clean_rows, "customer_id", ["customer_name", "mobile_number", "region"]).withColumn("day", F.lit(0))
+    judged = judge_customers(rows, always(stored), always(ordered))
+    return applied_customers(stored, judged, as_of), refused_customers(judged)
+
+
+def upsert_customers(stored: DataFrame, clean_rows: DataFrame, stored_orders: DataFrame, as_of) -> tuple[DataFrame, DataFrame]:
+    """The customers after :func:`customer_changes`, and the refused rows."""
+    changes, refused = customer_changes(stored, clean_rows, stored_orders, as_of)
+    return replace_rows(stored.select(*CUSTOMER_TABLE_COLUMNS), changes, "customer_id"), refused
 
 
-def upsert_orders(stored: DataFrame, clean_rows: DataFrame, customers: DataFrame, as_of):
-    """Upsert cleaned order lines into the stored orders by order_id.
+def applied_orders(stored: DataFrame, known_lines: DataFrame, as_of) -> DataFrame:
+    """The rows that order lines of known customers put into the orders table.
 
-    Returns ``(table, quarantine)``. Lines whose mobile belongs to no customer
-    are quarantined ('unknown_customer'). Lines sharing an order_id collapse
-    to the last; a batch order replaces the stored values wholesale (even
-    moving it to another month), keeps created_at and sets updated_at.
+    Lines sharing an order_id collapse to the last; it replaces the stored values wholesale (even moving the
+    order to another month), keeps created_at and sets updated_at.
     """
     now = ts_lit(as_of)
-    known = customers.select("mobile_number").distinct().withColumn("known", F.lit(True))
-    checked = clean_rows.join(known, "mobile_number", "left")
-    quarantine = checked.filter(F.col("known").isNull()).select(
-        "order_id", "mobile_number", "delivery_date", "source_file", "line_no",
-        F.lit("unknown_customer").alias("reason"),
-    )
-    fields = ["mobile_number", "order_date_time", "sku_id", "sku_count", "total_amount"]
-    batch = last_per_key(checked.filter(F.col("known").isNotNull()), "order_id", fields)
-    table = merge_by_key(stored.select(*ORDER_TABLE_COLUMNS), batch.drop("pos"), "order_id", now)
-    return table, quarantine
-
-
-def changed_months(stored: DataFrame, table: DataFrame) -> DataFrame:
-    """Months ('yyyy-MM') that gain, lose or change an order between two versions of the orders table."""
-    def keyed(df):
-        return df.select(
-            "order_id", F.date_format("order_date_time", "yyyy-MM").alias("m"),
-            F.sha2(F.to_json(F.struct(*ORDER_COLUMNS)), 256).alias("h"),
-        )
-
-    a, b = keyed(stored).alias("a"), keyed(table).alias("b")
-    j = a.join(b, "order_id", "full_outer")
-    diff = j.filter(F.col("a.h").isNull() | F.col("b.h").isNull() | (F.col("a.h") != F.col("b.h")))
-    return diff.select(F.explode(F.array_distinct(F.array_compact(F.array("a.m", "b.m")))).alias("order_month")).distinct()
+    batch = last_per_key(known_lines, "order_id", ["mobile_number", "order_date_time", "sku_id", "sku_count", "total_amount"])
+    created = stored.select("order_id", F.col("created_at").alias("old_created"))
+    return batch.join(created, "order_id", "left").select(
+        *ORDER_COLUMNS, F.coalesce("old_created", now).alias("created_at"), now.alias("updated_at"))
+
+
+def unknown_customer(lines: DataFrame) -> DataFrame:
+    """Order lines whose mobile belongs to no customer, as refused rows."""
+    return lines.select("order_id", "mobile_number", "delivery_date", "source_file", "line_no", F.lit("unknown_customer").alias("reason"))
+
+
+def order_changes(stored: DataFrame, clean_rows: DataFrame, customers: DataFrame, as_of) -> tuple[DataFrame, DataFrame]:
+    """What one batch of cleaned order lines changes in the stored orders, and the lines of unknown customers."""
+    known = customers.select("mobile_number").distinct()
+    changes = applied_orders(stored, clean_rows.join(known, "mobile_number", "left_semi"), as_of)
+    return changes, unknown_customer(clean_rows.join(known, "mobile_number", "left_anti"))
+
+
+def upsert_orders(stored: DataFrame, clean_rows: DataFrame, customers: DataFrame, as_of) -> tuple[DataFrame, DataFrame]:
+    """The orders after :func:`order_changes`, and the refused lines."""
+    changes, refused = order_changes(stored, clean_rows, customers, as_of)
+    return replace_rows(stored.select(*ORDER_TABLE_COLUMNS), changes, "order_id"), refused
 
 
 def apply_retention(orders: DataFrame, as_of, days_to_keep: int = 365):

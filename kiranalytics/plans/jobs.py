@@ -9,8 +9,11 @@ reporting.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from kiranalytics.config import ts
 from kiranalytics.operators import cohorts as H
 from kiranalytics.operators import quality as Q
 from kiranalytics.operators import regions as G
@@ -21,6 +24,7 @@ from kiranalytics.operators import trends as M
 from kiranalytics.operators import validate as V
 from kiranalytics.operators import value as T
 from kiranalytics.sources.storage import cut_lineage
+from kiranalytics.sources.store import Store
 from kiranalytics.sources.tables import Tables
 
 KPI_AS_OF = "2026-01-01 00:00:00"
@@ -133,8 +137,12 @@ def orders_in_calendar_window(spark: SparkSession, base_dir: str, as_of=WINDOW_A
     return J.orders_in_calendar_window(Tables(spark, base_dir).order_history, as_of, days_back)
 
 
-def orders_since_cutoff(spark: SparkSession, base_dir: str, as_of=WINDOW_AS_OF, days=30) -> DataFrame:
-    return J.orders_since_cutoff(Tables(spark, base_dir).order_history, as_of, days)
+def orders_since_cutoff(spark: SparkSession, base_dir: str, as_of=WINDOW_AS_OF, days=30, store_dir: str | None = None) -> DataFrame:
+    """Stored orders of the window; of the tables maintained under ``store_dir``, only its months are read."""
+    orders = Tables(spark, base_dir).order_history
+    if store_dir:
+        orders = Store(spark, store_dir, base_dir).orders(since=ts(as_of) - dt.timedelta(days=days))
+    return J.orders_since_cutoff(orders, as_of, days)
 
 
 def order_calendar(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,11 +11,11 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import posixpath
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kiranalytics.config import ts
 from kiranalytics.operators import maintenance as W
 from kiranalytics.operators import quality as Q
 from kiranalytics.operators import regions as G
@@ -25,8 +25,10 @@ from kiranalytics.operators import trends as M
 from kiranalytics.operators import validate as V
 from kiranalytics.operators import value as T
 from kiranalytics.plans import jobs
+from kiranalytics.plans.loads import QUARANTINE, conflicts, load_deliveries, rejects
 from kiranalytics.sources import feeds, sinks
 from kiranalytics.sources.storage import cut_lineage, scratch_path
+from kiranalytics.sources.store import CUSTOMERS, KPIS, ORDERS, Part, Store
 from kiranalytics.sources.tables import CUSTOMER_COLUMNS, ORDER_COLUMNS, Tables
 from kiranalytics.streaming.daily_ingest import run_daily_ingest
 
@@ -250,86 +252,59 @@ def write_feeds(spark: SparkSession, base_dir: str, out_dir: str | None = None)
 
 # --- table maintenance -----------------------------------------------------------
 
-def _maintained(stored: DataFrame, root: str, name: str) -> DataFrame:
-    """The version of a table that the last run published under ``root``, or the stored table."""
-    latest = sinks.read_latest(stored.sparkSession, posixpath.join(root, name))
-    return stored if latest is None else latest.select(*stored.columns)
-
-
-def _quarantine(rows: DataFrame, root: str, name: str) -> None:
-    """Write refused rows to a folder of this run."""
-    rows.write.mode("error").parquet(posixpath.join(root, "quarantine", f"{name}-{uuid.uuid4().hex[:8]}"))
-
-
-def _upsert_customers(spark, base_dir, as_of, root):
-    t = Tables(spark, base_dir)
-    clean = V.clean_customers(t.customer_rows)
-    orders = _maintained(t.order_history, root, "orders")
-    return W.upsert_customers(_maintained(t.customer_master, root, "customers"), clean, orders, as_of), orders
+def _store(spark, base_dir, out_dir, name) -> Store:
+    """The maintained tables under ``out_dir``, as the last run left them, or new ones."""
+    return Store(spark, _out(spark, out_dir, name), base_dir)
 
 
 def upsert_customers(spark: SparkSession, base_dir: str, as_of=LOAD_AS_OF, out_dir: str | None = None) -> DataFrame:
     """Cleaned customer feed rows upserted into the stored customers; conflicts quarantined.
 
-    The quarantine is written first; the new table is published as a new
-    version once complete and returned as read back.
+    Only the changed customers are written, as a layer over the table. Returns the table after the load.
     """
-    root = _out(spark, out_dir, "upsert_customers")
-    (table, quarantine), _ = _upsert_customers(spark, base_dir, as_of, root)
-    _quarantine(quarantine, root, "customers")
-    path = sinks.publish(table, posixpath.join(root, "customers"))
-    return spark.read.parquet(path)
+    store = _store(spark, base_dir, out_dir, "upsert_customers")
+    t = Tables(spark, base_dir)
+    load_deliveries(store, t.customer_rows, t.order_rows.limit(0), as_of)
+    return store.customers()
 
 
 def upsert_orders(spark: SparkSession, base_dir: str, as_of=LOAD_AS_OF, out_dir: str | None = None) -> DataFrame:
     """Cleaned order lines upserted into the stored orders after the customer upsert.
 
-    Orders of unknown customers are quarantined. The months that gain or
-    lose an order are reported; the new table is published as a new version
-    partitioned by month and returned as read back.
+    Orders of unknown customers are quarantined. Only months that gain or lose an order
+    are written. Returns the table after the load.
     """
-    root = _out(spark, out_dir, "upsert_orders")
-    (customers, refused), stored = _upsert_customers(spark, base_dir, as_of, root)
-    _quarantine(refused, root, "customers")
-    customers = spark.read.parquet(sinks.publish(customers, posixpath.join(root, "customers")))
-    table, quarantine = W.upsert_orders(stored, V.clean_orders(Tables(spark, base_dir).order_rows), customers, as_of)
-    _quarantine(quarantine, root, "orders")
-    table = cut_lineage(table, "upsert_orders_table")
-    months = [r[0] for r in W.changed_months(stored, table).orderBy("order_month").collect()]
-    log.info("orders upsert rewrites %d months: %s", len(months), months)
-    path = sinks.publish(table.withColumn("order_month", F.date_format("order_date_time", "yyyy-MM")),
-                         posixpath.join(root, "orders"), ["order_month"])
-    return spark.read.parquet(path).select(*W.ORDER_TABLE_COLUMNS)
+    store = _store(spark, base_dir, out_dir, "upsert_orders")
+    t = Tables(spark, base_dir)
+    load_deliveries(store, t.customer_rows, t.order_rows, as_of)
+    return store.orders()
 
 
 def apply_retention(spark: SparkSession, base_dir: str, as_of=jobs.KPI_AS_OF, days_to_keep: int = 365,
                     out_dir: str | None = None) -> DataFrame:
     """Stored orders older than the retention period removed; the count removed is logged."""
-    root = _out(spark, out_dir, "apply_retention")
-    orders = _maintained(Tables(spark, base_dir).order_history, root, "orders")
-    kept, removed = W.apply_retention(orders, as_of, days_to_keep)
-    n = removed.count()
-    log.info("retention removes %d orders before %s minus %d days", n, as_of, days_to_keep)
-    path = sinks.publish(kept, posixpath.join(root, "orders"))
-    return spark.read.parquet(path).select(*W.ORDER_TABLE_COLUMNS)
+    store = _store(spark, base_dir, out_dir, "apply_retention")
+    parts, removed = store.drop_orders_before(ts(as_of) - dt.timedelta(days=days_to_keep))
+    store.commit(**{ORDERS: parts})
+    log.info("retention removes %d orders before %s minus %d days", removed, as_of, days_to_keep)
+    return store.orders()
 
 
 def kpi_snapshot(spark: SparkSession, base_dir: str, as_of=jobs.KPI_AS_OF, out_dir: str | None = None) -> DataFrame:
     """Today's four table-path KPIs appended to the snapshot table; returns the rows appended."""
-    t = Tables(spark, base_dir)
-    root = _out(spark, out_dir, "kpi_snapshot")
-    o, c = _maintained(t.order_history, root, "orders"), _maintained(t.customer_master, root, "customers")
-    stored = _maintained(t.kpi_summary, root, "kpi_summary")
+    store = _store(spark, base_dir, out_dir, "kpi_snapshot")
+    o, c, stored = store.orders(), store.customers(), store.read_all(KPIS)
+    recent = store.orders(since=ts(as_of) - dt.timedelta(days=30))
     rows = [
         W.kpi_rows("repeat_customers", R.repeat_customers_table(o, c), "total_spent",
                    [F.desc("order_count"), "customer_id"], as_of),
         W.kpi_rows("monthly_trends", M.monthly_trends_table(o), "total_revenue", ["year", "month"], as_of),
         W.kpi_rows("regional_revenue", G.regional_revenue_table(o, c), "total_revenue",
                    [F.desc("total_revenue"), "region"], as_of),
-        W.kpi_rows("top_spenders", T.top_spenders_table(o, c, as_of), "recent_total_spent", ["rank"], as_of),
+        W.kpi_rows("top_spenders", T.top_spenders_table(recent, c, as_of), "recent_total_spent", ["rank"], as_of),
     ]
     new = cut_lineage(W.kpi_snapshot(stored, rows, as_of), "kpi_snapshot_rows")
-    sinks.publish(stored.unionByName(new), posixpath.join(root, "kpi_summary"))
+    store.commit(**{KPIS: store.append(KPIS, new)})
     return new
 
 
@@ -342,18 +317,18 @@ def files_to_tables(spark: SparkSession, base_dir: str, out_dir: str | None = No
     """
     t = Tables(spark, base_dir)
     load_time = dt.datetime.now().replace(microsecond=0)
-    empty_c = t.customer_master.limit(0)
-    empty_o = t.order_history.limit(0)
-    root = _out(spark, out_dir, "files_to_tables")
+    store = _store(spark, base_dir, out_dir, "files_to_tables")
+    nobody, nothing = t.customer_master.limit(0), t.order_history.limit(0)
     vc = cut_lineage(V.validate_customers(t.customer_rows), "full_refresh_customers")
     vo = cut_lineage(V.validate_orders(t.order_rows), "full_refresh_orders")
-    customers, c_conf = W.upsert_customers(empty_c, V.passing(vc), empty_o, load_time)
-    customers = spark.read.parquet(sinks.publish(customers, posixpath.join(root, "customers")))
-    orders, o_conf = W.upsert_orders(empty_o, V.passing(vo), customers, load_time)
-    orders = spark.read.parquet(sinks.publish(orders, posixpath.join(root, "orders")))
-    _quarantine(V.rejected_records(t.customer_rows, t.order_rows), root, "rejected")
-    _quarantine(c_conf, root, "customer_conflicts")
-    _quarantine(o_conf, root, "unknown_customers")
+    customers, taken = W.upsert_customers(nobody, V.passing(vc), nothing, load_time)
+    path = store.write(CUSTOMERS, customers)
+    customers = spark.read.parquet(path)
+    orders, unknown = W.upsert_orders(nothing, V.passing(vo), customers, load_time)
+    refused = rejects(vc, "customers").unionByName(rejects(vo, "orders")).unionByName(
+        conflicts(taken, "customers")).unionByName(conflicts(unknown, "orders"))
+    store.commit(**{CUSTOMERS: [Part(path)], ORDERS: store.write_months(orders), QUARANTINE: store.append(QUARANTINE, refused)})
+    orders = store.orders()
     checks = {
         "repeat_customers": R.repeat_customers_table(orders, customers),
         "monthly_trends": M.monthly_trends_table(orders),
@@ -362,16 +337,14 @@ def files_to_tables(spark: SparkSession, base_dir: str, out_dir: str | None = No
     }
     for name, df in checks.items():
         log.info("check after load: %s has %d rows", name, df.count())
-    return orders.select(*W.ORDER_TABLE_COLUMNS)
+    return orders
 
 
 def daily_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None, as_of=None) -> DataFrame:
     """Each delivery of the raw feeds streamed and upserted into the stored tables; returns the final orders."""
-    root = _out(spark, out_dir, "daily_ingest")
-    _, orders = run_daily_ingest(
-        spark, base_dir, posixpath.join(root, "state"), posixpath.join(root, "checkpoint"), as_of
-    )
-    return orders.select(*W.ORDER_TABLE_COLUMNS)
+    store = _store(spark, base_dir, out_dir, "daily_ingest")
+    run_daily_ingest(spark, base_dir, store, posixpath.join(store.root, "_checkpoint"), as_of)
+    return store.orders()
 
 
 # --- end-to-end runs ---------------------------------------------------------------

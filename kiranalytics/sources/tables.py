@@ -41,9 +41,9 @@ def table_path(base_dir: str, name: str) -> str:
     return posixpath.join(base_dir.rstrip("/"), f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one stored table from ``base_dir`` with its declared column types."""
-    df = spark.read.parquet(table_path(base_dir, name))
+def read_typed(spark: SparkSession, name: str, *paths: str) -> DataFrame:
+    """Rows of the table ``name`` at ``paths``, with its declared column types."""
+    df = spark.read.parquet(*paths)
     schema = SCHEMAS.get(name)
     if schema is None:
         return df
@@ -51,6 +51,11 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return df.selectExpr(*[f"cast(`{c}` as {t}) as `{c}`" for c, t in cols])
 
 
+def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Read one stored table from ``base_dir`` with its declared column types."""
+    return read_typed(spark, name, table_path(base_dir, name))
+
+
 class Tables:
     """Lazy accessors for the tables of one folder."""
 

@@ -1,36 +1,28 @@
 """Incremental daily load as a Structured Streaming query.
 
 The raw customer and order records are read as file streams and unioned.
-Each micro-batch is handed to ``foreachBatch``, which applies the deliveries
-it holds one at a time in ascending ``delivery_date``: the delivery's
-customers are upserted first, then its orders, checked against the customers
+Each micro-batch is loaded delivery by delivery in ascending ``delivery_date``:
+the delivery's customers first, then its orders, checked against the customers
 known after that step. No watermark is used: late orders and corrections are
 applied whenever they arrive.
 
 Exactly-once effect: the stream's checkpoint records which input was
-processed, and the state folder keeps a log of applied files. A replayed
-micro-batch (after a restart) skips files already in the log, so replaying
-changes nothing. One record per micro-batch names its files and the new
-versions of both tables, so they take effect together or not at all.
+processed, and the store keeps the positions of all applied rows, in the same
+commit as the tables that they changed. A replayed micro-batch or a delivery sent
+again finds its rows there and changes nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import logging
 import posixpath
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiranalytics.operators import maintenance as W
-from kiranalytics.operators import validate as V
-from kiranalytics.sources import sinks
-from kiranalytics.sources.storage import cut_lineage
-from kiranalytics.sources.tables import SCHEMAS, read_table
-
-log = logging.getLogger(__name__)
+from kiranalytics.plans.loads import load_deliveries
+from kiranalytics.sources.store import Store
+from kiranalytics.sources.tables import SCHEMAS
 
 RAW_COLUMNS = ["customer_id", "customer_name", "mobile_number", "region",
                "order_id", "order_date_time", "sku_id", "sku_count", "total_amount"]
@@ -60,104 +52,25 @@ def delivery_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return both.select("feed", "delivery_date", "source_file", "line_no", *RAW_COLUMNS)
 
 
-class DeliveryApplier:
-    """``foreachBatch`` handler holding the state folder of the stored tables."""
-
-    def __init__(self, spark: SparkSession, state_root: str, customers0: DataFrame, orders0: DataFrame,
-                 as_of=None):
-        self.spark = spark
-        self.root = state_root
-        self.customers0 = customers0
-        self.orders0 = orders0
-        self.as_of = as_of
-
-    def _path(self, name):
-        return posixpath.join(self.root, name)
-
-    def _commits(self) -> DataFrame | None:
-        """One row per applied file, with the number of its commit and the tables that the commit published."""
-        path = self._path("applied")
-        return self.spark.read.parquet(path) if sinks.path_exists(self.spark, path) else None
-
-    def current(self):
-        commits = self._commits()
-        last = commits.orderBy(F.desc("number")).first() if commits is not None else None
-        if last is None:
-            return self.customers0, self.orders0
-        return self.spark.read.parquet(last["customers"]), self.spark.read.parquet(last["orders"])
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        commits, file = self._commits(), ["feed", "delivery_date", "source_file"]
-        if commits is not None:
-            batch = batch.join(commits.select(*file).distinct(), file, "left_anti")
-        # The delivery dates of one micro-batch: a few per batch, bounded by the feed's calendar.
-        dates = sorted(r[0] for r in batch.select("delivery_date").distinct().collect())
-        if not dates:
-            return
-        c_valid = cut_lineage(V.validate_customers(batch.filter(F.col("feed") == "customers")), "ingest_customers_in")
-        o_valid = cut_lineage(V.validate_orders(batch.filter(F.col("feed") == "orders")), "ingest_orders_in")
-        customers, orders = self.current()
-        for day in dates:
-            stamp = self.as_of or dt.datetime.now().replace(microsecond=0)
-            on_day = F.col("delivery_date") == F.lit(day)
-            c_day, o_day = c_valid.filter(on_day), o_valid.filter(on_day)
-            customers, c_conf = W.upsert_customers(customers, V.passing(c_day), orders, stamp)
-            customers = cut_lineage(customers, "ingest_customers")
-            orders, o_conf = W.upsert_orders(orders, V.passing(o_day), customers, stamp)
-            orders = cut_lineage(orders, "ingest_orders")
-            self._quarantine(batch_id, day, c_day, o_day, c_conf, o_conf)
-        self._commit(batch.select(*file).distinct(), customers, orders)
-        log.info("applied deliveries %s in batch %s", dates, batch_id)
-
-    def _commit(self, files: DataFrame, customers: DataFrame, orders: DataFrame) -> None:
-        """Write both tables, then one file that names them and all applied files; only that file makes them count."""
-        commits = self._commits()
-        number = (commits.agg(F.max("number")).first()[0] if commits is not None else 0) + 1
-        paths = {}
-        for name, table in (("customers", customers), ("orders", orders)):
-            paths[name] = posixpath.join(self._path(name), f"v={number}-{uuid.uuid4().hex[:8]}")
-            table.write.mode("error").parquet(paths[name])
-        record = files.select("*", F.lit(number).cast("long").alias("number"), *[F.lit(v).alias(k) for k, v in paths.items()])
-        record.coalesce(1).write.mode("append").parquet(self._path("applied"))
-
-    def _quarantine(self, batch_id, day, c_valid, o_valid, c_conf, o_conf) -> None:
-        """Write one delivery's rejects and conflicts; a replayed delivery finds them written and skips."""
-        parts = [
-            V.rejects_of(c_valid, "customers").withColumn("reason", F.col("code")),
-            V.rejects_of(o_valid, "orders").withColumn("reason", F.col("code")),
-            c_conf.select(F.lit("customers").alias("feed"), "delivery_date", "source_file", "line_no",
-                          F.lit("customer_id").alias("field"), F.lit("conflict").alias("code"),
-                          F.col("customer_id").alias("value"), "reason"),
-            o_conf.select(F.lit("orders").alias("feed"), "delivery_date", "source_file", "line_no",
-                          F.lit("mobile_number").alias("field"), F.lit("conflict").alias("code"),
-                          F.col("mobile_number").alias("value"), "reason"),
-        ]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        out.write.mode("ignore").parquet(posixpath.join(self._path("quarantine"), f"delivery_date={day.isoformat()}", f"batch={batch_id}"))
-
-
-def run_daily_ingest(spark: SparkSession, base_dir: str, state_root: str, checkpoint: str, as_of=None,
-                     timeout: int | None = None):
-    """Apply every available delivery of the raw feeds in ``base_dir``; return (customers, orders).
-
-    The stored tables of ``base_dir`` are the starting state; results are
-    published under ``state_root``. Runs with ``Trigger.AvailableNow`` so it
-    processes what has arrived and stops; running it again resumes from the
-    checkpoint.
+def run_daily_ingest(spark: SparkSession, base_dir: str, store: Store, checkpoint: str, as_of=None,
+                     timeout: int | None = None) -> None:
+    """Load every available delivery of the raw feeds in ``base_dir`` into the store.
+
+    Runs with ``Trigger.AvailableNow`` so it processes what has arrived and
+    stops; running it again resumes from the checkpoint. With a ``timeout`` in
+    seconds, a load that takes longer is stopped and raises.
     """
-    applier = DeliveryApplier(
-        spark, state_root, read_table(spark, base_dir, "customer_master"),
-        read_table(spark, base_dir, "order_history"), as_of,
-    )
+    def load(batch: DataFrame, _: int) -> None:
+        stamp = as_of or dt.datetime.now().replace(microsecond=0)
+        load_deliveries(store, batch.where("feed = 'customers'"), batch.where("feed = 'orders'"), stamp, each_delivery=True)
+
     query = (
-        delivery_stream(spark, base_dir).writeStream.foreachBatch(applier)
+        delivery_stream(spark, base_dir).writeStream.foreachBatch(load)
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
-    if not query.awaitTermination(timeout):
+    ended = query.awaitTermination(timeout)
+    if timeout is not None and not ended:
         query.stop()
         raise TimeoutError(f"the load did not end within {timeout} seconds; the next run goes on from its last commit")
     if query.exception() is not None:
         raise query.exception()
-    return applier.current()

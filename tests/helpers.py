@@ -60,3 +60,24 @@ def assert_same_rows(spark_df, con, sql, key_cols=None):
     for g, w in zip(got, want):
         for c, a, b in zip(cols, g, w):
             assert same_value(a, b), f"column {c}: {a!r} != {b!r} in {g} vs {w}"
+
+
+def plain_upsert(stored, batch, ordered):
+    """Mobile per customer after the batch, by the rules one after the other; ``batch`` is in order."""
+    last = {}
+    for place, (customer, mobile) in enumerate(batch):
+        last[customer] = (place, mobile)
+    owner = {m: c for c, m in stored.items()}
+    claims = {}
+    for customer, (_, mobile) in sorted(last.items(), key=lambda x: x[1]):
+        if stored.get(customer) != mobile and stored.get(customer) not in ordered and mobile not in claims:
+            claims[mobile] = customer
+    wanted = {c: m for m, c in claims.items()}
+
+    def applies(customer, seen=()):
+        if customer in seen or customer not in wanted:
+            return False
+        holder = owner.get(wanted[customer])
+        return holder is None or applies(holder, (*seen, customer))
+
+    return stored | {c: m for c, m in wanted.items() if applies(c)}

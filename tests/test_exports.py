@@ -37,12 +37,12 @@ def test_full_refresh_laws(spark, data_root):
 
     from pyspark.sql import functions as F
 
-    from kiranalytics.sources.sinks import read_latest
+    from kiranalytics.sources.store import Store
 
     base = os.path.join(data_root, "sf0.001")
     out = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "refresh")
     orders = runs.files_to_tables(spark, base, out_dir=out)
-    customers = read_latest(spark, os.path.join(out, "customers"))
+    customers = Store(spark, out, base).customers()
     assert orders.groupBy("order_id").count().filter(F.col("count") > 1).count() == 0
     assert customers.groupBy("mobile_number").count().filter(F.col("count") > 1).count() == 0
     assert orders.join(customers, "mobile_number", "left_anti").count() == 0

@@ -79,8 +79,6 @@ def test_upsert_orders_last_line_wins_and_unknown_customers(spark):
     assert (got["ORD-2"].sku_id, got["ORD-2"].total_amount, got["ORD-2"].created_at) == ("SKU-2002", Decimal("75.00"), T0)
     assert got["ORD-6"].created_at == AS_OF
     assert [r.order_id for r in quarantine.collect()] == ["ORD-5"]
-    months = {r.order_month for r in W.changed_months(orders, table).collect()}
-    assert months == {"2025-04", "2025-12"}
 
 
 def test_retention_keeps_the_cutoff_row(spark):
