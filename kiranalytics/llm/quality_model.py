@@ -110,9 +110,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, calibrate: Column, text: str
     """
     known = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.avg("quality").alias("quality"))
     statistics = F.arrow_udf(lambda column: pa.array(list(text_statistics(column))), "array<double>")
-    rows = docs.join(known, "doc_id").select(
-        calibrate.alias("calibrate"), F.col("quality").cast("double"), statistics(F.col(text)).alias("statistics")
-    )
+    described = docs.select("doc_id", statistics(F.col(text)).alias("statistics"))  # so that no text is shuffled
+    rows = described.join(known, "doc_id").select(calibrate.alias("calibrate"), F.col("quality").cast("double"), "statistics")
     rows = cut_lineage(rows, "quality-statistics")
 
     n = len(STATISTICS)
