@@ -8,6 +8,7 @@ Two different words share a hash with a probability near 2**-62 per pair.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -102,8 +103,23 @@ def _inverse_table(n: int) -> np.ndarray:
     return _table("inverse", n, np.uint64(pow(int(_BASE), -1, 2**64)))
 
 
+def _hand_back_memory() -> None:
+    """Give freed memory back to the system, which allocators keep otherwise.
+
+    Workers live on from task to task, so one would hold what its largest task ever took.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def slices(column: pa.Array) -> Iterator[pa.Array]:
-    """Cut a text column so that each part holds about ``SLICE_BYTES`` of text, or one row."""
+    """Cut a text column so that each part holds about ``SLICE_BYTES`` of text, or one row.
+
+    What was freed since the last column is handed back first.
+    """
+    _hand_back_memory()
     _, offsets = text_buffer(column)
     at = 0
     while at < len(column):
