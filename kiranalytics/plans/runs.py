@@ -353,7 +353,7 @@ SHOWN_ROWS = 10
 
 
 def _run_report(spark: SparkSession, root: str, results: dict) -> DataFrame:
-    """Write every result and report on it: whether it succeeded, its rows, and the first of them as JSON.
+    """Write every result whole and report on it: whether it succeeded, its rows, and the first of them as JSON.
 
     ``results`` has a function per name. One that fails is reported with its error,
     and the others still run.
@@ -384,8 +384,10 @@ def files_to_kpis(spark: SparkSession, base_dir: str, as_of=LOAD_AS_OF, out_dir:
     known = J.known_mobiles(customers)
     orders = V.passing(vo).join(known, "mobile_number", "left_semi")
     return _run_report(spark, _out(spark, out_dir, "files_to_kpis"), {
-        "repeat_customers": lambda: R.repeat_summary(R.repeat_customers(orders, customers), customers),
-        "monthly_trends": lambda: M.trend_summary(M.monthly_trends(orders)),
+        "repeat_customers": lambda: R.repeat_customers(orders, customers),
+        "repeat_summary": lambda: R.repeat_summary(R.repeat_customers(orders, customers), customers),
+        "monthly_trends": lambda: M.monthly_trends(orders),
+        "trend_summary": lambda: M.trend_summary(M.monthly_trends(orders)),
         "regional_revenue": lambda: G.regional_revenue(orders, customers),
         "top_customers": lambda: T.top_customers(T.customer_spend(orders, customers, as_of)),
         "key_integrity": lambda: J.key_integrity(V.passing(vo), known),
@@ -398,8 +400,10 @@ def tables_to_kpis(spark: SparkSession, base_dir: str, as_of=jobs.KPI_AS_OF, out
     t = Tables(spark, base_dir)
     o, c = t.order_history, t.customer_master
     return _run_report(spark, _out(spark, out_dir, "tables_to_kpis"), {
-        "repeat_customers": lambda: R.repeat_summary_table(R.repeat_customers_table(o, c)),
-        "monthly_trends": lambda: M.latest_month_growth(M.monthly_trends_table(o)),
+        "repeat_customers": lambda: R.repeat_customers_table(o, c),
+        "repeat_summary": lambda: R.repeat_summary_table(R.repeat_customers_table(o, c)),
+        "monthly_trends": lambda: M.monthly_trends_table(o),
+        "latest_month_growth": lambda: M.latest_month_growth(M.monthly_trends_table(o)),
         "regional_revenue": lambda: G.regional_revenue_table(o, c),
         "top_spenders": lambda: T.top_spenders_table(o, c, as_of),
         "database_summary": lambda: Q.table_stats(c, o, t.kpi_summary),

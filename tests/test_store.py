@@ -106,3 +106,15 @@ def test_nightly_run_starts_from_the_last_one_and_appends_nothing_twice(spark, d
     mobiles = store.customers().select("mobile_number")
     assert mobiles.distinct().count() == mobiles.count()
     assert store.orders().join(mobiles, "mobile_number", "left_anti").count() == 0
+
+
+def test_end_to_end_runs_write_all_rows_of_each_kpi(spark, data_root, tmp_path):
+    base = os.path.join(data_root, "sf0.001")
+    for name, run in (("files", runs.files_to_kpis), ("tables", runs.tables_to_kpis)):
+        report = {r.result: r for r in run(spark, base, out_dir=str(tmp_path / name)).collect()}
+        assert all(r.succeeded for r in report.values())
+        months = spark.read.parquet(str(tmp_path / name / "monthly_trends"))
+        repeat = spark.read.parquet(str(tmp_path / name / "repeat_customers"))
+        assert months.count() == report["monthly_trends"].rows > 1
+        assert repeat.count() == report["repeat_customers"].rows > 1
+    assert months.agg({"order_count": "sum"}).first()[0] == Store(spark, str(tmp_path / "none"), base).orders().count()
