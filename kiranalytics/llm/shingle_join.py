@@ -40,6 +40,9 @@ PERCENT = 75
 SLOTS = 1 << 22
 COMMON = 32
 
+#: Shingles that a task holds at once to count those that repeat.
+COUNTED_TOGETHER = 1 << 20
+
 #: Members chosen in each block, with which all are compared before pairs are multiplied.
 PIVOT_ROUNDS = 2
 
@@ -75,16 +78,25 @@ def parity_sketch(shingles: np.ndarray) -> np.ndarray:
 def common_slots(docs: DataFrame, text: str) -> np.ndarray:
     """How common the shingles of each slot are, as a power of two; 0 for rare ones."""
 
+    def repeated(sets: list[np.ndarray]) -> pa.RecordBatch:
+        slots = np.concatenate(sets)
+        slots.sort()
+        first = np.flatnonzero(np.append(True, slots[1:] != slots[:-1]))
+        counts = np.diff(np.append(first, len(slots)))
+        often = counts > 1
+        slot = (slots[first[often]] % np.uint64(SLOTS)).astype(np.int32)
+        return pa.RecordBatch.from_pydict({"slot": slot, "n": counts[often]})
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [s for part in slices(batch.column(0)) for s in shingle_sets(words_of(part))]
-            if sets:
-                slots = np.sort(np.concatenate(sets))
-                first = np.flatnonzero(np.append(True, slots[1:] != slots[:-1]))
-                counts = np.diff(np.append(first, len(slots)))
-                often = counts > 1
-                slot = (slots[first[often]] % np.uint64(SLOTS)).astype(np.int32)
-                yield pa.RecordBatch.from_pydict({"slot": slot, "n": counts[often]})
+        sets, held = [], 0
+        for part in (part for batch in batches for part in slices(batch.column(0))):
+            sets += shingle_sets(words_of(part))
+            held += sum(map(len, sets[-len(part):]))
+            if held > COUNTED_TOGETHER:
+                yield repeated(sets)
+                sets, held = [], 0
+        if sets:
+            yield repeated(sets)
 
     counted = docs.select(F.col(text).cast("string")).mapInArrow(run, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n"))
     often = counted.where(F.col("n") >= COMMON).select("slot", F.log2("n").cast("int").alias("power")).toArrow()
