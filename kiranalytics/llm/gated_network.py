@@ -164,15 +164,16 @@ class Trainer:
         self.second = {k: np.zeros_like(w) for k, w in weights.items()}
         self.updates = 0
 
-    def learn(self, words: np.ndarray) -> None:
-        """Go through ``words`` once, cut into parallel streams."""
-        streams = min(STREAMS, max(1, len(words) // (STEPS + 1)))
+    def learn(self, words: np.ndarray, streams: int | None = None) -> np.ndarray:
+        """Go through ``words`` once, cut into parallel streams; returns the last few, which fill no row of them."""
+        streams = min(streams or STREAMS, max(1, len(words) // (STEPS + 1)))
         length = len(words) // streams
         table = words[: streams * length].reshape(streams, length)
         state = np.zeros((streams, HIDDEN), np.float32)
         for at in range(0, length - 1, STEPS):
             grads, state = _gradients(self.weights, table[:, at : at + STEPS + 1], state)
             self._update(grads)
+        return words[streams * length :]
 
     def _update(self, grads: dict[str, np.ndarray]) -> None:
         self.updates += 1

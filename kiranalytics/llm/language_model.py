@@ -107,7 +107,7 @@ def _look_up(v: Vocabulary, hashes: np.ndarray, endings: np.ndarray):
     known = v.hashes[at] == found if len(v.hashes) else np.zeros(len(found), bool)
     counts = np.where(known, v.counts[at], -1)[back] if len(v.hashes) else np.full(len(back), -1)
     numbers = np.where(known, v.numbers[at], -1)[back] if len(v.hashes) else np.full(len(back), -1)
-    return counts, np.where(numbers < 0, HEADS * CLASS_WORDS + endings, numbers)
+    return counts, np.where(numbers < 0, HEADS * CLASS_WORDS + endings, numbers).astype(np.int32)
 
 
 def train(docs: DataFrame, text: str, v: Vocabulary, key: Column) -> dict[str, np.ndarray]:
@@ -122,14 +122,13 @@ def train(docs: DataFrame, text: str, v: Vocabulary, key: Column) -> dict[str, n
     for turn in range(ROUNDS):
 
         def run(batches: Iterator[pa.RecordBatch], weights=weights) -> Iterator[pa.RecordBatch]:
-            trainer, seen = Trainer(weights), 0
+            trainer, seen, rest = Trainer(weights), 0, np.zeros(0, np.int32)
             for batch in batches:
                 parts = [_look_up(v, *_with_ends(words_of(p))[:2])[1] for p in slices(batch.column(0))]
-                if parts:
-                    words = np.concatenate(parts)
-                    trainer.learn(words)
-                    seen += len(words)
+                seen += sum(map(len, parts))
+                rest = trainer.learn(np.concatenate([rest, *parts]))
             if seen:
+                trainer.learn(rest, streams=1)
                 yield pa.RecordBatch.from_pydict({"sum": [(np.append(pack_weights(trainer.weights), 1.0) * seen).tobytes()]})
 
         share = docs.where(F.pmod(F.xxhash64(key), F.lit(ROUNDS)) == turn).select(F.col(text).cast("string"))
@@ -154,28 +153,30 @@ def score_documents(docs: DataFrame, training: Column, text: str = "text", key:
     share = np.log10(v.endings.sum(axis=1) + 1)
     kind = docs.schema[key].dataType.simpleString()
 
+    def looked_up(part: pa.Array) -> tuple[np.ndarray, ...]:
+        """Word numbers of the texts and, per text, its words, known ones, plain score, share of rare words and unlisted words."""
+        hashes, endings, bounds = _with_ends(words_of(part))
+        count, number = _look_up(v, hashes, endings)
+        owner = np.repeat(np.arange(len(part)), np.diff(bounds))
+        plain = np.log10(np.maximum(count, 0) + 1)
+        rare = np.where(number >= learned, plain - share[np.maximum(number - learned, 0)], 0.0)
+        missing = count < 0
+        known, plain, rare, unlisted = (np.bincount(owner, x, len(part)) for x in (count > 0, plain, rare, missing))
+        return number, np.diff(bounds), known.astype(np.int64), plain, rare, unlisted.astype(np.int64), hashes[missing].view(np.int64)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
-            parts = [_with_ends(words_of(p)) for p in slices(batch.column(2))]
+            parts = [looked_up(p) for p in slices(batch.column(2))]
             if not parts:
                 continue
-            lengths = np.concatenate([np.diff(b) for _, _, b in parts])
-            looked = [_look_up(v, h, e) for h, e, _ in parts]
-            hashes = np.concatenate([h for h, _, _ in parts])
-            count, number = (np.concatenate(x) for x in zip(*looked))
-            bounds = np.concatenate([[0], np.cumsum(lengths)])
-            owner = np.repeat(np.arange(len(lengths)), lengths)
-            plain = np.log10(np.maximum(count, 0) + 1)
-            rare = np.where(number >= learned, plain - share[np.maximum(number - learned, 0)], 0.0)
-            model = score_texts(weights, number, bounds, opening) / np.log(10) + np.bincount(owner, rare, len(lengths))
-            missing = np.flatnonzero(count < 0)
-            edges = np.searchsorted(owner[missing], np.arange(len(lengths) + 1))
+            number, lengths, known, plain, rare, unlisted, missing = (np.concatenate(x) for x in zip(*parts))
+            del parts
+            model = score_texts(weights, number, np.append(0, np.cumsum(lengths)), opening) / np.log(10) + rare
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), batch.column(1), pa.array(row + np.arange(len(lengths))), pa.array(lengths),
-                pa.array(np.bincount(owner, count > 0, len(lengths)).astype(np.int64)),
-                pa.array(np.bincount(owner, plain, len(lengths))), pa.array(model),
-                pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(hashes[missing].view(np.int64))),
+                pa.array(known), pa.array(plain), pa.array(model),
+                pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(unlisted)), pa.int32()), pa.array(missing)),
             ], names=[key, "held_out", "row", "n_tokens", "n_known", "plain", "model", "missing"])
             row += len(lengths)
 
