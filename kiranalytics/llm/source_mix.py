@@ -8,7 +8,12 @@ over the documents, shorter ones first, one random offset is added, and a
 document is taken once for every whole number that its part of the sum crosses.
 So counts differ from expectation by less than one copy anywhere along the
 sizes. Of a number of random offsets each source takes the one that brings its
-words nearest to the target, which matters where a few long documents weigh much.
+words nearest to the target.
+
+Where a few long documents weigh much, one copy more or less would miss the target.
+So a document that is long against its source's target expects a whole number of
+copies, which no offset changes: from the longest on, the number that keeps the words
+taken nearest to the source's share. The shorter documents then make up the difference.
 
 The running sum is exact without ordering a whole source in one task: documents
 are numbered within chunks of similar size, and a chunk starts where the counts
@@ -21,17 +26,26 @@ count separately. An empty table gives an empty result.
 from __future__ import annotations
 
 import random
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kiranalytics.sources.storage import cut_lineage
+
 #: Chunks of equal size class into which the documents of one source are dealt.
 SALTS = 32
 
 #: Random offsets tried for each source.
 OFFSETS = 32
 
+#: Size classes for each doubling of a document's words.
+CLASSES = 8
+
+#: A document is long if it has more than about this part of its source's target.
+LONG = 0.02
+
 
 def word_count(text: Column) -> Column:
     """Number of runs of characters other than ASCII white space; 0 for null."""
@@ -65,6 +79,25 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], most: float) -> D
     )
 
 
+def size_class(size: Column) -> Column:
+    """Classes of similar sizes, the longest documents in the highest."""
+    return F.floor(F.log2(size + 1) * CLASSES).cast("int")
+
+
+def _whole_copies(most: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Function that gives every long document of one source a whole number of copies."""
+    def choose(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["size", "number"], ascending=False)
+        wanted, copies = 0.0, []
+        for size, share in zip(rows["size"].tolist(), rows["share"].tolist()):
+            wanted += share * size
+            copies.append(min(max(round(wanted / size), 0), int(most)))
+            wanted -= copies[-1] * size
+        return rows[["source", "number", "size"]].assign(whole=copies)
+
+    return choose
+
+
 def mix_sources(
     docs: DataFrame,
     text: str = "text",
@@ -81,7 +114,7 @@ def mix_sources(
     columns = [c for c in docs.columns if c not in {"size", "source_size", "target", "copies"}]
     order = [c for c in ("doc_id",) if c in columns] + ["__tie"]
     sized = docs.select(*columns, word_count(F.col(text)).alias("size"), F.xxhash64(text).alias("__tie")).withColumns({
-        "__class": F.floor(F.log2(F.col("size") + 1) * 8).cast("int"),
+        "__class": size_class(F.col("size")),
         "__salt": F.pmod(F.xxhash64(*order), F.lit(SALTS)).cast("int"),
     })
     chunk = ["__source", "__class", "__salt"]
@@ -100,17 +133,44 @@ def mix_sources(
     )
     number = F.col("__before") + F.row_number().over(Window.partitionBy(*chunk).orderBy("size", *order))
     share = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    numbered = joined.withColumns({"__number": number, "__share": share})
+    is_long = (F.col("size") > 0) & (F.col("__class") > size_class(F.col("target") * LONG))
+    numbered = joined.withColumns({"__number": number, "__share": share, "__long": is_long})
+
+    long = numbered.where("__long").select(
+        F.col("__source").alias("source"), F.col("__number").alias("number"), "size", F.col("__share").alias("share")
+    )
+    source_type = long.schema["source"].dataType.simpleString()
+    whole = cut_lineage(
+        long.groupBy("source").applyInPandas(_whole_copies(most), f"source {source_type}, number long, size long, whole long"),
+        "long-documents",
+    )
+    settled = whole.groupBy("source").agg(F.sum("size").alias("long_size"), F.sum(F.col("whole") * F.col("size")).alias("long_taken"))
+    rest = (F.col("target") - F.coalesce("long_taken", F.lit(0))) / (F.col("source_size") - F.coalesce("long_size", F.lit(0)))
+    rest = F.when(F.col("source_size") > F.coalesce("long_size", F.lit(0)), F.greatest(F.lit(0.0), F.least(F.lit(float(most)), rest)))
+    shares = targets.join(settled.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")), "left").select(
+        F.col("source").alias("__of"), F.coalesce(rest, F.lit(0.0)).alias("__rest"), F.coalesce("long_taken", F.lit(0)).alias("__taken")
+    )
+    shared = numbered.join(shares, F.col("__source").eqNullSafe(F.col("__of")))
+
     offsets = [random.Random(seed * OFFSETS + i).random() for i in range(OFFSETS)]
     misses = [
-        F.struct(F.abs(F.sum(F.col("size") * _copies(F.lit(u))) - F.first("target")).alias("miss"), F.lit(u).alias("offset"))
+        F.struct(
+            F.abs(F.sum(F.when(F.col("__long"), 0).otherwise(F.col("size") * _copies(F.lit(u)))) + F.first("__taken") - F.first("target")).alias("miss"),
+            F.lit(u).alias("offset"),
+        )
         for u in offsets
     ]
-    best = numbered.groupBy("__source").agg(F.array_min(F.array(*misses))["offset"].alias("__offset"))
+    best = shared.groupBy("__source").agg(F.array_min(F.array(*misses))["offset"].alias("__offset"))
+    chosen = whole.select(F.col("source").alias("__long_source"), F.col("number").alias("__long_number"), F.col("whole").alias("__whole"))
     return (
-        numbered.alias("n")
+        shared.alias("n")
         .join(best.alias("b"), F.col("n.__source").eqNullSafe(F.col("b.__source")))
-        .withColumn("copies", _copies(F.col("__offset")))
+        .join(
+            chosen,
+            F.col("n.__source").eqNullSafe(F.col("__long_source")) & (F.col("__number") == F.col("__long_number")),
+            "left",
+        )
+        .withColumn("copies", F.when(F.col("__long"), F.col("__whole")).otherwise(_copies(F.col("__offset"))))
         .select(*columns, "size", "source_size", "target", "copies")
     )
 
@@ -118,7 +178,7 @@ def mix_sources(
 def _copies(offset: Column) -> Column:
     """Whole numbers crossed between the running sums before and after a document."""
     def upto(n):
-        return F.floor(n * F.col("__share") + offset)
+        return F.floor(n * F.col("__rest") + offset)
 
     return upto(F.col("__number")) - upto(F.col("__number") - 1)
 

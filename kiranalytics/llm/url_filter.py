@@ -88,19 +88,19 @@ def judge_urls(pages: DataFrame, rules: DataFrame, listed: DataFrame, url: str =
         possible_hits(fitting, "key", bloom_filter(named, "rule"))
         .join(named, F.col("key") == F.col("rule"))
         .groupBy("host", "path")
-        .agg(F.max_by(F.struct("rule", "rule_verdict"), F.length("rule")).alias("best"))
+        .agg(F.max_by(F.struct("rule", "rule_verdict"), F.length("rule")).alias("__best"))
     )
 
     addresses = listed.select(canonical_url(F.col("url")).alias("address")).where(F.col("address").isNotNull()).distinct()
-    seen = parts.select(F.col(url).alias("spelling"), canonical_url(F.col(url)).alias("address")).distinct()
+    seen = parts.select(F.col(url).alias("__spelling"), canonical_url(F.col(url)).alias("address")).distinct()
     on_list = (
         possible_hits(seen, "address", bloom_filter(addresses, "address"))
         .join(addresses, "address", "left_semi")
-        .select("spelling", F.lit(True).alias("listed"))
+        .select("__spelling", F.lit(True).alias("listed"))
     )
-    judged = parts.join(ruled, ["host", "path"], "left").join(on_list, F.col(url) == F.col("spelling"), "left")
+    judged = parts.join(ruled, ["host", "path"], "left").join(on_list, F.col(url) == F.col("__spelling"), "left")
     hit = F.coalesce("listed", F.lit(False))
     return judged.select(
-        *columns, "host", "path", F.col("best.rule").alias("rule"), hit.alias("listed"),
-        F.coalesce("best.rule_verdict", F.when(hit, F.lit("block")).otherwise(F.lit("allow"))).alias("verdict"),
+        *columns, "host", "path", F.col("__best.rule").alias("rule"), hit.alias("listed"),
+        F.coalesce("__best.rule_verdict", F.when(hit, F.lit("block")).otherwise(F.lit("allow"))).alias("verdict"),
     )
