@@ -118,13 +118,14 @@ def mix_sources(
         "__salt": F.pmod(F.xxhash64(*order), F.lit(SALTS)).cast("int"),
     })
     chunk = ["__source", "__class", "__salt"]
-    counts = sized.groupBy(F.col(source).alias("__source"), "__class", "__salt").agg(
-        F.count(F.lit(1)).alias("__rows"), F.sum("size").alias("size")
+    counts = cut_lineage(
+        sized.groupBy(F.col(source).alias("__source"), "__class", "__salt").agg(F.count(F.lit(1)).alias("__rows"), F.sum("size").alias("size")),
+        "mix-chunks",
     )
     earlier = Window.partitionBy("__source").orderBy("__class", "__salt").rowsBetween(Window.unboundedPreceding, -1)
     targets = source_targets(counts.select(F.col("__source").alias("source"), "size"), weights, most)
     starts = counts.withColumn("__before", F.coalesce(F.sum("__rows").over(earlier), F.lit(0))).drop("size", "__rows")
-    starts = starts.join(targets, F.col("__source").eqNullSafe(F.col("source"))).drop("source")
+    starts = cut_lineage(starts.join(targets, F.col("__source").eqNullSafe(F.col("source"))).drop("source"), "mix-starts")
 
     same = F.col(f"docs.{source}").eqNullSafe(F.col("starts.__source"))
     same = same & (F.col("docs.__class") == F.col("starts.__class")) & (F.col("docs.__salt") == F.col("starts.__salt"))
@@ -136,7 +137,8 @@ def mix_sources(
     is_long = (F.col("size") > 0) & (F.col("__class") > size_class(F.col("target") * LONG))
     numbered = joined.withColumns({"__number": number, "__share": share, "__long": is_long})
 
-    long = numbered.where("__long").select(
+    slim = cut_lineage(numbered.select("__source", "__number", "__share", "__long", "size", "target", "source_size"), "mix-sizes")
+    long = slim.where("__long").select(
         F.col("__source").alias("source"), F.col("__number").alias("number"), "size", F.col("__share").alias("share")
     )
     source_type = long.schema["source"].dataType.simpleString()
@@ -145,31 +147,31 @@ def mix_sources(
         "long-documents",
     )
     settled = whole.groupBy("source").agg(F.sum("size").alias("long_size"), F.sum(F.col("whole") * F.col("size")).alias("long_taken"))
-    rest = (F.col("target") - F.coalesce("long_taken", F.lit(0))) / (F.col("source_size") - F.coalesce("long_size", F.lit(0)))
-    rest = F.when(F.col("source_size") > F.coalesce("long_size", F.lit(0)), F.greatest(F.lit(0.0), F.least(F.lit(float(most)), rest)))
-    shares = targets.join(settled.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")), "left").select(
-        F.col("source").alias("__of"), F.coalesce(rest, F.lit(0.0)).alias("__rest"), F.coalesce("long_taken", F.lit(0)).alias("__taken")
+    short_size = F.col("source_size") - F.coalesce("long_size", F.lit(0))
+    missing = F.col("target") - F.coalesce("long_taken", F.lit(0))
+    rest = F.when(short_size > 0, F.greatest(F.lit(0.0), F.least(F.lit(float(most)), missing / short_size))).otherwise(0.0)
+    shares = cut_lineage(
+        targets.join(settled.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")), "left").select(
+            F.col("source").alias("__of"), rest.alias("__rest"), missing.alias("__missing")
+        ),
+        "mix-shares",
     )
-    shared = numbered.join(shares, F.col("__source").eqNullSafe(F.col("__of")))
 
     offsets = [random.Random(seed * OFFSETS + i).random() for i in range(OFFSETS)]
     misses = [
-        F.struct(
-            F.abs(F.sum(F.when(F.col("__long"), 0).otherwise(F.col("size") * _copies(F.lit(u)))) + F.first("__taken") - F.first("target")).alias("miss"),
-            F.lit(u).alias("offset"),
-        )
+        F.struct(F.abs(F.sum(F.col("size") * _copies(F.lit(u))) - F.first("__missing")).alias("miss"), F.lit(u).alias("offset"))
         for u in offsets
     ]
-    best = shared.groupBy("__source").agg(F.array_min(F.array(*misses))["offset"].alias("__offset"))
+    of_source = F.col("__source").eqNullSafe(F.col("__of"))
+    best = slim.where("not __long").join(shares, of_source).groupBy("__of", "__rest").agg(
+        F.array_min(F.array(*misses))["offset"].alias("__offset")
+    )
+    best = cut_lineage(best, "mix-offsets")
     chosen = whole.select(F.col("source").alias("__long_source"), F.col("number").alias("__long_number"), F.col("whole").alias("__whole"))
+    is_chosen = F.col("__source").eqNullSafe(F.col("__long_source")) & (F.col("__number") == F.col("__long_number"))
     return (
-        shared.alias("n")
-        .join(best.alias("b"), F.col("n.__source").eqNullSafe(F.col("b.__source")))
-        .join(
-            chosen,
-            F.col("n.__source").eqNullSafe(F.col("__long_source")) & (F.col("__number") == F.col("__long_number")),
-            "left",
-        )
+        numbered.join(best, of_source, "left")
+        .join(chosen, is_chosen, "left")
         .withColumn("copies", F.when(F.col("__long"), F.col("__whole")).otherwise(_copies(F.col("__offset"))))
         .select(*columns, "size", "source_size", "target", "copies")
     )
