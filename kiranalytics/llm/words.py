@@ -114,8 +114,8 @@ def _hand_back_memory() -> None:
         trim(0)
 
 
-def slices(column: pa.Array) -> Iterator[pa.Array]:
-    """Cut a text column so that each part holds about ``SLICE_BYTES`` of text, or one row.
+def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """Cut a text column so that each part holds about ``size`` bytes of text, or one row.
 
     What was freed since the last column is handed back first.
     """
@@ -123,6 +123,6 @@ def slices(column: pa.Array) -> Iterator[pa.Array]:
     _, offsets = text_buffer(column)
     at = 0
     while at < len(column):
-        end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + SLICE_BYTES, "right")) - 1)
+        end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, "right")) - 1)
         yield column.slice(at, end - at)
         at = end
