@@ -16,6 +16,9 @@ from kiranalytics import config
 # Unicode space characters.
 _WS = r"(?U)\s"
 
+# The same characters, listed: trimming by a list is several times faster than by a pattern.
+_WS_CHARS = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+
 MICROS_PER_DAY = 86_400_000_000
 
 
@@ -25,7 +28,7 @@ def _col(c) -> Column:
 
 def trim_ws(c) -> Column:
     """Strip leading and trailing white space (not only blanks, as ``trim`` does)."""
-    return F.regexp_replace(_col(c), rf"^{_WS}+|{_WS}+$", "")
+    return F.trim(_col(c), F.lit(_WS_CHARS))
 
 
 def blank_to_empty(c) -> Column:
@@ -71,8 +74,15 @@ def time_layout(t) -> Column:
 
 
 def time_parts(t) -> Column:
-    """The numeric fields of a time text, split at its separators."""
-    return F.split(_col(t), r"[-/T:. ]")
+    """The numeric fields of a time text, split at its separators; the seventh is the fraction of a second.
+
+    ``transform`` also ends Spark's fused code here. Without it, validation becomes one method
+    that is too long for the JVM to compile, and takes twice as long.
+    """
+    return F.transform(
+        F.split(_col(t), r"[-/T:. ]"),
+        lambda field, i: F.when(i < 6, field).otherwise(F.concat(F.lit("0."), field)).try_cast("decimal(10,6)"),
+    )
 
 
 def time_from_parts(layout, parts) -> Column:
@@ -84,7 +94,7 @@ def time_from_parts(layout, parts) -> Column:
     parts = _col(parts)
 
     def part(i):
-        return F.try_element_at(parts, F.lit(i)).try_cast("int")
+        return F.try_element_at(parts, F.lit(i)).cast("int")
 
     day_first = layout.isin("dmy_dash_hms", "dmy_slash_hms")
     year = F.when(day_first, part(3)).otherwise(part(1))
@@ -94,10 +104,7 @@ def time_from_parts(layout, parts) -> Column:
     hour = F.when(has_time, part(4)).otherwise(F.lit(0))
     minute = F.when(has_time, part(5)).otherwise(F.lit(0))
     second = F.when(has_time, part(6)).otherwise(F.lit(0))
-    frac_text = F.when(layout == "ymd_t_hms_frac", F.try_element_at(parts, F.lit(7)))
-    fraction = F.coalesce(
-        F.concat(F.lit("0."), frac_text).try_cast("decimal(7,6)"), F.lit(0).cast("decimal(7,6)")
-    )
+    fraction = F.coalesce(F.try_element_at(parts, F.lit(7)), F.lit(0))
     seconds = (second.cast("decimal(8,6)") + fraction).cast("decimal(8,6)")
     valid = layout.isNotNull() & (hour <= 23) & (minute <= 59) & (second <= 59)
     return F.when(

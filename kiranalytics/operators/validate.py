@@ -23,19 +23,14 @@ ORDER_FIELDS = ["order_id", "mobile_number", "order_date_time", "sku_id", "sku_c
 ERROR_TYPE = "struct<field:string,code:string,value:string>"
 
 
-def _no_errors() -> F.Column:
-    return F.array().cast(f"array<{ERROR_TYPE}>")
-
-
 def _error(field: str, code: str, cond, value) -> F.Column:
-    """A one-element error array when ``cond`` holds, else an empty one."""
-    err = F.struct(F.lit(field).alias("field"), F.lit(code).alias("code"), value.cast("string").alias("value"))
-    return F.when(cond, F.array(err)).otherwise(_no_errors())
+    """An error when ``cond`` holds, else null."""
+    return F.when(cond, F.struct(F.lit(field).alias("field"), F.lit(code).alias("code"), value.cast("string").alias("value")))
 
 
 def _error_list(errors: list) -> F.Column:
-    """Concatenate conditional error arrays (stays in generated code, unlike ``array_compact``)."""
-    return F.concat(*errors)
+    """The errors that apply. ``filter`` keeps their many conditions out of Spark's fused code, see ``time_parts``."""
+    return F.filter(F.array(*errors), lambda error: error.isNotNull()).cast(f"array<{ERROR_TYPE}>")
 
 
 def _checks(field: str, raw, trimmed, invalid) -> list:
@@ -164,7 +159,12 @@ def clean_orders(rows: DataFrame) -> DataFrame:
 
 
 def rejects_of(validated: DataFrame, feed: str) -> DataFrame:
-    return validated.select(F.lit(feed).alias("feed"), *_positions(validated), F.inline("errors"))
+    """One row per error of a validated feed.
+
+    The outer form keeps the optimizer from adding a filter on the errors, which would repeat every rule at the scan.
+    """
+    errors = validated.select(F.lit(feed).alias("feed"), *_positions(validated), F.inline_outer("errors"))
+    return errors.where(F.col("code").isNotNull())
 
 
 def rejected_records(customer_rows: DataFrame, order_rows: DataFrame, regions=config.REGIONS) -> DataFrame:
