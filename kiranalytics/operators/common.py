@@ -90,6 +90,34 @@ def with_region(per_mobile: DataFrame, customers: DataFrame, unknown: str | None
     return out
 
 
+#: Rows of one mobile that a join leaves to one task, and how many mobiles it tests for more.
+ROWS_PER_TASK, MOST_HOT = 1_000_000, 1_000
+
+
+def hot_mobiles(rows: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Mobiles on more than ``rows_per_task`` rows, with the number of ``pieces`` to deal their rows into.
+
+    A sketch finds the most frequent mobiles in one pass, at most ``MOST_HOT`` of them. Its counts are
+    estimates, which decide only how evenly a join spreads.
+    """
+    top = rows.where(F.col("mobile_number").isNotNull()).agg(F.expr(f"approx_top_k(mobile_number, {MOST_HOT})").alias("top"))
+    return top.select(F.inline("top")).where(F.col("count") > rows_per_task).select(
+        F.col("item").alias("mobile_number"), F.ceil(F.col("count") / rows_per_task).cast("int").alias("pieces"))
+
+
+def join_by_mobile(rows: DataFrame, lookup: DataFrame, spread_by: list[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Left join of many ``rows`` with a ``lookup`` by mobile, in which no task gets all rows of a frequent mobile.
+
+    The rows of a frequent mobile are dealt into pieces by their ``spread_by`` columns, and its lookup
+    rows are repeated for every piece. Results are those of a plain left join.
+    """
+    hot = F.broadcast(hot_mobiles(rows, rows_per_task))  # at most MOST_HOT rows
+    pieces = F.coalesce("pieces", F.lit(1))
+    dealt = rows.join(hot, "mobile_number", "left").withColumn("piece", F.pmod(F.xxhash64(*spread_by), pieces).cast("int")).drop("pieces")
+    repeated = lookup.join(hot, "mobile_number", "left").withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1))).drop("pieces")
+    return dealt.join(repeated, ["mobile_number", "piece"], "left").drop("piece")
+
+
 def orders_since(orders: DataFrame, as_of, days: int) -> DataFrame:
     """Orders at or after ``as_of`` - ``days`` days, with no upper bound."""
     return orders.filter(F.col("order_date_time") >= cutoff_lit(as_of, days))

@@ -14,20 +14,19 @@ from pyspark.sql import functions as F
 
 from kiranalytics.config import ts
 from kiranalytics.functions import scalars as S
-from kiranalytics.operators.common import cutoff_lit, ts_lit
+from kiranalytics.operators.common import cutoff_lit, join_by_mobile, ts_lit
 from kiranalytics.sources.tables import ORDER_COLUMNS
 
 
 def enrich_orders(orders: DataFrame, customers: DataFrame, as_of) -> DataFrame:
     """Every order with its customer's id, name and region, age in days, SKU category, month and year.
 
-    A plain left join on mobile: orders without a customer keep null customer
+    A left join on mobile: orders without a customer keep null customer
     columns, and a mobile shared by several customers repeats the order once
-    per customer. With adaptive execution on, a hot mobile's partition is split
-    by the skew-join rule rather than processed by one task.
+    per customer. The orders of a frequent mobile are spread over several tasks.
     """
     cust = customers.select("mobile_number", "customer_id", "customer_name", "region")
-    j = orders.select(*ORDER_COLUMNS).join(cust, "mobile_number", "left")
+    j = join_by_mobile(orders.select(*ORDER_COLUMNS), cust, ["order_id"])
     return j.select(
         "order_id",
         "mobile_number",
@@ -59,7 +58,8 @@ def foreign_key_check(clean_orders: DataFrame, known: DataFrame) -> DataFrame:
     ``known`` holds each mobile once, so no line is lost or doubled.
     """
     flag = known.select("mobile_number", F.lit(True).alias("known"))
-    return clean_orders.join(flag, "mobile_number", "left").select(
+    lines = clean_orders.select("delivery_date", "source_file", "line_no", "order_id", "mobile_number")
+    return join_by_mobile(lines, flag, ["source_file", "line_no"]).select(
         "delivery_date",
         "source_file",
         "line_no",
@@ -70,15 +70,15 @@ def foreign_key_check(clean_orders: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def orphan_mobiles(clean_orders: DataFrame, known: DataFrame) -> DataFrame:
-    """Distinct order mobiles with no known customer, with their line and order counts."""
-    per_order = (
-        clean_orders.join(known, "mobile_number", "left_anti")
-        .groupBy("mobile_number", "order_id")
-        .agg(F.count(F.lit(1)).alias("lines"))
-    )
-    return per_order.groupBy("mobile_number").agg(
+    """Distinct order mobiles with no known customer, with their line and order counts.
+
+    Lines are counted per mobile before the join, which then has one row per mobile.
+    """
+    per_order = clean_orders.groupBy("mobile_number", "order_id").agg(F.count(F.lit(1)).alias("lines"))
+    per_mobile = per_order.groupBy("mobile_number").agg(
         F.sum("lines").cast("bigint").alias("order_lines"), F.count(F.lit(1)).alias("orders")
     )
+    return per_mobile.join(known, "mobile_number", "left_anti")
 
 
 def customers_without_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
