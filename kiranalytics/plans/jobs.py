@@ -256,24 +256,29 @@ def customer_spend(spark: SparkSession, base_dir: str, as_of=KPI_AS_OF, days=30)
     return T.customer_spend(t.order_history, t.customer_master, as_of, days)
 
 
+def _stored_spend(spark, base_dir, as_of, days) -> DataFrame:
+    """Spend per customer, written once for results that read it several times."""
+    return cut_lineage(customer_spend(spark, base_dir, as_of, days), "customer_spend")
+
+
 def top_customers(spark: SparkSession, base_dir: str, as_of=KPI_AS_OF, days=30, top_n=10) -> DataFrame:
     return T.top_customers(customer_spend(spark, base_dir, as_of, days), top_n)
 
 
 def spending_summary(spark: SparkSession, base_dir: str, as_of=KPI_AS_OF, days=30) -> DataFrame:
-    return T.spending_summary(customer_spend(spark, base_dir, as_of, days))
+    return T.spending_summary(_stored_spend(spark, base_dir, as_of, days))
 
 
 def top_decile_share(spark: SparkSession, base_dir: str, as_of=KPI_AS_OF, days=30) -> DataFrame:
-    return T.top_decile_share(customer_spend(spark, base_dir, as_of, days))
+    return T.top_decile_share(_stored_spend(spark, base_dir, as_of, days))
 
 
 def customer_segments(spark: SparkSession, base_dir: str, as_of=KPI_AS_OF, days=30) -> DataFrame:
-    return T.customer_segments(customer_spend(spark, base_dir, as_of, days))
+    return T.customer_segments(_stored_spend(spark, base_dir, as_of, days))
 
 
 def segment_stats(spark: SparkSession, base_dir: str, as_of=KPI_AS_OF, days=30) -> DataFrame:
-    spend = customer_spend(spark, base_dir, as_of, days)
+    spend = _stored_spend(spark, base_dir, as_of, days)
     th = T.segment_thresholds(spend)
     return T.segment_stats(T.customer_segments(spend, th), th)
 
@@ -412,7 +417,7 @@ def dashboard_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 def executive_summary(spark: SparkSession, base_dir: str, as_of=KPI_AS_OF, days=30) -> DataFrame:
     t = Tables(spark, base_dir)
     monthly = monthly_trends(spark, base_dir)
-    spend = customer_spend(spark, base_dir, as_of, days)
+    spend = _stored_spend(spark, base_dir, as_of, days)
     th = T.segment_thresholds(spend)
     return C.executive_summary(
         t.customer_master,
