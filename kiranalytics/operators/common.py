@@ -81,6 +81,16 @@ def mobile_rollup(orders: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+MONTH_SUMS = "year int, month int, mobile_number string, order_count bigint, total_spent decimal(28,2)"
+
+
+def month_sums(orders: DataFrame) -> DataFrame:
+    """Orders and spend per calendar month and mobile, from which the table-path KPIs can be put together."""
+    time = F.col("order_date_time")
+    return orders.groupBy(F.year(time).alias("year"), F.month(time).alias("month"), "mobile_number").agg(
+        F.count(F.lit(1)).alias("order_count"), money_sum(F.sum("total_amount")).alias("total_spent"))
+
+
 def with_region(per_mobile: DataFrame, customers: DataFrame, unknown: str | None = config.UNKNOWN) -> DataFrame:
     """Attach each mobile's customer region; unmatched mobiles get ``unknown``."""
     lookup = customer_by_mobile(customers).select("mobile_number", "region")

@@ -20,6 +20,7 @@ from kiranalytics.operators.common import (
     std_or_zero,
     with_region,
 )
+from kiranalytics.operators.repeat import mobile_order_totals
 
 
 def _share(c: str) -> F.Column:
@@ -183,12 +184,16 @@ def compare_regions(regional: DataFrame, region1: str = "North", region2: str =
 
 def regional_revenue_table(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Inner join of customers and their orders; per region customers, orders, revenue, share."""
-    per_mobile = orders.groupBy("mobile_number").agg(F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("s1"))
-    joined = customers.select("customer_id", "mobile_number", "region").join(per_mobile, "mobile_number", "inner")
+    return regional_revenue_of(mobile_order_totals(orders), customers)
+
+
+def regional_revenue_of(totals: DataFrame, customers: DataFrame) -> DataFrame:
+    """:func:`regional_revenue_table` from the orders and spend per mobile."""
+    joined = customers.select("customer_id", "mobile_number", "region").join(totals, "mobile_number", "inner")
     r = joined.groupBy("region").agg(
         F.count_distinct("customer_id").alias("customer_count"),
-        F.sum("n").cast("bigint").alias("order_count"),
-        money_sum(F.sum("s1")).alias("total_revenue"),
+        F.sum("order_count").cast("bigint").alias("order_count"),
+        money_sum(F.sum("total_spent")).alias("total_revenue"),
     )
     return r.select(
         "region",

@@ -74,7 +74,11 @@ def repeat_by_region(repeat: DataFrame) -> DataFrame:
 
 def repeat_customers_table(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Stored customers with more than one joined order (inner join on mobile)."""
-    totals = mobile_order_totals(orders)
+    return repeat_customers_of(mobile_order_totals(orders), customers)
+
+
+def repeat_customers_of(totals: DataFrame, customers: DataFrame) -> DataFrame:
+    """:func:`repeat_customers_table` from the orders and spend per mobile."""
     return (
         customers.select("customer_id", "customer_name", "mobile_number", "region")
         .join(totals, "mobile_number", "inner")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kiranalytics.functions import scalars as S
-from kiranalytics.operators.common import merged_moments, moments, money_sum, std_or_zero
+from kiranalytics.operators.common import merged_moments, moments, money_sum, month_sums, std_or_zero
 
 
 def _period_rollup(orders: DataFrame, *keys) -> DataFrame:
@@ -155,21 +155,24 @@ def quarterly_trends(orders: DataFrame) -> DataFrame:
 
 def monthly_trends_table(orders: DataFrame) -> DataFrame:
     """Per (year, month): 'July 2025' label, orders, revenue, customers and average order."""
-    m = orders.select(
-        F.year("order_date_time").alias("year"),
-        F.month("order_date_time").alias("month"),
-        "mobile_number",
-        "total_amount",
+    return monthly_trends_of(month_sums(orders))
+
+
+def monthly_trends_of(sums: DataFrame) -> DataFrame:
+    """:func:`monthly_trends_table` from the orders and spend per month and mobile."""
+    months = sums.groupBy("year", "month").agg(
+        F.sum("order_count").cast("bigint").alias("order_count"),
+        money_sum(F.sum("total_spent")).alias("total_revenue"),
+        F.count(F.lit(1)).alias("unique_customers"),
     )
-    r = _period_rollup(m, "year", "month")
-    return r.select(
-        F.col("year").cast("int").alias("year"),
-        F.col("month").cast("int").alias("month"),
+    return months.select(
+        "year",
+        "month",
         F.date_format(F.make_date("year", "month", F.lit(1)), "MMMM yyyy").alias("month_name"),
-        F.col("n").alias("order_count"),
-        money_sum("s1").alias("total_revenue"),
-        F.col("customers").alias("unique_customers"),
-        (F.col("s1").cast("double") / F.col("n")).alias("avg_order_value"),
+        "order_count",
+        "total_revenue",
+        "unique_customers",
+        (F.col("total_revenue").cast("double") / F.col("order_count")).alias("avg_order_value"),
     )
 
 

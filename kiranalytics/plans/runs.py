@@ -24,6 +24,7 @@ from kiranalytics.operators import repeat as R
 from kiranalytics.operators import trends as M
 from kiranalytics.operators import validate as V
 from kiranalytics.operators import value as T
+from kiranalytics.operators.common import money_sum
 from kiranalytics.plans import jobs
 from kiranalytics.plans.loads import QUARANTINE, conflicts, load_deliveries, rejects
 from kiranalytics.sources import feeds, sinks
@@ -291,20 +292,27 @@ def apply_retention(spark: SparkSession, base_dir: str, as_of=jobs.KPI_AS_OF, da
 
 
 def kpi_snapshot(spark: SparkSession, base_dir: str, as_of=jobs.KPI_AS_OF, out_dir: str | None = None) -> DataFrame:
-    """Today's four table-path KPIs appended to the snapshot table; returns the rows appended."""
+    """Today's four table-path KPIs appended to the snapshot table; returns the rows appended.
+
+    They are put together from sums per month and mobile, which are kept: a later snapshot
+    reads only orders of months that changed since, and of the last 30 days.
+    """
     store = _store(spark, base_dir, out_dir, "kpi_snapshot")
-    o, c, stored = store.orders(), store.customers(), store.read_all(KPIS)
+    sums, parts = store.sum_orders()
+    totals = sums.groupBy("mobile_number").agg(
+        F.sum("order_count").cast("bigint").alias("order_count"), money_sum(F.sum("total_spent")).alias("total_spent"))
+    c, stored = store.customers(), store.read_all(KPIS)
     recent = store.orders(since=ts(as_of) - dt.timedelta(days=30))
     rows = [
-        W.kpi_rows("repeat_customers", R.repeat_customers_table(o, c), "total_spent",
+        W.kpi_rows("repeat_customers", R.repeat_customers_of(totals, c), "total_spent",
                    [F.desc("order_count"), "customer_id"], as_of),
-        W.kpi_rows("monthly_trends", M.monthly_trends_table(o), "total_revenue", ["year", "month"], as_of),
-        W.kpi_rows("regional_revenue", G.regional_revenue_table(o, c), "total_revenue",
+        W.kpi_rows("monthly_trends", M.monthly_trends_of(sums), "total_revenue", ["year", "month"], as_of),
+        W.kpi_rows("regional_revenue", G.regional_revenue_of(totals, c), "total_revenue",
                    [F.desc("total_revenue"), "region"], as_of),
         W.kpi_rows("top_spenders", T.top_spenders_table(recent, c, as_of), "recent_total_spent", ["rank"], as_of),
     ]
     new = cut_lineage(W.kpi_snapshot(stored, rows, as_of), "kpi_snapshot_rows")
-    store.commit(**{KPIS: store.append(KPIS, new)})
+    store.commit(**parts, **{KPIS: store.append(KPIS, new)})
     return new
 
 

@@ -9,6 +9,8 @@ published consists of the stored table it starts from.
   row with its key. After ``MOST_LAYERS`` layers the table is written as a whole.
 - Orders are one part per calendar month with its first and last order time. A change
   writes only the months that gain or lose an order; a time window reads only its months.
+- Order sums have a part per part of the orders, which names it as its source, so only
+  months that changed are summed again.
 - Other tables only grow, by one part per run.
 
 One run at a time may write to a store.
@@ -26,7 +28,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiranalytics.operators.common import ts_lit
+from kiranalytics.operators.common import MONTH_SUMS, month_sums, ts_lit
 from kiranalytics.sources.sinks import path_exists
 from kiranalytics.sources.tables import SCHEMAS, read_typed, table_path
 
@@ -34,21 +36,22 @@ MOST_LAYERS = 16
 
 UNDATED = "undated"
 
-CUSTOMERS, ORDERS, KPIS = "customer_master", "order_history", "kpi_summary"
+CUSTOMERS, ORDERS, KPIS, ORDER_SUMS = "customer_master", "order_history", "kpi_summary", "order_sums"
 
 _COMMIT = "number long, table string, place int, path string, month string, rows long, " \
-    "first timestamp_ntz, last timestamp_ntz"
+    "first timestamp_ntz, last timestamp_ntz, source string"
 
 
 @dataclass(frozen=True)
 class Part:
-    """A folder of rows. With a ``month``, only that month's rows in it count."""
+    """A folder of rows. With a ``month``, only that month's rows in it count; ``source`` is the part it was summed from."""
 
     path: str
     month: str | None = None
     rows: int | None = None
     first: dt.datetime | None = None
     last: dt.datetime | None = None
+    source: str | None = None
 
     @property
     def is_month_folder(self) -> bool:
@@ -92,7 +95,7 @@ class Store:
         number = log.agg(F.max("number")).first()[0]
         tables: dict[str, list[Part]] = {}
         for row in log.where(F.col("number") == number).orderBy("table", "place").collect():  # one row per part
-            tables.setdefault(row.table, []).append(Part(row.path, row.month, row.rows, row["first"], row.last))
+            tables.setdefault(row.table, []).append(Part(row.path, row.month, row.rows, row["first"], row.last, row.source))
         return number, tables
 
     def parts(self, table: str) -> list[Part]:
@@ -212,3 +215,21 @@ class Store:
         rest = self.read_months(split).where(F.col("order_date_time") >= ts_lit(cutoff))
         written = self.write_months(rest) if split else []
         return written + kept, sum(p.rows for p in parts) - sum(p.rows for p in written + kept)
+
+    def sum_orders(self) -> tuple[DataFrame, dict[str, list[Part]]]:
+        """Orders and spend per month and mobile, and the parts to commit so that the next call reads only changed months.
+
+        The orders are committed along with their sums: from then on their parts don't change.
+        """
+        orders = self.parts(ORDERS)
+        sources = {(p.path, p.month) for p in orders}
+        sums = [p for p in self.parts(ORDER_SUMS) if (p.source, p.month) in sources]
+        known = {(p.source, p.month) for p in sums}
+        new = {p.month: p.path for p in orders if (p.path, p.month) not in known}
+        if new:
+            rows = month_sums(self.read_months([p for p in orders if p.month in new]))
+            month = F.date_format(F.make_date("year", "month", F.lit(1)), "yyyy-MM")
+            path = self.write(ORDER_SUMS, rows.withColumn("order_month", F.coalesce(month, F.lit(UNDATED))), "order_month")
+            sums += [Part(f"{path}/order_month={month}", month, source=source) for month, source in new.items()]
+        found = self.spark.read.schema(MONTH_SUMS).parquet(*(p.path for p in sums)) if sums else self.spark.createDataFrame([], MONTH_SUMS)
+        return found, {ORDERS: orders, ORDER_SUMS: sums}

@@ -9,9 +9,10 @@ import pytest
 
 from helpers import plain_upsert
 from kiranalytics.operators import maintenance as W
+from kiranalytics.operators import trends as M
 from kiranalytics.plans import jobs, runs
-from kiranalytics.sources.store import ORDERS, Store
-from kiranalytics.sources.tables import CUSTOMER_MASTER, ORDER_HISTORY
+from kiranalytics.sources.store import ORDER_SUMS, ORDERS, Store
+from kiranalytics.sources.tables import CUSTOMER_MASTER, KPI_SUMMARY, ORDER_HISTORY
 
 T0, AS_OF = dt.datetime(2025, 1, 1), dt.datetime(2026, 2, 1)
 BATCH = "delivery_date date, source_file string, line_no int, customer_id string, customer_name string, " \
@@ -63,6 +64,30 @@ def test_retention_drops_months_and_writes_the_one_of_the_cutoff(spark, store):
     assert store.drop_orders_before(dt.datetime(2025, 4, 1)) == ([p for p in store.parts(ORDERS) if p.month > "2025-03"], 6)
 
 
+def test_a_snapshot_sums_only_changed_months_and_equals_a_full_one(spark, store, tmp_path):
+    base = str(tmp_path)
+    old = [(1, "top_spenders", T0, None, 1, 1.0, None, T0)]
+    spark.createDataFrame(old, KPI_SUMMARY).write.parquet(f"{base}/kpi_summary.parquet")
+    runs.kpi_snapshot(spark, base, dt.datetime(2025, 7, 1), store.root)
+    before = {p.month: p.path for p in store.parts(ORDER_SUMS)}
+    changes = [order(0, dt.datetime(2025, 3, 5), 7), order(99, dt.datetime(2025, 8, 1)), order(100, None)]
+    changes = spark.createDataFrame(changes, ORDER_HISTORY)
+    store.commit(**{ORDERS: store.change_orders(changes, store.orders().where("order_id = 'ORD-0'"))})
+    runs.kpi_snapshot(spark, base, dt.datetime(2025, 7, 2), store.root)
+    after = {p.month: p.path for p in store.parts(ORDER_SUMS)}
+    assert {m for m in after if after[m] != before.get(m)} == {"2025-01", "2025-03", "2025-08", "undated"}
+
+    whole = M.monthly_trends_table(store.orders())
+    assert sorted(map(str, M.monthly_trends_of(store.sum_orders()[0]).collect())) == sorted(map(str, whole.collect()))
+    # The same tables without kept sums give the same rows.
+    store.orders().write.parquet(f"{base}/whole/order_history.parquet")
+    store.customers().write.parquet(f"{base}/whole/customer_master.parquet")
+    spark.createDataFrame(old, KPI_SUMMARY).write.parquet(f"{base}/whole/kpi_summary.parquet")
+    fresh = runs.kpi_snapshot(spark, f"{base}/whole", dt.datetime(2025, 7, 2), f"{base}/other")
+    kept = store.read_all("kpi_summary").where("calculation_date = timestamp_ntz'2025-07-02'")
+    assert kept.count() == 4 and sorted(map(str, kept.drop("id").collect())) == sorted(map(str, fresh.drop("id").collect()))
+
+
 def test_layers_replace_rows_until_the_table_is_written_whole(spark, store, monkeypatch):
     monkeypatch.setattr("kiranalytics.sources.store.MOST_LAYERS", 3)
     for i in range(5):
