@@ -46,7 +46,7 @@ _COMMIT = "number long, table string, place int, path string, month string, rows
 class Part:
     """A folder of rows. With a ``month``, only that month's rows in it count; ``source`` is the part it was summed from."""
 
-    path: str
+    path: str | None
     month: str | None = None
     rows: int | None = None
     first: dt.datetime | None = None
@@ -95,7 +95,9 @@ class Store:
         number = log.agg(F.max("number")).first()[0]
         tables: dict[str, list[Part]] = {}
         for row in log.where(F.col("number") == number).orderBy("table", "place").collect():  # one row per part
-            tables.setdefault(row.table, []).append(Part(row.path, row.month, row.rows, row["first"], row.last, row.source))
+            parts = tables.setdefault(row.table, [])
+            if row.path is not None:
+                parts.append(Part(row.path, row.month, row.rows, row["first"], row.last, row.source))
         return number, tables
 
     def parts(self, table: str) -> list[Part]:
@@ -109,9 +111,10 @@ class Store:
         return [Part(path)] if table in SCHEMAS else []
 
     def commit(self, **tables: list[Part]) -> None:
-        """Publish the given parts; tables that are not named keep theirs."""
+        """Publish the given parts; tables that are not named keep theirs. A table without parts is listed as empty."""
         number, known = self._last_commit()
-        rows = [(number + 1, table, i, *astuple(part)) for table, parts in (known | tables).items() for i, part in enumerate(parts)]
+        rows = [(number + 1, table, i, *astuple(part)) for table, parts in (known | tables).items()
+                for i, part in enumerate(parts or [Part(None)])]
         self.spark.createDataFrame(rows, _COMMIT).coalesce(1).write.mode("append").parquet(self._log)
 
     def write(self, table: str, rows: DataFrame, *partition_by: str) -> str:

@@ -64,6 +64,13 @@ def test_retention_drops_months_and_writes_the_one_of_the_cutoff(spark, store):
     assert store.drop_orders_before(dt.datetime(2025, 4, 1)) == ([p for p in store.parts(ORDERS) if p.month > "2025-03"], 6)
 
 
+def test_a_table_that_retention_empties_stays_empty(spark, store, tmp_path):
+    assert runs.apply_retention(spark, str(tmp_path), dt.datetime(2030, 1, 1), 30, store.root).count() == 0
+    assert store.parts(ORDERS) == [] and store.sum_orders()[0].count() == 0
+    store.commit(**{ORDERS: store.change_orders(spark.createDataFrame([order(1, T0)], ORDER_HISTORY), store.orders())})
+    assert store.orders().count() == 1 and store.customers().count() == 4
+
+
 def test_a_snapshot_sums_only_changed_months_and_equals_a_full_one(spark, store, tmp_path):
     base = str(tmp_path)
     old = [(1, "top_spenders", T0, None, 1, 1.0, None, T0)]
