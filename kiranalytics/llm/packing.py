@@ -1,8 +1,8 @@
 """Pack tokenized documents into sequences, each filled with texts about the same things.
 
 Documents are grouped by their rarest word that others have too, and whole groups
-are dealt to shards. How rare a word is comes from a sample of the documents; a
-group that would fill much of a shard is spread over several.
+are dealt to shards. How rare a word is comes from all documents; a group that
+would fill much of a shard is spread over several.
 
 Each shard gets an inverted index with BM25 weights. A seed document opens a
 sequence; the index returns its nearest neighbours that are still unused, and
@@ -24,7 +24,6 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,8 +35,8 @@ from kiranalytics.llm.words import Words, mix, slices, words_of
 WINDOW = 2048
 END_TOKEN = 1
 
-#: Words whose tokens a worker remembers; beyond that it starts afresh.
-REMEMBERED = 500_000
+#: Words whose tokens a worker remembers; beyond that it forgets the half that it met least often.
+REMEMBERED = 1_000_000
 
 #: Words encoded in one call.
 JOINED = 64
@@ -52,10 +51,10 @@ K1, B = 1.2, 0.75
 
 #: Text of a shard on average; a partition that got more than twice that is indexed in parts.
 SHARD_BYTES = 1 << 24
-#: Words are counted by slot, in one of so many documents.
-SLOTS, SAMPLED = 1 << 19, 16
-#: A word names a group if so many sampled documents have it; larger groups than GROUP_DOCS are spread.
-SHARED, GROUP_DOCS = 3, 512
+#: Documents are counted by slot; words that share one count together.
+SLOTS = 1 << 19
+#: A word names a group if so many documents have it; larger groups than GROUP_DOCS are spread.
+SHARED, GROUP_DOCS = 48, 512
 
 
 class WordTokens:
@@ -72,11 +71,28 @@ class WordTokens:
         added = self.tokenizer.get_added_tokens_decoder()
         self.mark = min(added) if added else None
         self.mark_text = added[self.mark].content if added else ""
-        self._forget()
+        self.hashes, self.starts, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.uint32), np.zeros(0, np.uint32)
+        self.met = np.zeros(0, np.uint32)
+        self.ids = np.zeros(0, np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
+
+    def _ids(self, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the remembered words at ``place`` in a row, and where each word's begin, with the end of all."""
+        sizes = self.sizes[place].astype(np.int64)
+        bounds = np.append(0, np.cumsum(sizes))
+        return self.ids[np.repeat(self.starts[place] - bounds[:-1], sizes) + np.arange(bounds[-1])], bounds
 
     def _forget(self) -> None:
-        self.hashes, self.starts, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int32)
-        self.ids = np.zeros(0, "<u4")
+        kept = np.sort(np.argpartition(self.met, -(REMEMBERED // 2))[-(REMEMBERED // 2) :])
+        self.ids, bounds = self._ids(kept)
+        self.hashes, self.sizes, self.met = self.hashes[kept], self.sizes[kept], self.met[kept] // 2
+        self.starts = bounds[:-1].astype(np.uint32)
+
+    def _place(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ascending ``hashes`` are or belong among those remembered, and which are there."""
+        place = np.searchsorted(self.hashes, hashes)
+        known = place < len(self.hashes)
+        known[known] = self.hashes[place[known]] == hashes[known]
+        return place, known
 
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each has.
@@ -105,20 +121,20 @@ class WordTokens:
         self.hashes = np.insert(self.hashes, at, hashes)
         self.starts = np.insert(self.starts, at, len(self.ids) + np.cumsum(sizes) - sizes)
         self.sizes = np.insert(self.sizes, at, sizes)
-        self.ids = np.append(self.ids, ids)
+        self.met = np.insert(self.met, at, 0)
+        self.ids = np.append(self.ids, ids.astype(self.ids.dtype))
 
     def of(self, words: Words, hashes: np.ndarray, first: np.ndarray, inverse: np.ndarray) -> list[bytes]:
         """Little-endian 32-bit ids of each text, whose words have the distinct ``hashes``, as ``np.unique`` gives them."""
         if len(self.hashes) > REMEMBERED:
             self._forget()
-        new = ~np.isin(hashes, self.hashes, assume_unique=True)
-        if new.any():
-            self._learn(words, hashes[new], first[new])
-        place = np.searchsorted(self.hashes, hashes)[inverse]
-        sizes = self.sizes[place].astype(np.int64)
-        ends = np.append(0, np.cumsum(sizes))
-        ids = self.ids[np.repeat(self.starts[place] - ends[:-1], sizes) + np.arange(ends[-1])]
-        bounds = ends[words.bounds]
+        place, known = self._place(hashes)
+        if not known.all():
+            self._learn(words, hashes[~known], first[~known])
+            place = np.searchsorted(self.hashes, hashes)
+        self.met[place] += 1
+        ids, ends = self._ids(place[inverse])
+        ids, bounds = ids.astype("<u4"), ends[words.bounds]
         return [ids[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
 
 
@@ -129,22 +145,21 @@ def word_tokens(path: str) -> WordTokens:
 
 
 def word_frequencies(docs: DataFrame, text: str) -> tuple[np.ndarray, int]:
-    """Sampled documents that have a word of each slot, and the bytes of all texts."""
+    """How many documents have a word of each slot, and the bytes of all texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(SLOTS + 1)
         for batch in batches:
-            seen[-1] += pc.sum(batch.column(1)).as_py() or 0
-            for part in slices(batch.column(0).drop_null()):
+            for part in slices(batch.column(0)):
                 words = words_of(part)
+                seen[-1] += len(words.data)
                 owner = np.repeat(np.arange(len(part)), np.diff(words.bounds))
-                slots = np.unique(owner * SLOTS + (words.hashes % SLOTS).astype(np.int64)) % SLOTS
-                seen[:-1] += np.bincount(slots, minlength=SLOTS)
+                met = np.sort(owner * SLOTS + (words.hashes % SLOTS).astype(np.int64))
+                once = met[np.diff(met, prepend=-1) > 0] % SLOTS
+                seen[:-1] += np.bincount(once, minlength=SLOTS)
         yield pa.RecordBatch.from_pydict({"sum": [seen.tobytes()]})
 
-    whole = F.col(text).cast("string")
-    sampled = F.when(F.monotonically_increasing_id() % SAMPLED == 0, whole)
-    total = tree_sum(docs.select(sampled, F.octet_length(whole)).mapInArrow(run, "sum binary"), SLOTS + 1)
+    total = tree_sum(docs.select(F.col(text).cast("string")).mapInArrow(run, "sum binary"), SLOTS + 1)
     return total[:-1].astype(np.uint32), int(total[-1])
 
 
@@ -156,7 +171,7 @@ def groups_of(column: pa.Array, frequency: np.ndarray, first_row: int) -> np.nda
     out, some = rows.astype(np.uint64), np.diff(words.bounds) > 0
     if some.any():
         best = np.minimum.reduceat(rank << np.uint64(40) | words.hashes >> np.uint64(24), words.bounds[:-1][some])
-        size = (best >> np.uint64(40)).astype(np.int64) % (1 << 23) * SAMPLED
+        size = (best >> np.uint64(40)).astype(np.int64) % (1 << 23)
         out[some] = mix(best + (rows[some] % (1 + size // GROUP_DOCS)).astype(np.uint64))
     return out.view(np.int64)
 
@@ -188,12 +203,13 @@ class Neighbours:
         """``counts[i]`` times document ``doc[i]`` has ``term[i]``; documents have ``lengths`` words."""
         n, vocabulary = len(lengths), int(term.max(initial=-1)) + 1
         frequency = np.bincount(term, minlength=vocabulary)
-        rarity = np.log(np.maximum((n - frequency + 0.5) / (frequency + 0.5), 1.0))
+        rarity = np.log(np.maximum((n - frequency + 0.5) / (frequency + 0.5), 1.0)).astype(np.float32)
         useful = np.flatnonzero(((frequency > 1) & (rarity > 0))[term])
         useful = useful[np.argsort(term[useful], kind="stable")]
         term, self.doc, counts = term[useful], doc[useful], counts[useful]
-        length = lengths / max(1.0, lengths.mean())
-        self.weight = rarity[term] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * length[self.doc]))
+        length = (lengths / max(1.0, lengths.mean())).astype(np.float32)
+        counts = counts.astype(np.float32)
+        self.weight = rarity[term] * counts * (K1 + 1) / (counts + (K1 * (1 - B + B * length))[self.doc])
         self.starts = np.searchsorted(term, np.arange(vocabulary + 1))
         order = np.argsort(self.doc, kind="stable")
         self.terms, self.term_bounds = term[order], np.searchsorted(self.doc[order], np.arange(n + 1))

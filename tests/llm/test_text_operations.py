@@ -7,11 +7,13 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from kiranalytics.llm import chat_format, gated_network, jobs, language_model, packing, quality_model, secret_scan, shingle_join, source_mix, url_filter
+from kiranalytics.llm.words import words_of
 
 TEXTS = [
     None, "", " \n\t ", "one", "one two three four", "The cat sat on the mat and the dog lay on the rug today",
@@ -97,6 +99,26 @@ def test_packing_keeps_every_token(spark):
     assert sum(n != 64 for n in lengths) <= 6 and all(n & (n - 1) == 0 for n in lengths)
 
 
+def test_word_frequencies_count_every_document(spark):
+    texts = [f"Common common only{i}" for i in range(100)] + [None, "", "other"]
+    frequency, size = packing.word_frequencies(spark.createDataFrame([(t,) for t in texts], "text string"), "text")
+    slot = lambda word: int(words_of(pa.array([word])).hashes[0] % packing.SLOTS)
+    assert frequency[slot("common")] == 100
+    assert frequency.sum() == 201
+    assert size == sum(len(t or "") for t in texts)
+
+
+def test_forgotten_words_keep_their_tokens(monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED", 20)
+    tokens = packing.WordTokens(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    for i in range(20):
+        text = " ".join(["always", *(f"word{j}" for j in range(5 * i, 5 * i + 12))])
+        words = words_of(pa.array([text]))
+        found = tokens.of(words, *np.unique(words.hashes, return_index=True, return_inverse=True))
+        assert found == [np.array(tokens.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()]
+        assert len(tokens.hashes) <= 20 + 13
+
+
 def test_related_documents_share_sequences_wherever_they_lie(spark):
     """Made-up texts about 40 subjects; the two of each lie megabytes and partitions apart."""
     rng = np.random.default_rng(4)
