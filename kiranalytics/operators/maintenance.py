@@ -1,7 +1,7 @@
 """Table maintenance: upserts of cleaned feed rows, retention, and KPI snapshots.
 
 Upserts are set operations on keys: the last batch row per key (by delivery,
-file and line) is found with a mergeable ``max_by`` aggregate, conflicts are
+file and line) is found with a mergeable ``max`` aggregate, conflicts are
 flagged with joins on keys, and the accepted rows are the changes to lay over
 the stored table. Nothing is collected and no window runs over an unbounded
 key group.
@@ -29,7 +29,7 @@ ORDER_TABLE_COLUMNS = ORDER_COLUMNS + ["created_at", "updated_at"]
 def last_per_key(rows: DataFrame, keys: str | list, cols: list) -> DataFrame:
     """The last row per ``keys`` by (delivery_date, source_file, line_no), keeping ``cols`` and ``pos``."""
     keys = [keys] if isinstance(keys, str) else keys
-    best = F.max_by(F.struct(*cols, _position().alias("pos")), _position())
+    best = F.max(F.struct(_position().alias("pos"), *cols))
     return rows.groupBy(*keys).agg(best.alias("r")).select(*keys, *[F.col(f"r.{c}").alias(c) for c in cols], "r.pos")
 
 
