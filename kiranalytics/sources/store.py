@@ -204,7 +204,7 @@ class Store:
         touched = changes.select("order_date_time").union(replaced.select("order_date_time"))
         months = {r[0] for r in touched.select(month_of("order_date_time")).distinct().collect()}
         parts = self.parts(ORDERS)
-        kept = self.read_months([p for p in parts if p.month in months]).join(changes.select("order_id"), "order_id", "left_anti")
+        kept = self.read_months([p for p in parts if p.month in months]).join(replaced.select("order_id"), "order_id", "left_anti")
         return [p for p in parts if p.month not in months] + (self.write_months(kept.unionByName(changes)) if months else [])
 
     def drop_orders_before(self, cutoff: dt.datetime) -> tuple[list[Part], int]:
