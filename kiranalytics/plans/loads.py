@@ -56,15 +56,27 @@ def _concerned_customers(store: Store, customers: DataFrame, orders: DataFrame)
     return found.where("by_id or by_mobile").select(*W.CUSTOMER_TABLE_COLUMNS)
 
 
-def _mobiles_in_use(store: Store, known: DataFrame, customers: DataFrame, orders: DataFrame) -> DataFrame:
-    """Mobiles that a customer of the load may give up while orders outside the load are on them."""
+def _given_up(known: DataFrame, customers: DataFrame) -> DataFrame:
+    """Mobiles that a customer of the load may give up: those of customers with more than one."""
     seen = known.select("customer_id", "mobile_number").union(customers.select("customer_id", "mobile_number"))
     movers = seen.groupBy("customer_id").agg(F.min("mobile_number").alias("a"), F.max("mobile_number").alias("b")).where("a <> b")
-    given_up = seen.join(movers, "customer_id", "left_semi").select("mobile_number").distinct()
+    return seen.join(movers, "customer_id", "left_semi").select("mobile_number").distinct()
+
+
+def _mobiles_in_use(store: Store, given_up: DataFrame, orders: DataFrame) -> DataFrame:
+    """The ``given_up`` mobiles that orders outside the load are on."""
     held = store.orders().select("order_id", "mobile_number").join(given_up, "mobile_number", "left_semi")
     return held.join(orders.select("order_id"), "order_id", "left_anti").select("mobile_number").distinct()
 
 
+def _orders_on(mobiles: DataFrame, orders: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored orders and the order lines of all orders that were on one of the ``mobiles`` at any time."""
+    orders, lines = orders.select("order_id", "mobile_number"), lines.select("order_id", "mobile_number", "day", *POSITION)
+    seen = orders.union(lines.select("order_id", "mobile_number")).join(mobiles, "mobile_number", "left_semi")
+    ids = cut_lineage(seen.select("order_id").distinct(), "load-moved")
+    return tuple(cut_lineage(rows.join(ids, "order_id", "left_semi"), "load-moved") for rows in (orders, lines))
+
+
 def _known(lines: DataFrame, holdings: DataFrame, how: str) -> DataFrame:
     """Order lines whose mobile belonged to a customer after the customers of their day (or, with an anti-join, the others)."""
     held = holdings.select(F.col("mobile_number").alias("held"), "since", "until")
@@ -87,8 +99,11 @@ def _busy_mobiles(orders: DataFrame, lines: DataFrame, holdings: DataFrame) -> D
     return W.periods(states, "order_id").select("mobile_number", "since", "until").distinct()
 
 
-def _judge(customers: DataFrame, orders: DataFrame, in_use: DataFrame, rows: DataFrame, lines: DataFrame, days: int) -> tuple[DataFrame, DataFrame]:
-    """The judged customer rows of all deliveries, and the holdings of mobiles that follow."""
+def _judge(customers: DataFrame, orders: DataFrame, lines: DataFrame, in_use: DataFrame, rows: DataFrame, days: int) -> tuple[DataFrame, DataFrame]:
+    """The judged customer rows of all deliveries, and the holdings of mobiles that follow.
+
+    Only orders on mobiles that a customer may give up matter, so ``orders`` and ``lines`` need no others.
+    """
     holdings, before = _holdings(customers, rows), None
     while True:
         busy = _busy_mobiles(orders, lines, holdings).union(W.always(in_use))
@@ -122,17 +137,18 @@ def load_deliveries(store: Store, customer_rows: DataFrame, order_rows: DataFram
     customers = cut_lineage(_concerned_customers(store, new_customers, new_orders), "load-customers")
     ids = new_orders.select("order_id").distinct()
     orders = cut_lineage(store.orders().join(ids, "order_id", "left_semi").select(*W.ORDER_TABLE_COLUMNS), "load-orders")
-    in_use = cut_lineage(_mobiles_in_use(store, customers, new_customers, new_orders), "load-mobiles")
+    given_up = cut_lineage(_given_up(customers, new_customers), "load-mobiles")
+    in_use = cut_lineage(_mobiles_in_use(store, given_up, new_orders), "load-mobiles")
     rows = W.last_per_key(new_customers, ["customer_id", "day"], ["customer_name", "mobile_number", "region"])
     log = store.read_all(QUARANTINE)
     if log is not None:
         refused_before = log.where("feed = 'customers' and code = 'conflict'").select(F.struct(*POSITION).alias("pos"))
         rows = rows.join(refused_before, "pos", "left_anti")
-    judged, holdings = _judge(customers, orders, in_use, cut_lineage(rows, "load-rows"), new_orders, days)
+    judged, holdings = _judge(customers, *_orders_on(given_up, orders, new_orders), in_use, cut_lineage(rows, "load-rows"), days)
 
     changed_customers = W.applied_customers(customers, judged, as_of)
     changed_orders = cut_lineage(W.applied_orders(orders, _known(new_orders, holdings, "left_semi"), as_of), "load-orders")
-    replaced = orders.join(changed_orders.select("order_id"), "order_id", "left_semi")
+    replaced = cut_lineage(orders.join(changed_orders.select("order_id"), "order_id", "left_semi"), "load-replaced")
     refused = [
         rejects(checked_customers, "customers"), rejects(checked_orders, "orders"), conflicts(W.refused_customers(judged), "customers"),
         conflicts(W.unknown_customer(_known(new_orders, holdings, "left_anti")), "orders"),

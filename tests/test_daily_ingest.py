@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from helpers import plain_upsert
 from kiranalytics.operators import maintenance as W
 from kiranalytics.operators import validate as V
-from kiranalytics.plans import runs
+from kiranalytics.plans import loads, runs
 from kiranalytics.plans.loads import load_deliveries
 from kiranalytics.sources.store import Store
 from kiranalytics.sources.tables import CUSTOMER_MASTER, CUSTOMER_ROWS, ORDER_HISTORY, ORDER_ROWS, read_table
@@ -130,3 +130,15 @@ def test_deliveries_judged_together_equal_one_after_the_other(spark):
     load_deliveries(store, spark.createDataFrame(customer_rows, CUSTOMER_ROWS), spark.createDataFrame(order_rows, ORDER_ROWS), AS_OF, each_delivery=True)
     assert {r.customer_id: r.mobile_number for r in store.customers().collect()} == people
     assert {r.order_id: r.mobile_number for r in store.orders().collect()} == orders
+
+
+def test_verdicts_need_only_orders_on_mobiles_given_up(spark):
+    """Made-up orders: 1 moves off the mobile, 2 moves onto it, 3 and 4 are never on it."""
+    orders = spark.createDataFrame([("1", "a"), ("3", "b")], "order_id string, mobile_number string")
+    day = dt.date(2025, 1, 1)
+    lines = spark.createDataFrame(
+        [("1", "b", 1, day, "f", 1), ("2", "b", 1, day, "f", 2), ("2", "a", 2, day, "f", 3), ("3", "c", 1, day, "f", 4), ("4", "b", 1, day, "f", 5)],
+        "order_id string, mobile_number string, day int, delivery_date date, source_file string, line_no int")
+    stored, moved = loads._orders_on(spark.createDataFrame([("a",)], "mobile_number string"), orders, lines)
+    assert [r.order_id for r in stored.collect()] == ["1"]
+    assert sorted(r.line_no for r in moved.collect()) == [1, 2, 3]
