@@ -3,6 +3,8 @@
 import os
 
 from kiranalytics.plans import jobs, runs
+from kiranalytics.sources import sinks
+from kiranalytics.sources.tables import Tables
 
 
 def test_enriched_csv_reads_back_equal(spark, data_root):
@@ -21,6 +23,21 @@ def test_order_feed_round_trip(spark, data_root):
     assert back.exceptAll(stored).count() == 0
 
 
+def test_order_feed_files_do_not_grow_with_the_table(spark, data_root, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "ORDERS_PER_FILE", 100)
+    orders = Tables(spark, os.path.join(data_root, "sf0.001")).order_history.limit(1000)
+    sinks.write_order_feed(orders, str(tmp_path / "orders"))
+    sizes = [path.read_text().count("<order>") for path in (tmp_path / "orders").glob("part-*")]
+    assert sum(sizes) == 1000 and max(sizes) <= 200
+
+
+def test_results_made_from_others_do_not_read_the_orders_again(spark, data_root):
+    results = runs.kpi_results(spark, os.path.join(data_root, "sf0.001"))
+    for name in ("repeat_summary", "trend_summary", "revenue_gini", "segment_by_region", "churn_summary", "latest_month_growth",
+                 "regional_summary_table", "repeat_summary_table", "top_spenders_summary_table"):
+        assert not [path for path in results[name].inputFiles() if "order_history" in path], name
+
+
 def test_relational_round_trip_is_exact(spark, data_root):
     from kiranalytics.sources.tables import Tables
 
