@@ -29,7 +29,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from kiranalytics.llm.tree_sum import tree_sum
 from kiranalytics.llm.words import Words, mix, slices, words_of
 
 WINDOW = 2048
@@ -148,18 +147,22 @@ def word_frequencies(docs: DataFrame, text: str) -> tuple[np.ndarray, int]:
     """How many documents have a word of each slot, and the bytes of all texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(SLOTS + 1)
+        seen = np.zeros(SLOTS + 1, np.int64)
         for batch in batches:
-            for part in slices(batch.column(0)):
+            for part in slices(batch.column(0), INDEXED_BYTES):
                 words = words_of(part)
                 seen[-1] += len(words.data)
                 owner = np.repeat(np.arange(len(part)), np.diff(words.bounds))
                 met = np.sort(owner * SLOTS + (words.hashes % SLOTS).astype(np.int64))
                 once = met[np.diff(met, prepend=-1) > 0] % SLOTS
-                seen[:-1] += np.bincount(once, minlength=SLOTS)
-        yield pa.RecordBatch.from_pydict({"sum": [seen.tobytes()]})
-
-    total = tree_sum(docs.select(F.col(text).cast("string")).mapInArrow(run, "sum binary"), SLOTS + 1)
+                np.add.at(seen, once, 1)
+        slot = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_pydict({"slot": slot.astype(np.int32), "n": seen[slot]})
+
+    counted = docs.select(F.col(text).cast("string")).mapInArrow(run, "slot int, n long")
+    sums = counted.groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    total = np.zeros(SLOTS + 1, np.int64)
+    total[sums.column("slot").to_numpy()] = sums.column("n").to_numpy()
     return total[:-1].astype(np.uint32), int(total[-1])
 
 
@@ -184,7 +187,7 @@ def grouped(docs: DataFrame, text: str, key: str) -> DataFrame:
         row = TaskContext.get().partitionId() << 32
         for batch in batches:
             found = []
-            for part in slices(batch.column(1)):
+            for part in slices(batch.column(1), INDEXED_BYTES):
                 found.append(groups_of(part, frequency, row))
                 row += len(part)
             if found:

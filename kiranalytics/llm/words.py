@@ -91,7 +91,7 @@ _TABLES: dict[str, np.ndarray] = {}
 
 def _table(name: str, n: int, base: np.uint64) -> np.ndarray:
     if name not in _TABLES or len(_TABLES[name]) < n:
-        _TABLES[name] = _powers(max(n, SLICE_BYTES), base)
+        _TABLES[name] = _powers(1 << (n - 1).bit_length(), base)
     return _TABLES[name][:n]
 
 

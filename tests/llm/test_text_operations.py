@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from kiranalytics.llm import chat_format, gated_network, jobs, language_model, packing, quality_model, secret_scan, shingle_join, source_mix, url_filter
+from kiranalytics.llm import words as word_hashes
 from kiranalytics.llm.words import words_of
 
 TEXTS = [
@@ -108,6 +109,13 @@ def test_word_frequencies_count_every_document(spark):
     assert size == sum(len(t or "") for t in texts)
 
 
+def test_short_texts_take_little_memory_to_hash(monkeypatch):
+    tables = {}
+    monkeypatch.setattr(word_hashes, "_TABLES", tables)
+    words_of(pa.array(["some words"]))
+    assert tables and all(len(t) <= 32 for t in tables.values())
+
+
 def test_forgotten_words_keep_their_tokens(monkeypatch):
     monkeypatch.setattr(packing, "REMEMBERED", 20)
     tokens = packing.WordTokens(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
