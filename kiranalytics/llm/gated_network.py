@@ -15,14 +15,23 @@ STEPS = 32
 STREAMS = 128
 RATE = 0.01
 
+#: Words whose probabilities are computed at a time; their logits should fit a processor's cache.
+SCORED_TOGETHER = 1 << 14
+
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * x)
+    out = 0.5 * x
+    np.tanh(out, out=out)
+    out *= 0.5
+    out += 0.5
+    return out
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
-    e = np.exp(x - x.max(axis=1, keepdims=True))
-    return e / e.sum(axis=1, keepdims=True)
+    e = x - x.max(axis=1, keepdims=True)
+    np.exp(e, out=e)
+    e /= e.sum(axis=1, keepdims=True)
+    return e
 
 
 def initial_weights(frequency: np.ndarray, heads: int) -> dict[str, np.ndarray]:
@@ -100,7 +109,7 @@ def score_texts(weights, words: np.ndarray, bounds: np.ndarray, opening: int) ->
     at = 0
     while at < lengths.max(initial=0):
         active = int(np.searchsorted(-lengths, -at, "left"))
-        window = int(np.clip(65536 // active, 8, 256))
+        window = int(np.clip(SCORED_TOGETHER // active, 8, 256))
         states, targets, rows = [], [], []
         for step in range(at, min(at + window, int(lengths[0]))):
             active = int(np.searchsorted(-lengths, -step, "left"))
@@ -117,6 +126,19 @@ def score_texts(weights, words: np.ndarray, bounds: np.ndarray, opening: int) ->
     return out
 
 
+def _sums_by_word(words: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct words and the sum of each one's rows: most words have few, which are added for all words at once."""
+    order = np.argsort(words, kind="stable")
+    present, first, counts = np.unique(words[order], return_index=True, return_counts=True)
+    sums = rows[order[first]]
+    for turn in range(1, 8):
+        more = np.flatnonzero(counts > turn)
+        sums[more] += rows[order[first[more] + turn]]
+    for i in np.flatnonzero(counts > 8):
+        sums[i] += rows[order[first[i] + 8 : first[i] + counts[i]]].sum(axis=0)
+    return present, sums
+
+
 def _gradients(weights, words: np.ndarray, state: np.ndarray):
     """Gradients of a window (streams by steps + 1) for predicting each next word, and the state after it."""
     trace, states = [], []
@@ -137,21 +159,22 @@ def _gradients(weights, words: np.ndarray, state: np.ndarray):
         grads["to_word"][c] = hidden[rows].T @ error / n
         back[rows] += error @ weights["to_word"][c][:-1].T
     back = back.reshape(len(trace), -1, HIDDEN) / n
-    recurrent, flow, inputs = np.zeros_like(weights["recurrent"]), 0, []
-    for (before, keep, reset, fresh, pushed), own in zip(reversed(trace), back[::-1]):
-        flow = flow + own
-        d_fresh = flow * (1 - keep) * (1 - fresh**2)
-        d_keep = flow * (before - fresh) * keep * (1 - keep)
-        d_reset = d_fresh * pushed * reset * (1 - reset)
-        pushes = np.hstack([d_keep, d_reset, d_fresh * reset])
-        recurrent += before.T @ pushes
-        inputs.append(np.hstack([d_keep, d_reset, d_fresh]))
-        flow = flow * keep + pushes @ weights["recurrent"].T
-    grads["recurrent"], grads["inputs"] = recurrent, np.zeros_like(weights["inputs"])
-    seen = words[:, :-1].T[::-1].ravel()
-    order = np.argsort(seen, kind="stable")
-    present, first = np.unique(seen[order], return_index=True)
-    grads["inputs"][present] = np.add.reduceat(np.concatenate(inputs)[order], first)
+    before, keep, reset, fresh, pushed = (np.stack(x) for x in zip(*trace))
+    to_fresh = (1 - keep) * (1 - fresh**2)
+    to_gates = [(before - fresh) * keep * (1 - keep), to_fresh * pushed * reset * (1 - reset)]
+    slopes = np.stack([*to_gates, to_fresh * reset], axis=2)
+    flows, pushes = np.empty_like(back), np.empty((*back.shape[:2], 3 * HIDDEN), np.float32)
+    flow, returned = np.zeros_like(back[0]), np.ascontiguousarray(weights["recurrent"].T)
+    for t in range(len(trace) - 1, -1, -1):
+        flows[t] = flow + back[t]
+        np.multiply(flows[t][:, None], slopes[t], out=pushes[t].reshape(-1, 3, HIDDEN))
+        flow = flows[t] * keep[t] + pushes[t] @ returned
+    grads["recurrent"] = before.reshape(-1, HIDDEN).T @ pushes.reshape(-1, 3 * HIDDEN)
+    grads["inputs"] = np.zeros_like(weights["inputs"])
+    pushes[:, :, 2 * HIDDEN :] = flows * to_fresh
+    seen = words[:, :-1].T.ravel()
+    present, sums = _sums_by_word(seen, pushes.reshape(-1, 3 * HIDDEN))
+    grads["inputs"][present] = sums
     return grads, state
 
 
@@ -177,11 +200,12 @@ class Trainer:
 
     def _update(self, grads: dict[str, np.ndarray]) -> None:
         self.updates += 1
-        size = np.sqrt(sum(float((g**2).sum()) for g in grads.values()))
+        size = float(np.sqrt(sum(float(np.vdot(g, g)) for g in grads.values())))
         for k, g in grads.items():
-            g = g * min(1.0, 1.0 / max(size, 1e-9))
-            self.first[k] += 0.1 * (g - self.first[k])
-            self.second[k] += 0.01 * (g**2 - self.second[k])
-            mean = self.first[k] / (1 - 0.9**self.updates)
-            spread = np.sqrt(self.second[k] / (1 - 0.99**self.updates)) + 1e-6
-            self.weights[k] -= RATE * mean / spread
+            g *= min(1.0, 1.0 / max(size, 1e-9))
+            first, second = self.first[k], self.second[k]
+            first += 0.1 * (g - first)
+            second += 0.01 * (g * g - second)
+            spread = np.sqrt(second / (1 - 0.99**self.updates))
+            spread += 1e-6
+            self.weights[k] -= first / spread * (RATE / (1 - 0.9**self.updates))

@@ -200,6 +200,14 @@ def test_every_window_is_learned_from():
     assert changed[1:20].all() and not changed[20:].any()
 
 
+def test_rows_are_summed_for_every_word():
+    rng = np.random.default_rng(3)
+    words, rows = rng.integers(0, 40, 300) ** 2 // 40, rng.normal(size=(300, 5))
+    present, sums = gated_network._sums_by_word(words, rows)
+    assert present.tolist() == sorted(set(words.tolist()))
+    assert np.allclose(sums, [rows[words == w].sum(axis=0) for w in present])
+
+
 def test_quality_separates_repetition_from_prose(spark):
     rng = np.random.default_rng(3)
     prose = [" ".join(f"w{int(x)}" for x in rng.integers(0, 500, 80)) for _ in range(150)]
