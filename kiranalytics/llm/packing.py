@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from kiranalytics.llm.words import Words, mix, slices, words_of
+from kiranalytics.llm.words import Words, hand_back_memory, mix, slices, words_of
 
 WINDOW = 2048
 END_TOKEN = 1
@@ -207,15 +207,17 @@ class Neighbours:
         n, vocabulary = len(lengths), int(term.max(initial=-1)) + 1
         frequency = np.bincount(term, minlength=vocabulary)
         rarity = np.log(np.maximum((n - frequency + 0.5) / (frequency + 0.5), 1.0)).astype(np.float32)
-        useful = np.flatnonzero(((frequency > 1) & (rarity > 0))[term])
+        useful = np.flatnonzero(((frequency > 1) & (rarity > 0))[term]).astype(np.int32)
         useful = useful[np.argsort(term[useful], kind="stable")]
         term, self.doc, counts = term[useful], doc[useful], counts[useful]
+        del useful
         length = (lengths / max(1.0, lengths.mean())).astype(np.float32)
         counts = counts.astype(np.float32)
         self.weight = rarity[term] * counts * (K1 + 1) / (counts + (K1 * (1 - B + B * length))[self.doc])
         self.starts = np.searchsorted(term, np.arange(vocabulary + 1))
         order = np.argsort(self.doc, kind="stable")
         self.terms, self.term_bounds = term[order], np.searchsorted(self.doc[order], np.arange(n + 1))
+        del counts, order
         common = np.flatnonzero(np.diff(self.starts) > n / 8)
         self.row = np.full(vocabulary, -1)
         self.row[common] = np.arange(len(common))
@@ -255,14 +257,24 @@ class Shard:
         self.size += len(words.data)
 
     def neighbours(self) -> Neighbours:
-        hashes, terms, docs, counts = zip(*self.parts)
-        numbers = np.unique(np.concatenate(hashes), return_inverse=True)[1]
-        firsts = np.cumsum([0, *map(len, hashes)])
-        term = np.concatenate([numbers[a + t] for a, t in zip(firsts, terms)])
-        doc, count = np.concatenate(docs), np.concatenate(counts)
-        self.parts = []
-        del hashes, terms, docs, counts, numbers
-        return Neighbours(term, doc, count, np.concatenate(self.lengths))
+        """Index of all documents taken. A word of one document alone leads to no other and is left out."""
+        parts, self.parts = self.parts, []
+        known = np.unique(np.concatenate([hashes for hashes, *_ in parts]))
+        frequency = np.zeros(len(known), np.int32)
+        for i, (hashes, terms, doc, counts) in enumerate(parts):
+            numbers = np.searchsorted(known, hashes).astype(np.int32)
+            frequency[numbers] += np.bincount(terms, minlength=len(numbers))
+            parts[i] = numbers[terms], doc, counts
+        for i, columns in enumerate(parts):
+            shared = frequency[columns[0]] > 1
+            parts[i] = [c[shared] for c in columns]
+        term, doc, counts = (np.concatenate(c) for c in zip(*parts))
+        del parts, known, frequency, columns, shared, hashes, terms, numbers
+        hand_back_memory()
+        found = Neighbours(term, doc, counts, np.concatenate(self.lengths))
+        del term, doc, counts
+        hand_back_memory()  # packing takes much longer than indexing, which needs the most
+        return found
 
 
 class Packer:
@@ -352,33 +364,37 @@ def pack_documents(docs: DataFrame, tokenizer: str, text: str = "text", key: str
         tokens = word_tokens(tokenizer)
         packer = Packer(window, TaskContext.get().partitionId() << 32)
 
-        def pieces(keys: pa.Array) -> pa.RecordBatch:
+        def pieces() -> pa.RecordBatch:
             rows, packer.done = packer.done, []
             columns = list(zip(*rows)) or [()] * 7
-            types = [keys.type, pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
+            types = [key_type, pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
             names = [key, "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
-        none, shard = None, Shard()
+        def add(keys: pa.Array, part: pa.Array) -> None:
+            words = words_of(part)
+            hashes, first, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
+            ids = [own + end for own in tokens.of(words, hashes, first, inverse)]
+            shard.add(keys.to_pylist(), ids, hashes, inverse, words)
+
+        key_type, shard = None, Shard()
         for batch in batches:
-            at, none = 0, batch.column(0).slice(0, 0)
+            at, key_type = 0, batch.column(0).type
             for part in slices(batch.column(1), INDEXED_BYTES):
-                words = words_of(part)
-                hashes, first, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
-                ids = [own + end for own in tokens.of(words, hashes, first, inverse)]
-                shard.add(batch.column(0).slice(at, len(part)).to_pylist(), ids, hashes, inverse, words)
+                add(batch.column(0).slice(at, len(part)), part)
                 at += len(part)
                 if shard.size >= 2 * SHARD_BYTES:
                     for _ in packer.pack(shard.keys, shard.ids, shard.neighbours()):
-                        yield pieces(none)
+                        yield pieces()
                     shard = Shard()
-                    yield pieces(none)
+                    yield pieces()
+        batch = part = None  # a part keeps its whole batch in memory
         if shard.keys:
             for _ in packer.pack(shard.keys, shard.ids, shard.neighbours()):
-                yield pieces(none)
-        if none is not None:
+                yield pieces()
+        if key_type is not None:
             packer.finish()
-            yield pieces(none)
+            yield pieces()
 
     schema = f"`{key}` {kind.simpleString()}, {fields}"
     return grouped(docs, text, key).mapInArrow(run, schema)

@@ -103,7 +103,7 @@ def _inverse_table(n: int) -> np.ndarray:
     return _table("inverse", n, np.uint64(pow(int(_BASE), -1, 2**64)))
 
 
-def _hand_back_memory() -> None:
+def hand_back_memory() -> None:
     """Give freed memory back to the system, which allocators keep otherwise.
 
     Workers live on from task to task, so one would hold what its largest task ever took.
@@ -119,7 +119,7 @@ def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
 
     What was freed since the last column is handed back first.
     """
-    _hand_back_memory()
+    hand_back_memory()
     _, offsets = text_buffer(column)
     at = 0
     while at < len(column):

@@ -4,6 +4,7 @@ import itertools
 import math
 import os
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -127,6 +128,21 @@ def test_forgotten_words_keep_their_tokens(monkeypatch):
         assert len(tokens.hashes) <= 20 + 13
 
 
+def test_words_of_one_document_take_little_memory_in_the_index():
+    texts = [" ".join([f"shared{i % 100}", *(f"own{i}x{j}" for j in range(300))]) for i in range(600)]
+    shard = packing.Shard()
+    for i in range(0, len(texts), 100):
+        words = words_of(pa.array(texts[i : i + 100]))
+        hashes, inverse = np.unique(words.hashes, return_inverse=True)
+        shard.add(list(range(i, i + 100)), [b""] * 100, hashes, inverse, words)
+    tracemalloc.start()
+    index = shard.neighbours()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.flatnonzero(index.scores(5)).tolist() == list(range(5, 600, 100))
+    assert peak < 50 * 600 * 300
+
+
 def test_related_documents_share_sequences_wherever_they_lie(spark):
     """Made-up texts about 40 subjects; the two of each lie megabytes and partitions apart."""
     rng = np.random.default_rng(4)
