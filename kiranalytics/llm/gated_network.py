@@ -20,18 +20,22 @@ SCORED_TOGETHER = 1 << 14
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    out = 0.5 * x
-    np.tanh(out, out=out)
-    out *= 0.5
-    out += 0.5
-    return out
+    """Computed in place, like ``_softmax``: fresh memory costs more than the arithmetic."""
+    x *= 0.5
+    np.tanh(x, out=x)
+    x *= 0.5
+    x += 0.5
+    return x
+
+
+def _row_sums(x: np.ndarray) -> np.ndarray:
+    return x @ np.ones(x.shape[1], x.dtype)
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
-    e = x - x.max(axis=1, keepdims=True)
-    np.exp(e, out=e)
-    e /= e.sum(axis=1, keepdims=True)
-    return e
+    np.exp(x, out=x)
+    x /= _row_sums(x)[:, None]
+    return x
 
 
 def initial_weights(frequency: np.ndarray, heads: int) -> dict[str, np.ndarray]:
@@ -62,36 +66,53 @@ def unpack_weights(flat: np.ndarray, like: dict[str, np.ndarray]) -> dict[str, n
     return {k: part.reshape(like[k].shape).astype(np.float32) for k, part in zip(like, np.split(flat, cuts))}
 
 
-def _advance(weights, words: np.ndarray, state: np.ndarray):
-    """One step; returns the new state and what backpropagation needs."""
-    x, u = weights["inputs"][words], state @ weights["recurrent"]
-    gates = _sigmoid(x[:, : 2 * HIDDEN] + u[:, : 2 * HIDDEN])
-    keep, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
-    fresh = np.tanh(x[:, 2 * HIDDEN :] + reset * u[:, 2 * HIDDEN :])
-    return fresh + keep * (state - fresh), (state, keep, reset, fresh, u[:, 2 * HIDDEN :])
+def _advance(weights, inputs: np.ndarray, state: np.ndarray, new: np.ndarray):
+    """One step with the words' rows of ``inputs``; writes the state to ``new``.
 
-
-def _with_one(states: np.ndarray) -> np.ndarray:
-    return np.hstack([states, np.ones((len(states), 1), np.float32)])
+    Returns what backpropagation needs: both gates, the fresh state, and what the old one pushed into it.
+    These have memory of their own, because tanh is many times slower on part of a wider array.
+    """
+    u = state @ weights["recurrent"]
+    pushed = u[:, 2 * HIDDEN :]
+    gates = _sigmoid(inputs[:, : 2 * HIDDEN] + u[:, : 2 * HIDDEN])
+    fresh = gates[:, HIDDEN:] * pushed
+    fresh += inputs[:, 2 * HIDDEN :]
+    np.tanh(fresh, out=fresh)
+    np.subtract(state, fresh, out=new)
+    new *= gates[:, :HIDDEN]
+    new += fresh
+    return gates, fresh, pushed
 
 
 def _by_class(targets: np.ndarray, heads: int):
-    """Class of every target, and the targets of each class that has a learned distribution."""
-    classes = np.where(targets < heads * CLASS_WORDS, targets // CLASS_WORDS, targets - heads * (CLASS_WORDS - 1))
+    """Class of every target, an order that sorts them by class, and the slice of each class that has a learned distribution."""
+    classes = np.where(targets < heads * CLASS_WORDS, targets // CLASS_WORDS, targets - heads * (CLASS_WORDS - 1)).astype(np.uint16)
     order = np.argsort(classes, kind="stable")
-    edges = np.searchsorted(classes[order], np.arange(heads + 1))
-    return classes, [(c, order[a:b]) for c, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
+    edges = np.searchsorted(classes[order], np.arange(heads + 1)).tolist()
+    return classes, order[: edges[-1]], [(c, slice(a, b)) for c, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
 
 
-def log_probabilities(weights, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """Natural logarithm of each target's probability (of its class alone, if that has no distribution)."""
-    hidden, heads = _with_one(states), len(weights["to_word"])
-    classes, groups = _by_class(targets, heads)
-    logits = hidden @ weights["to_class"]
-    out = logits[np.arange(len(targets)), classes] - np.log(np.exp(logits).sum(axis=1))
+def _word_logits(weights, hidden: np.ndarray, groups: list) -> np.ndarray:
+    """Logits of the words in each target's class; ``hidden`` is sorted by class."""
+    logits = np.empty((len(hidden), CLASS_WORDS), np.float32)
     for c, rows in groups:
-        logits = hidden[rows] @ weights["to_word"][c]
-        out[rows] += logits[np.arange(len(rows)), targets[rows] % CLASS_WORDS] - np.log(np.exp(logits).sum(axis=1))
+        np.matmul(hidden[rows], weights["to_word"][c], out=logits[rows])
+    return logits
+
+
+def log_probabilities(weights, hidden: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Natural logarithm of each target's probability (of its class alone, if that has no distribution).
+
+    ``hidden`` has the states before the targets, each followed by a one.
+    """
+    classes, order, groups = _by_class(targets, len(weights["to_word"]))
+
+    def log_share(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+        own = logits[np.arange(len(logits)), chosen]
+        return own - np.log(_row_sums(np.exp(logits, out=logits)))
+
+    out = log_share(hidden @ weights["to_class"], classes)
+    out[order] += log_share(_word_logits(weights, hidden[order], groups), targets[order] % CLASS_WORDS)
     return out
 
 
@@ -105,22 +126,23 @@ def score_texts(weights, words: np.ndarray, bounds: np.ndarray, opening: int) ->
     starts, lengths = bounds[:-1][order], lengths[order]
     total = np.zeros(len(lengths))
     state = np.zeros((len(lengths), HIDDEN), np.float32)
-    state = _advance(weights, np.full(len(lengths), opening), state)[0]
-    at = 0
-    while at < lengths.max(initial=0):
+    _advance(weights, weights["inputs"][np.full(len(lengths), opening)], state.copy(), state)
+    at, end = 0, int(lengths.max(initial=0))
+    while at < end:
         active = int(np.searchsorted(-lengths, -at, "left"))
-        window = int(np.clip(SCORED_TOGETHER // active, 8, 256))
-        states, targets, rows = [], [], []
-        for step in range(at, min(at + window, int(lengths[0]))):
-            active = int(np.searchsorted(-lengths, -step, "left"))
-            target = words[starts[:active] + step]
-            states.append(state[:active])
-            targets.append(target)
-            rows.append(np.arange(active))
-            state = _advance(weights, target, state[:active])[0]
-        got = log_probabilities(weights, np.concatenate(states), np.concatenate(targets))
-        total += np.bincount(np.concatenate(rows), got, len(total))
-        at += window
+        steps = np.arange(at, min(at + int(np.clip(SCORED_TOGETHER // active, 8, 256)), end))
+        sizes = np.searchsorted(-lengths, -steps, "left")
+        firsts = np.append(0, np.cumsum(sizes))
+        rows = np.arange(firsts[-1]) - np.repeat(firsts[:-1], sizes)
+        targets = words[starts[rows] + np.repeat(steps, sizes)]
+        inputs = weights["inputs"][targets]
+        hidden = np.ones((len(rows), HIDDEN + 1), np.float32)
+        for a, b in zip(firsts.tolist(), firsts[1:].tolist()):
+            before = hidden[a:b, :HIDDEN]
+            before[:] = state[: b - a]
+            _advance(weights, inputs[a:b], before, state[: b - a])
+        total += np.bincount(rows, log_probabilities(weights, hidden, targets), len(total))
+        at += len(steps)
     out = np.zeros(len(total))
     out[order] = total
     return out
@@ -141,41 +163,54 @@ def _sums_by_word(words: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.n
 
 def _gradients(weights, words: np.ndarray, state: np.ndarray):
     """Gradients of a window (streams by steps + 1) for predicting each next word, and the state after it."""
-    trace, states = [], []
-    for word in words[:, :-1].T:
-        state, step = _advance(weights, word, state)
-        trace.append(step)
-        states.append(state)
-    hidden, targets, heads = _with_one(np.concatenate(states)), words[:, 1:].T.ravel(), len(weights["to_word"])
-    classes, groups = _by_class(targets, heads)
-    n = len(targets)
+    seen, targets, heads = words[:, :-1].T, words[:, 1:].T.ravel(), len(weights["to_word"])
+    steps, streams = seen.shape
+    inputs, (keep, reset, fresh, pushed) = weights["inputs"][seen], np.empty((4, steps, streams, HIDDEN), np.float32)
+    states = np.ones((steps + 1, streams, HIDDEN + 1), np.float32)
+    states[0, :, :HIDDEN] = state
+    for t in range(steps):
+        gates, fresh[t], pushed[t] = _advance(weights, inputs[t], states[t, :, :HIDDEN], states[t + 1, :, :HIDDEN])
+        keep[t], reset[t] = gates[:, :HIDDEN], gates[:, HIDDEN:]
+    hidden, n = states[1:].reshape(-1, HIDDEN + 1), len(targets)
+
+    classes, order, groups = _by_class(targets, heads)
     error = _softmax(hidden @ weights["to_class"])
     error[np.arange(n), classes] -= 1
     grads = {"to_class": hidden.T @ error / n, "to_word": np.zeros_like(weights["to_word"])}
     back = error @ weights["to_class"][:-1].T
+    ordered = hidden[order]
+    error = _softmax(_word_logits(weights, ordered, groups))
+    error[np.arange(len(order)), targets[order] % CLASS_WORDS] -= 1
+    more = np.empty((len(order), HIDDEN), np.float32)
     for c, rows in groups:
-        error = _softmax(hidden[rows] @ weights["to_word"][c])
-        error[np.arange(len(rows)), targets[rows] % CLASS_WORDS] -= 1
-        grads["to_word"][c] = hidden[rows].T @ error / n
-        back[rows] += error @ weights["to_word"][c][:-1].T
-    back = back.reshape(len(trace), -1, HIDDEN) / n
-    before, keep, reset, fresh, pushed = (np.stack(x) for x in zip(*trace))
-    to_fresh = (1 - keep) * (1 - fresh**2)
-    to_gates = [(before - fresh) * keep * (1 - keep), to_fresh * pushed * reset * (1 - reset)]
-    slopes = np.stack([*to_gates, to_fresh * reset], axis=2)
-    flows, pushes = np.empty_like(back), np.empty((*back.shape[:2], 3 * HIDDEN), np.float32)
+        np.matmul(ordered[rows].T, error[rows], out=grads["to_word"][c])
+        np.matmul(error[rows], weights["to_word"][c][:-1].T, out=more[rows])
+    grads["to_word"] /= n
+    back[order] += more
+    back /= n
+
+    back = back.reshape(steps, streams, HIDDEN)
+    before = np.ascontiguousarray(states[:-1, :, :HIDDEN])
+    forget = 1 - keep
+    to_fresh = forget * (1 - fresh * fresh)
+    slopes = np.empty((steps, streams, 3, HIDDEN), np.float32)
+    to_pushed = to_fresh * reset
+    slopes[:, :, 0] = (before - fresh) * keep * forget
+    slopes[:, :, 1] = to_pushed * pushed * (1 - reset)
+    slopes[:, :, 2] = to_pushed
+    pushes = slopes.reshape(steps, streams, 3 * HIDDEN)
     flow, returned = np.zeros_like(back[0]), np.ascontiguousarray(weights["recurrent"].T)
-    for t in range(len(trace) - 1, -1, -1):
-        flows[t] = flow + back[t]
-        np.multiply(flows[t][:, None], slopes[t], out=pushes[t].reshape(-1, 3, HIDDEN))
-        flow = flows[t] * keep[t] + pushes[t] @ returned
+    for t in range(steps - 1, -1, -1):
+        back[t] += flow
+        slopes[t] *= back[t][:, None]
+        np.multiply(back[t], keep[t], out=flow)
+        flow += pushes[t] @ returned
     grads["recurrent"] = before.reshape(-1, HIDDEN).T @ pushes.reshape(-1, 3 * HIDDEN)
+    np.multiply(back, to_fresh, out=slopes[:, :, 2])
     grads["inputs"] = np.zeros_like(weights["inputs"])
-    pushes[:, :, 2 * HIDDEN :] = flows * to_fresh
-    seen = words[:, :-1].T.ravel()
-    present, sums = _sums_by_word(seen, pushes.reshape(-1, 3 * HIDDEN))
+    present, sums = _sums_by_word(seen.ravel(), pushes.reshape(-1, 3 * HIDDEN))
     grads["inputs"][present] = sums
-    return grads, state
+    return grads, states[-1, :, :HIDDEN]
 
 
 class Trainer:
@@ -204,8 +239,16 @@ class Trainer:
         for k, g in grads.items():
             g *= min(1.0, 1.0 / max(size, 1e-9))
             first, second = self.first[k], self.second[k]
-            first += 0.1 * (g - first)
-            second += 0.01 * (g * g - second)
-            spread = np.sqrt(second / (1 - 0.99**self.updates))
-            spread += 1e-6
-            self.weights[k] -= first / spread * (RATE / (1 - 0.9**self.updates))
+            step = g - first
+            step *= 0.1
+            first += step
+            g *= g
+            g -= second
+            g *= 0.01
+            second += g
+            np.divide(second, 1 - 0.99**self.updates, out=step)
+            np.sqrt(step, out=step)
+            step += 1e-6
+            np.divide(first, step, out=step)
+            step *= RATE / (1 - 0.9**self.updates)
+            self.weights[k] -= step

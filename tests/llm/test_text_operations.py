@@ -216,6 +216,28 @@ def test_every_window_is_learned_from():
     assert changed[1:20].all() and not changed[20:].any()
 
 
+def test_gradients_equal_differences_of_the_loss():
+    rng = np.random.default_rng(4)
+    weights = gated_network.initial_weights(rng.integers(1, 9, 2 * gated_network.CLASS_WORDS + 32), 2)
+    weights = {k: w + rng.normal(size=w.shape).astype(np.float32) * 0.1 for k, w in weights.items()}
+    words = rng.integers(0, 2 * gated_network.CLASS_WORDS + 32, (8, 6))
+    start = np.zeros((8, gated_network.HIDDEN), np.float32)
+    grads, _ = gated_network._gradients(weights, words, start)
+
+    def loss(weights):
+        """Mean surprise at every word but the first, which opens its text."""
+        total = 0.0
+        for text in words:
+            bounds = np.array([0, len(text) - 1])
+            total -= gated_network.score_texts(weights, text[1:], bounds, int(text[0])).sum()
+        return total / (len(words) * (words.shape[1] - 1))
+
+    for name, grad in grads.items():
+        direction = grad / np.linalg.norm(grad)
+        up, down = ({**weights, name: weights[name] + sign * np.float32(0.02) * direction} for sign in (1, -1))
+        assert (loss(up) - loss(down)) / 0.04 == pytest.approx(np.linalg.norm(grad), rel=0.02)
+
+
 def test_rows_are_summed_for_every_word():
     rng = np.random.default_rng(3)
     words, rows = rng.integers(0, 40, 300) ** 2 // 40, rng.normal(size=(300, 5))
